@@ -37,6 +37,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Return the number of partitions that the session shuffles into."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 class Lookup:
     """A join strategy for ``facts``, chosen once and usable with many tables like ``dimension``.
 
@@ -122,8 +127,7 @@ class _HotKeys:
         counts = sampled.rollup("key").count().orderBy(F.desc("count"), "key")
         heaviest = dict(counts.take(MAX_HOT_KEYS + 1))
         sampled_rows = heaviest.pop(None, 0)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = sampled_rows / partitions * SLICE_SHARE
+        slice_rows = sampled_rows / shuffle_partitions(frame) * SLICE_SHARE
         hot = [
             (key, math.ceil(rows / slice_rows))
             for key, rows in heaviest.items()

@@ -1,25 +1,20 @@
 """A Spark session with the settings that the jobs work best with."""
 
-from collections.abc import Mapping
-
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one with ``settings`` on top of the recommended ones.
+def get_session() -> SparkSession:
+    """Return the running session, or start one with the recommended settings.
 
     The master, memory and ``spark.checkpoint.dir`` are left to ``spark-submit`` or the cluster.
     """
-    running = SparkSession.getActiveSession()
-    if running is not None:
-        return running
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("lexiloom").config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("lexiloom").config(map=RECOMMENDED_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()

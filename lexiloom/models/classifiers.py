@@ -97,7 +97,9 @@ def fit_classifiers(
     counts = {f"known_{label}": total("count", F.isnotnull(label)) for label in labels}
     counts |= {f"positive_{label}": total("count", F.col(label) == 1) for label in labels}
     stored = Snapshot(weighted, width=F.max(F.size("features")), **counts)
-    prepared = _lay_out(stored, labels).persist()
+    # A checkpoint keeps the layout, and keeps the query plan out of the fits' thousands of tasks.
+    prepared = _lay_out(stored, labels).checkpoint()
+    stored.discard()
 
     def fit(task: tuple[Learner, str, str]) -> Classifier:
         learner, relation, label = task
@@ -110,11 +112,7 @@ def fit_classifiers(
         return Classifier(relation, learner.code, known, positives, model)
 
     tasks = [(learner, *target) for learner in learners for target in zip(relations, labels)]
-    try:
-        return map_concurrently(train.sparkSession, fit, tasks)
-    finally:
-        prepared.unpersist()
-        stored.discard()
+    return map_concurrently(train.sparkSession, fit, tasks)
 
 
 def _lay_out(stored: Snapshot, labels: Sequence[str]) -> DataFrame:

@@ -1,47 +1,27 @@
-"""Each word's nearest words by cosine, found approximately and to a measured recall."""
-
-import math
+"""Each word's nearest words by cosine."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiloom.execution.snapshots import materialize
 from lexiloom.functions.columns import evaluated_once
+from lexiloom.functions.matrices import closeness
 from lexiloom.functions.vectors import is_nonzero, squared_length
-from lexiloom.models.word_index import ROOT, WordIndex, build_index, closest
-from lexiloom.operators.ranking import top_per_group
-
-_AUDITED_WORDS = 200
-_AUDIT_BLOCK_WORDS = 2048
+from lexiloom.models.search import SearchSettings, search
+from lexiloom.models.word_index import build_index
 
 
 def nearest_words(
     vectors: DataFrame,
-    k: int = 10,
-    min_recall: float = 0.9,
-    beam: int = 4,
-    fan_out: int = 256,
+    settings: SearchSettings = SearchSettings(k=10, beam=3),
     leaf_size: int = 128,
 ) -> DataFrame:
     """Return ``(word, rank, neighbour, cosine)`` for every word with a non-zero vector.
 
-    Each word is compared with the words of its ``beam`` nearest index cells; cosines are exact.
-    The result is audited against a full scan for a fixed number of words, and the search is
-    repeated with a doubled beam until it finds ``min_recall`` of their true neighbours.
+    Cosines are exact. The neighbours are approximate, to the recall that ``settings`` ask for.
     """
-    directions = materialize(_unit_vectors(vectors))
-    index = build_index(directions, fan_out, leaf_size)
-    truth = None
-    while True:
-        found = materialize(_search(directions, index, k, beam))
-        if beam >= index.leaf_count:
-            break
-        if truth is None:
-            truth = materialize(_scan_for_sample(directions, index.word_count, k))
-        if _recall(found, truth) >= min_recall:
-            break
-        beam *= 2
-    return found.select("word", "rank", F.col("target").alias("neighbour"), "cosine")
+    index = build_index(_unit_vectors(vectors), leaf_size)
+    found = search(index, lambda _, points, targets: closeness(points, targets), settings)
+    return found.selectExpr("word", "rank", "target AS neighbour", "score AS cosine")
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -49,36 +29,3 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
     length = F.sqrt(squared_length(vector)).alias("length")
     measured = evaluated_once(vectors.where(is_nonzero(vector)).select("word", vector, length))
     return measured.selectExpr("word", "transform(vector, x -> x / length) AS vector")
-
-
-def _search(directions: DataFrame, index: WordIndex, k: int, beam: int) -> DataFrame:
-    visits = directions.select("word", F.lit(ROOT).alias("cell"))
-    for level in index.levels:
-        cells = closest(visits, directions, level, beam)
-        nearest = top_per_group(cells, ["word"], ["distance", "target"], beam)
-        visits = materialize(nearest.select("word", F.col("target").alias("cell")))
-    return _best_others(visits, directions, index.leaves, k)
-
-
-def _best_others(visits: DataFrame, directions: DataFrame, words: DataFrame, k: int) -> DataFrame:
-    # One more is asked for, because a word finds itself.
-    others = closest(visits, directions, words, k + 1).where("word != target")
-    scored = others.selectExpr("word", "target", "1 - distance / 2 AS cosine")
-    return top_per_group(scored, ["word"], [F.desc("cosine"), "target"], k)
-
-
-def _scan_for_sample(directions: DataFrame, word_count: int, k: int) -> DataFrame:
-    """Return, for the audited words, how many true neighbours they have and the lowest cosine."""
-    blocks = math.ceil(word_count / _AUDIT_BLOCK_WORDS)
-    audited = directions.select("word").orderBy(F.xxhash64("word")).limit(_AUDITED_WORDS)
-    visits = audited.selectExpr("word", f"explode(sequence(0L, {blocks - 1})) AS cell")
-    words = directions.selectExpr(f"pmod(hash(word), {blocks}L) AS cell", "word AS target", "vector")
-    exact = _best_others(materialize(visits), directions, words, k)
-    return exact.groupBy("word").agg(F.count("*").alias("wanted"), F.min("cosine").alias("lowest"))
-
-
-def _recall(found: DataFrame, truth: DataFrame) -> float:
-    hits = F.count_if(F.col("cosine") >= F.col("lowest")).alias("hits")
-    per_word = truth.join(found.join(truth, "word", "left_semi"), "word", "left")
-    audited = per_word.groupBy("word", "wanted").agg(hits)
-    return audited.agg(F.sum("hits") / F.sum("wanted")).first()[0]

@@ -1,33 +1,44 @@
 """A tree of ever smaller cells of similar words, for searches that must not try all pairs.
 
 The tree is a list of tables and is built one level at a time: every cell is split by k-means on a
-bounded sample, and its words move to the nearest new centre. A search walks down the levels and
-keeps a few cells per word, so it costs O(log n) comparisons per word instead of n.
+bounded sample, and its words move to the nearest new centre.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lexiloom.catalog import SEED
-from lexiloom.execution.joins import lookup
+from lexiloom.execution.joins import expand, lookup, shuffle_partitions
 from lexiloom.execution.snapshots import Snapshot, materialize
-from lexiloom.functions.columns import uniform_draw
-from lexiloom.functions.matrices import cluster_sample, nearest_targets, to_matrix, to_vectors
+from lexiloom.functions.columns import total, uniform_draw
+from lexiloom.functions.matrices import (
+    best_columns,
+    closeness,
+    cluster_sample,
+    to_matrix,
+    to_vectors,
+)
 
 ROOT = ""
 
+# Given a topic and two matrices of vectors, scores every target (column) for every word (row).
+Scorer = Callable[[str, np.ndarray, np.ndarray], np.ndarray]
+
 # A task compares about this many words at a time with one cell's targets.
 _BLOCK_ROWS = 2048
 _SAMPLE_ROWS_PER_CENTRE = 32
 # Cells come out uneven; one of up to this many times the wanted size is not split again.
-_LEAF_SLACK = 4
+_LEAF_SLACK = 6
 # A centre that attracts more of its cell than this sits on a heap of (nearly) equal vectors.
 _HEAP_SHARE = 0.75
+_VISIT = ["topic", "word", "cell"]
 
 
 @dataclass(frozen=True)
@@ -35,74 +46,102 @@ class WordIndex:
     """Tables of ``(cell, target, vector)``, in which every cell has a bounded number of targets.
 
     In ``levels``, starting at the cell ``ROOT``, a target is a cell of the next level and its
-    vector that cell's centre. In ``leaves`` the targets are the words.
+    vector that cell's centre. In ``leaves`` the targets are the words of ``vectors``.
     """
 
+    vectors: DataFrame
     levels: list[DataFrame]
     leaves: DataFrame
     leaf_count: int
     word_count: int
 
 
-def build_index(vectors: DataFrame, fan_out: int, leaf_size: int, seed: int = SEED) -> WordIndex:
-    """Index a stored ``(word, vector)`` table in cells of about ``leaf_size`` words."""
+def build_index(
+    vectors: DataFrame, leaf_size: int, fan_out: int = 256, seed: int = SEED
+) -> WordIndex:
+    """Index a ``(word, vector)`` table in cells of about ``leaf_size`` words."""
+    vectors = materialize(vectors.select("word", "vector"))
     placed, levels = vectors.select("word", F.lit(ROOT).alias("cell")), []
     sizes = _cell_sizes(placed)
-    while (sizes.metrics["largest"] or 0) > leaf_size * _LEAF_SLACK:
+    while sizes.metrics["largest"] > leaf_size * _LEAF_SLACK:
+        level_seed = seed + len(levels)
         sized = lookup(placed, sizes.frame, "cell")
-        centres = materialize(_split_cells(sized, vectors, fan_out, leaf_size, seed + len(levels)))
-        moved = closest(placed, vectors, centres, keep=1, seed=seed + len(levels))
+        centres = materialize(_split_cells(sized, vectors, fan_out, leaf_size, level_seed))
+        moved = best_targets(
+            placed.withColumn("topic", F.lit("")),
+            vectors,
+            centres,
+            lambda _, points, targets: closeness(points, targets),
+            keep=1,
+            seed=level_seed,
+        )
         placed = materialize(moved.select("word", F.col("target").alias("cell")))
         sizes = _cell_sizes(placed)
         levels.append(centres.join(sizes.frame.selectExpr("cell AS target"), "target", "left_semi"))
     leaves = placed.join(vectors, "word").select("cell", F.col("word").alias("target"), "vector")
-    return WordIndex(levels, materialize(leaves), sizes.rows, sizes.metrics["words"] or 0)
+    return WordIndex(vectors, levels, leaves, sizes.rows, sizes.metrics["words"])
 
 
-def closest(
-    visits: DataFrame, vectors: DataFrame, targets: DataFrame, keep: int, seed: int = SEED
+def best_targets(
+    visits: DataFrame,
+    vectors: DataFrame,
+    targets: DataFrame,
+    scorer: Scorer,
+    keep: int,
+    barred: DataFrame | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
-    """For each ``(word, cell)`` visit, find the cell's ``keep`` targets nearest to the word.
+    """For each ``(topic, word, cell)`` visit, find the ``keep`` best-scoring targets of the cell.
 
-    Returns ``(word, target, distance)`` with squared distances. The visitors of a cell are cut
-    into blocks that each get a copy of its targets, so a popular cell spreads over many tasks.
+    Returns ``(topic, word, target, score)``, without the ``(topic, word, target)`` in ``barred``.
+    The visitors of a cell are cut into blocks that each get a copy of its targets, so a popular
+    cell spreads over many tasks and no group outgrows a few megabytes.
     """
 
     def compare(visitors: pa.Table, offers: pa.Table) -> pa.Table:
-        chosen = distances = np.empty((len(visitors), 0), dtype=int)
-        if len(visitors) and len(offers):
-            chosen, distances = nearest_targets(
-                to_matrix(visitors["vector"]),
-                to_matrix(offers["vector"]),
-                keep,
-                visitors["draw"].to_numpy(),
-            )
-        return pa.table(
-            {
-                "word": visitors["word"].take(np.arange(len(visitors)).repeat(chosen.shape[1])),
-                "target": offers["target"].take(chosen.ravel()),
-                "distance": distances.ravel().astype(float),
-            }
-        )
-
-    blocks = materialize(visits.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks")))
-    visitors = lookup(lookup(visits, blocks, "cell"), vectors, "word", sample=visits).select(
-        "cell",
-        F.pmod(F.xxhash64("word"), "blocks").alias("block"),
-        "word",
-        "vector",
-        F.xxhash64(F.lit(seed), "word").alias("draw"),
+        topic = visitors["topic"][0].as_py()
+        scores = scorer(topic, to_matrix(visitors["vector"]), to_matrix(offers["target_vector"]))
+        allowed = np.ones(scores.shape, dtype=bool)
+        if "barred" in visitors.column_names:
+            lists = visitors["barred"].combine_chunks()
+            positions = pc.index_in(pc.list_flatten(lists), offers["target"].combine_chunks())
+            allowed[pc.list_parent_indices(lists).to_numpy(), positions.to_numpy()] = False
+        rows, columns = best_columns(scores, allowed, keep, visitors["draw"].to_numpy())
+        found = visitors.select(["topic", "word"]).take(rows)
+        found = found.append_column("target", offers["target"].take(columns))
+        # Equal vectors must tie, in whatever order their products were added up.
+        return found.append_column("score", pa.array(scores[rows, columns].round(13)))
+
+    block_count = F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks")
+    blocks = materialize(visits.groupBy("topic", "cell").agg(block_count))
+    visitors = lookup(visits, blocks, ["topic", "cell"]).withColumns(
+        {"block": F.pmod(F.xxhash64("word"), "blocks"), "draw": F.xxhash64(F.lit(seed), "word")}
     )
-    offers = lookup(targets, blocks, "cell").selectExpr(
-        "cell", "explode(sequence(0, blocks - 1)) AS block", "target", "vector"
+    if barred is not None:
+        # Each list is at most as long as its cell.
+        lists = lookup(barred, targets.select("target", "cell"), "target")
+        lists = lists.groupBy(*_VISIT).agg(F.collect_set("target").alias("barred"))
+        visitors = visitors.join(lists, _VISIT, "left")
+    offers = expand(targets, blocks, "cell").selectExpr(
+        "topic AS offer_topic",
+        "cell AS offer_cell",
+        "explode(sequence(0, blocks - 1)) AS offer_block",
+        "target",
+        "vector AS target_vector",
     )
-    grouped = visitors.groupBy("cell", "block").cogroup(offers.groupBy("cell", "block"))
-    return grouped.applyInArrow(compare, "word string, target string, distance double")
+    visitors = lookup(visitors, vectors, "word", sample=visits)
+    grouped = _grouped(visitors, "topic", "cell", "block").cogroup(_grouped(offers, *offers.columns[:3]))
+    return grouped.applyInArrow(compare, "topic string, word string, target string, score double")
+
+
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group over all shuffle partitions: blocks cost far more to score than their size suggests."""
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
 def _cell_sizes(placed: DataFrame) -> Snapshot:
     sizes = placed.groupBy("cell").agg(F.count("*").alias("size"))
-    return Snapshot(sizes, largest=F.max("size"), words=F.sum("size"))
+    return Snapshot(sizes, largest=F.coalesce(F.max("size"), F.lit(0)), words=total("size"))
 
 
 def _split_cells(

@@ -6,3 +6,35 @@ let it write to scratch space in the cluster's shared folder, which lasts until
 Where plain SQL can state a query's result, a ``*_SQL`` constant beside the query does so in
 DuckDB's dialect. It documents the result, and the tests hold the query to it.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (
+    "datasets",
+    "graph",
+    "hierarchy",
+    "labels",
+    "loading",
+    "models",
+    "selection",
+    "steps",
+    "streams",
+    "vectors",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Return every query by its name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -9,8 +9,8 @@ from lexiloom.functions.columns import named
 from lexiloom.functions.labels import plain_name
 from lexiloom.operators import pairs
 from lexiloom.operators.triples import Selection
-from lexiloom.plans.dataset import build_dataset, build_published_dataset
-from lexiloom.queries.inputs import DUMP_TRIPLES_CTE, TRIPLES_CTE, stored_pairs, stored_triples
+from lexiloom.plans.dataset import build_dataset, build_published_dataset, resplit_dataset
+from lexiloom.queries.inputs import DUMP_TRIPLES_CTE, TRIPLES_CTE, stored_triples
 from lexiloom.sources.tables import table_path, write_table
 
 _ALL_RELATIONS = sorted(SEMANTIC_RELATIONS.values())
@@ -142,6 +142,6 @@ FROM triples GROUP BY relation_name QUALIFY rank <= 10
 
 def split_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the pair dataset 80/20 anew, so that all copies of a pair fall on one side."""
-    resplit = pairs.split_train_test(stored_pairs(spark, data_dir))
-    stored = write_table(resplit, scratch_path(spark, "resplit"), partition_by="split")
-    return stored.select("row_no", *PAIR, F.col("split").alias("new_split"))
+    output = scratch_path(spark, "resplit")
+    resplit = resplit_dataset(spark, table_path(data_dir, "pair_rows"), output).rows
+    return resplit.select("row_no", *PAIR, F.col("split").alias("new_split"))

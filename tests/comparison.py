@@ -21,11 +21,12 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Require the same columns, and the same rows in any order."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Require the same columns, and the same rows in any order. Return the number of rows."""
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
     assert_rows(result, expected)
+    return len(expected)
 
 
 def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:

@@ -1,30 +1,30 @@
-"""Inputs\u0020for\u0020the\u0020tests.\u0020Everything\u0020here\u0020is\u0020made\u0020up,\u0020and\u0020much\u0020of\u0020it\u0020is\u0020broken\u0020on\u0020purpose."""
+"""Inputs for the tests. Everything here is made up, and much of it is broken on purpose."""
 
-import\u0020json
-import\u0020random
-from\u0020pathlib\u0020import\u0020Path
+import json
+import random
+from pathlib import Path
 
-import\u0020pyarrow\u0020as\u0020pa
-import\u0020pyarrow.parquet\u0020as\u0020pq
-from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from\u0020lexiloom.catalog\u0020import\u0020MODELLED_RELATIONS,\u0020PROFILED_RELATIONS,\u0020SEMANTIC_RELATIONS
-from\u0020lexiloom.execution.literals\u0020import\u0020literal_table
-from\u0020lexiloom.sources.tables\u0020import\u0020NUMBERED_LINES,\u0020SCHEMAS,\u0020table_path
+from lexiloom.catalog import MODELLED_RELATIONS, PROFILED_RELATIONS, SEMANTIC_RELATIONS
+from lexiloom.execution.literals import literal_table
+from lexiloom.sources.tables import NUMBERED_LINES, SCHEMAS, table_path
 
-#\u0020A\u0020dump\u0020that\u0020touches\u0020every\u0020filter\u0020and\u0020join\u0020boundary\u0020once,\u0020with\u0020two\u0020malformed\u0020lines\u0020at\u0020the\u0020end.
-DUMP\u0020=\u0020"""\
-//\u0020a\u0020comment\u0020may\u0020mention\u0020eid=0|n="x"|t=1|w=1
+# A dump that touches every filter and join boundary once, with two malformed lines at the end.
+DUMP = """\
+// a comment may mention eid=0|n="x"|t=1|w=1
 rtid=6|name="r_isa"|long_label="générique"|info="hyperonyme"
-rtid=9|name="r_has_part"|long_label="\u0020partie\u0020"|info="a|b"
+rtid=9|name="r_has_part"|long_label=" partie "|info="a|b"
 rtid=15|name="r_lieu"|long_label="lieu"|info=""
-rtid=0|name="r_other"|long_label="autre"|info="non\u0020sémantique"
+rtid=0|name="r_other"|long_label="autre"|info="non sémantique"
 
 eid=1|n="chat"|t=1|w=500
 eid=2|n="animal"|t=1|w=900
 eid=3|n="queue"|t=1|w=50
 eid=4|n="chat"|t=2|w=60|extra="félin"
-eid=5|n="pomme\u0020de\u0020terre"|t=1|w=80
+eid=5|n="pomme de terre"|t=1|w=80
 eid=6|n="forêt"|t=777|w=-5
 eid=7|n="maison"|t=8|w=70
 eid=8|n="toit"|t=999|w=70
@@ -49,184 +49,184 @@ rid=16|n1=1|n2=x|t=6|w=90
 eid=11|n=""|t=1|w=5
 """
 
-VECTORS\u0020=\u0020"""\
-6\u00203
-chat\u00201.0\u00200.0\u00200.5
-animal\u00200.8\u00200.1\u00200.4
-queue\u00200.0\u00201.0\u0020-0.5
-forêt\u0020-1.0\u00200.2\u00200.0
-maison\u00200.3\u0020-0.7\u00201e-1
-toit\u00200.2\u0020-0.6\u00200.3
-cassé\u00200.1\u0020nan\u00200.3
+VECTORS = """\
+6 3
+chat 1.0 0.0 0.5
+animal 0.8 0.1 0.4
+queue 0.0 1.0 -0.5
+forêt -1.0 0.2 0.0
+maison 0.3 -0.7 1e-1
+toit 0.2 -0.6 0.3
+cassé 0.1 nan 0.3
 """
 
-AWKWARD_WORDS\u0020=\u0020[
-\u0020\u0020\u0020\u0020*("chat",\u0020"Chat",\u0020"été",\u0020"007",\u0020"7",\u0020"a,b",\u0020'dit"on',\u0020'"cité"',\u0020"back\\",\u0020"\\\"",\u0020"#tag"),
-\u0020\u0020\u0020\u0020*("x|y",\u0020"mi temps",\u0020"🐈",\u0020"\uffee",\u0020"null",\u0020"source_name",\u0020"tab\tulé",\u0020"l'an",\u0020"a.b"),
+AWKWARD_WORDS = [
+    *("chat", "Chat", "été", "007", "7", "a,b", 'dit"on', '"cité"', "back\\", "\\\"", "#tag"),
+    *("x|y", "mi\u00a0temps", "🐈", "\uffee", "null", "source_name", "tab\tulé", "l'an", "a.b"),
 ]
-_OTHER_NAMES\u0020=\u0020[None,\u0020"",\u0020"\u0020",\u0020"\u0020chat\u0020",\u0020"ÉTÉ",\u0020"e\u0301te\u0301",\u0020"pomme\u0020de\u0020terre",\u0020"absent",\u0020"zz"]
-_LABELS\u0020=\u0020["0"]\u0020*\u002014\u0020+\u0020["1"]\u0020*\u00206\u0020+\u0020["2",\u0020"3",\u0020"00",\u0020"1.0",\u0020"\u00201",\u0020"-1",\u0020"",\u0020"?",\u0020"1234567890",\u0020None]
-_WEIGHTS\u0020=\u0020[None,\u0020-7.0,\u00200.0,\u002024.0,\u002024.5,\u002025.0,\u002050.0,\u002050.5,\u002051.0,\u002051.0,\u002080.0,\u0020120.0]
-_CODES\u0020=\u0020[0,\u00206,\u00206,\u00206,\u00209,\u00209,\u002010,\u002015,\u002017,\u002041,\u002042,\u002053,\u002054,\u002070,\u0020119]
-
-AWKWARD_DUMP_LINES\u0020=\u0020[
-\u0020\u0020\u0020\u0020"",
-\u0020\u0020\u0020\u0020"//\u0020rid=1|n1=1|n2=2|t=6|w=90",
-\u0020\u0020\u0020\u0020"\u0020\u0020rid=1|n1=1|n2=2|t=6|w=90",
-\u0020\u0020\u0020\u0020'rtid=7|name="r_short"',
-\u0020\u0020\u0020\u0020'rtid=8|name="r_x"|long_label="x"|info=',
-\u0020\u0020\u0020\u0020'rtid=8|name="|long_label="x"|info="y"',
-\u0020\u0020\u0020\u0020'rtid=x|name="r_x"|long_label="x"|info="y"',
-\u0020\u0020\u0020\u0020'rtid="\u002011\t"|nom__=r_bare|0123456789=""twice""|info="\u0020cut|here"|more',
-\u0020\u0020\u0020\u0020'rtid=9|name="r_holo"|long_label="renamed"|info="eid=1"',
-\u0020\u0020\u0020\u0020'eid=900|n=""|t=1|w=5',
-\u0020\u0020\u0020\u0020'eid=-901|n="minus"|t=1|w=5',
-\u0020\u0020\u0020\u0020'eid=99999999999999999999|n="huge"|t=1|w=5',
-\u0020\u0020\u0020\u0020'eid=902|n="huge"|t=1|w=99999999999999999999',
-\u0020\u0020\u0020\u0020'text\u0020eid=903|n="w=3"|t=9|w=7\u0020"|t=-1|w=-80.9\u0020text',
-\u0020\u0020\u0020\u0020'eid=904|n="line break"|t=1|w=0005',
-\u0020\u0020\u0020\u0020"rid=1|n1=1|n2=2|t=6",
-\u0020\u0020\u0020\u0020"rid=1|n1=1|n2=2|t=6|w=",
-\u0020\u0020\u0020\u0020'rid=1|n1=1|n2=2|t=6|w=""',
-\u0020\u0020\u0020\u0020"rid=1|n1=+1|n2=2|t=6|w=30",
-\u0020\u0020\u0020\u0020"rid=1|n1=1.0|n2=2|t=6|w=30",
-\u0020\u0020\u0020\u0020"rid=1|n1=١|n2=2|t=6|w=30",
-\u0020\u0020\u0020\u0020"rid=9223372036854775808|n1=1|n2=2|t=6|w=30",
-\u0020\u0020\u0020\u0020*(f"rid=2|n1=1|n2=2|t=6|w={w}"\u0020for\u0020w\u0020in\u0020("NaN",\u0020"37,5",\u0020"1e999",\u0020".5",\u0020"5.",\u0020"1f",\u0020'\u0020"5"')),
-\u0020\u0020\u0020\u0020'rid=-9223372036854775808|🐈🐈=1|xx="2|t=\u00206\t"|w=+1.2e2|v=2',
+_OTHER_NAMES = [None, "", " ", " chat ", "ÉTÉ", "e\u0301te\u0301", "pomme de terre", "absent", "zz"]
+_LABELS = ["0"] * 14 + ["1"] * 6 + ["2", "3", "00", "1.0", " 1", "-1", "", "?", "1234567890", None]
+_WEIGHTS = [None, -7.0, 0.0, 24.0, 24.5, 25.0, 50.0, 50.5, 51.0, 51.0, 80.0, 120.0]
+_CODES = [0, 6, 6, 6, 9, 9, 10, 15, 17, 41, 42, 53, 54, 70, 119]
+
+AWKWARD_DUMP_LINES = [
+    "",
+    "// rid=1|n1=1|n2=2|t=6|w=90",
+    "  rid=1|n1=1|n2=2|t=6|w=90",
+    'rtid=7|name="r_short"',
+    'rtid=8|name="r_x"|long_label="x"|info=',
+    'rtid=8|name="|long_label="x"|info="y"',
+    'rtid=x|name="r_x"|long_label="x"|info="y"',
+    'rtid=" 11\t"|nom__=r_bare|0123456789=""twice""|info=" cut|here"|more',
+    'rtid=9|name="r_holo"|long_label="renamed"|info="eid=1"',
+    'eid=900|n=""|t=1|w=5',
+    'eid=-901|n="minus"|t=1|w=5',
+    'eid=99999999999999999999|n="huge"|t=1|w=5',
+    'eid=902|n="huge"|t=1|w=99999999999999999999',
+    'text eid=903|n="w=3"|t=9|w=7 "|t=-1|w=-80.9 text',
+    'eid=904|n="line\u2028break"|t=1|w=0005',
+    "rid=1|n1=1|n2=2|t=6",
+    "rid=1|n1=1|n2=2|t=6|w=",
+    'rid=1|n1=1|n2=2|t=6|w=""',
+    "rid=1|n1=+1|n2=2|t=6|w=30",
+    "rid=1|n1=1.0|n2=2|t=6|w=30",
+    "rid=1|n1=\u0661|n2=2|t=6|w=30",
+    "rid=9223372036854775808|n1=1|n2=2|t=6|w=30",
+    *(f"rid=2|n1=1|n2=2|t=6|w={w}" for w in ("NaN", "37,5", "1e999", ".5", "5.", "1f", ' "5"')),
+    'rid=-9223372036854775808|🐈🐈=1|xx="2|t= 6\t"|w=+1.2e2|v=2',
 ]
 
-AWKWARD_FEATURE_LINES\u0020=\u0020[
-\u0020\u0020\u0020\u0020"",
-\u0020\u0020\u0020\u0020"\u0020\t",
-\u0020\u0020\u0020\u0020"{}",
-\u0020\u0020\u0020\u0020"null",
-\u0020\u0020\u0020\u0020"7",
-\u0020\u0020\u0020\u0020'[{"r_isa":"1"}]',
-\u0020\u0020\u0020\u0020'{"r_isa":"1"}\u0020trailing',
-\u0020\u0020\u0020\u0020'{"r_isa":"1"}{"r_isa":"0"}',
-\u0020\u0020\u0020\u0020'{"r_isa":"1"},{"r_isa":"0"}',
-\u0020\u0020\u0020\u0020'{"r_isa":"1"}]}',
-\u0020\u0020\u0020\u0020"{'r_isa':'1'}",
-\u0020\u0020\u0020\u0020'{"r_isa":"1","sourceFeatures":{"type":1,"values":[0.1,',
-\u0020\u0020\u0020\u0020'\u0020{"r_isa":2,"r_holo":true,"r_lieu":1.5,"corrupt":"x","source_name":"\\u00e9\\"t\\\\"}\u0020',
-\u0020\u0020\u0020\u0020'{"r_isa":"1","sourceFeatures":"text","destinationFeatures":{"type":2,"values":[1]}}',
-\u0020\u0020\u0020\u0020'{"sourceFeatures":{"type":0,"size":4,"indices":[3,1],"values":[0.5,-2]},"destinationFeatures":7}',
-\u0020\u0020\u0020\u0020'{"sourceFeatures":{"type":0,"size":2,"indices":[],"values":[]}}',
+AWKWARD_FEATURE_LINES = [
+    "",
+    " \t",
+    "{}",
+    "null",
+    "7",
+    '[{"r_isa":"1"}]',
+    '{"r_isa":"1"} trailing',
+    '{"r_isa":"1"}{"r_isa":"0"}',
+    '{"r_isa":"1"},{"r_isa":"0"}',
+    '{"r_isa":"1"}]}',
+    "{'r_isa':'1'}",
+    '{"r_isa":"1","sourceFeatures":{"type":1,"values":[0.1,',
+    ' {"r_isa":2,"r_holo":true,"r_lieu":1.5,"corrupt":"x","source_name":"\\u00e9\\"t\\\\"} ',
+    '{"r_isa":"1","sourceFeatures":"text","destinationFeatures":{"type":2,"values":[1]}}',
+    '{"sourceFeatures":{"type":0,"size":4,"indices":[3,1],"values":[0.5,-2]},"destinationFeatures":7}',
+    '{"sourceFeatures":{"type":0,"size":2,"indices":[],"values":[]}}',
 ]
 
 
-def\u0020numbered(spark:\u0020SparkSession,\u0020lines:\u0020list[str])\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Return\u0020text\u0020as\u0020a\u0020``(line_no,\u0020line)``\u0020table."""
-\u0020\u0020\u0020\u0020return\u0020literal_table(spark,\u0020enumerate(lines,\u0020start=1),\u0020NUMBERED_LINES)
-
-
-def\u0020write_rows(path:\u0020Path\u0020|\u0020str,\u0020table:\u0020str,\u0020rows:\u0020list[tuple])\u0020->\u0020None:
-\u0020\u0020\u0020\u0020"""Write\u0020one\u0020Parquet\u0020file\u0020with\u0020the\u0020schema\u0020of\u0020a\u0020stored\u0020table."""
-\u0020\u0020\u0020\u0020types\u0020=\u0020{"bigint":\u0020pa.int64(),\u0020"double":\u0020pa.float64(),\u0020"string":\u0020pa.string()}
-\u0020\u0020\u0020\u0020fields\u0020=\u0020[field.split()\u0020for\u0020field\u0020in\u0020SCHEMAS[table].split(",\u0020")]
-\u0020\u0020\u0020\u0020schema\u0020=\u0020pa.schema([(name,\u0020types.get(kind,\u0020pa.list_(pa.float64())))\u0020for\u0020name,\u0020kind\u0020in\u0020fields])
-\u0020\u0020\u0020\u0020pq.write_table(pa.Table.from_pylist([dict(zip(schema.names,\u0020row))\u0020for\u0020row\u0020in\u0020rows],\u0020schema),\u0020path)
-
-
-def\u0020write_tables(folder:\u0020Path,\u0020tables:\u0020dict[str,\u0020list[tuple]])\u0020->\u0020str:
-\u0020\u0020\u0020\u0020"""Write\u0020a\u0020whole\u0020data\u0020folder;\u0020tables\u0020that\u0020are\u0020not\u0020given\u0020are\u0020empty."""
-\u0020\u0020\u0020\u0020for\u0020table\u0020in\u0020SCHEMAS:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020write_rows(table_path(str(folder),\u0020table),\u0020table,\u0020tables.get(table,\u0020[]))
-\u0020\u0020\u0020\u0020return\u0020str(folder)
-
-
-def\u0020awkward_tables()\u0020->\u0020dict[str,\u0020list[tuple]]:
-\u0020\u0020\u0020\u0020"""Build\u0020small,\u0020dense\u0020tables\u0020full\u0020of\u0020nulls,\u0020copies,\u0020ties,\u0020homonyms\u0020and\u0020one\u0020hub."""
-\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(5)
-\u0020\u0020\u0020\u0020names\u0020=\u0020AWKWARD_WORDS\u0020*\u00202\u0020+\u0020_OTHER_NAMES
-\u0020\u0020\u0020\u0020ids\u0020=\u0020[*range(1,\u0020len(names)),\u00202**40]
-\u0020\u0020\u0020\u0020nodes\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(node_id,\u0020name,\u0020rng.choice([1]\u0020*\u00208\u0020+\u0020[2,\u0020777,\u00208,\u0020999,\u0020None]),\u0020rng.choice(_WEIGHTS))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020node_id,\u0020name\u0020in\u0020zip(ids,\u0020names)
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020nodes[0]\u0020=\u0020(1,\u0020"chat",\u00201,\u002080.0)
-\u0020\u0020\u0020\u0020ends\u0020=\u0020[*ids,\u0020-3,\u0020404]
-\u0020\u0020\u0020\u0020edges\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(i,\u0020rng.choice(ends),\u0020rng.choice([1,\u0020*rng.sample(ends,\u00202)]),\u0020*map(rng.choice,\u0020(_CODES,\u0020_WEIGHTS)))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020i\u0020in\u0020range(900)
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020#\u0020One\u0020semantic\u0020code\u0020is\u0020undeclared,\u0020two\u0020share\u0020a\u0020name,\u0020and\u0020one\u0020name\u0020differs\u0020only\u0020in\u0020case.
-\u0020\u0020\u0020\u0020declared\u0020=\u0020{**SEMANTIC_RELATIONS,\u00200:\u0020"r_other",\u002054:\u0020"r_make",\u002042:\u0020"R_ISA",\u002017:\u0020"r.`odd`"}
-\u0020\u0020\u0020\u0020relation_types\u0020=\u0020[(code,\u0020name,\u0020None,\u0020"")\u0020for\u0020code,\u0020name\u0020in\u0020declared.items()\u0020if\u0020code\u0020!=\u0020119]
-\u0020\u0020\u0020\u0020return\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"graph_nodes":\u0020[*nodes,\u0020(500,\u0020"chat",\u00201,\u002050.0),\u0020(501,\u0020None,\u0020None,\u0020None)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"graph_edges":\u0020edges\u0020+\u0020rng.sample(edges,\u002060)\u0020+\u0020[(900,\u00202,\u00201,\u00206,\u002060.0)]\u0020*\u0020300,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"relation_types":\u0020relation_types,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"dump_lines":\u0020_shuffled_lines(rng,\u0020_dump_lines(rng,\u0020relation_types,\u0020nodes,\u0020edges)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"vector_lines":\u0020_shuffled_lines(rng,\u0020_vector_lines(rng)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"pair_rows":\u0020[_pair_row(rng,\u0020row_no)\u0020for\u0020row_no\u0020in\u0020range(160)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"feature_rows":\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(*_pair_row(rng,\u0020row_no),\u0020_features(rng),\u0020_features(rng))\u0020for\u0020row_no\u0020in\u0020range(120)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"feature_lines":\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(line_no,\u0020rng.choice(["train",\u0020"test"]),\u0020line)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020line_no,\u0020line\u0020in\u0020_shuffled_lines(rng,\u0020_feature_lines(rng))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020}
-
-
-def\u0020_shuffled_lines(rng:\u0020random.Random,\u0020lines:\u0020list[str])\u0020->\u0020list[tuple[int,\u0020str]]:
-\u0020\u0020\u0020\u0020return\u0020rng.sample([(3\u0020*\u0020i\u0020+\u00201,\u0020line)\u0020for\u0020i,\u0020line\u0020in\u0020enumerate(lines)],\u0020len(lines))
-
-
-def\u0020_dump_lines(rng:\u0020random.Random,\u0020relation_types:\u0020list,\u0020nodes:\u0020list,\u0020edges:\u0020list)\u0020->\u0020list[str]:
-\u0020\u0020\u0020\u0020lines\u0020=\u0020[f'rtid={code}|name="{name}"|long_label="x"|info=""'\u0020for\u0020code,\u0020name,\u0020*_\u0020in\u0020relation_types]
-\u0020\u0020\u0020\u0020renamed\u0020=\u0020[(node[0],\u0020rng.choice(AWKWARD_WORDS),\u0020rng.choice([1,\u00208]),\u002060)\u0020for\u0020node\u0020in\u0020nodes[3::4]]
-\u0020\u0020\u0020\u0020for\u0020node_id,\u0020name,\u0020node_type,\u0020weight\u0020in\u0020nodes\u0020+\u0020renamed:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lines.append(f'eid={node_id}|n="{name}"|t={node_type}|w={weight}')
-\u0020\u0020\u0020\u0020reweighed\u0020=\u0020[(edge[0]\u0020+\u0020rng.choice([0,\u00205000]),\u0020*edge[1:4],\u002077)\u0020for\u0020edge\u0020in\u0020edges[380:440]]
-\u0020\u0020\u0020\u0020for\u0020edge\u0020in\u0020edges[:400]\u0020+\u0020reweighed:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lines.append("rid={}|n1={}|n2={}|t={}|w={}".format(*edge))
-\u0020\u0020\u0020\u0020return\u0020rng.sample(lines,\u0020len(lines))\u0020+\u0020AWKWARD_DUMP_LINES
-
-
-def\u0020_vector_lines(rng:\u0020random.Random)\u0020->\u0020list[str]:
-\u0020\u0020\u0020\u0020def\u0020numbers(count:\u0020int\u0020=\u0020300)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020"\u0020".join(f"{rng.gauss(0,\u00201):.3f}"\u0020for\u0020_\u0020in\u0020range(count))
-
-\u0020\u0020\u0020\u0020return\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"20\u0020300",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(f"{word}\u0020{numbers()}"\u0020for\u0020word\u0020in\u0020AWKWARD_WORDS[:-1]),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"-5\u00207",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"seul",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"\u0020{numbers()}",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"a.b\u0020{numbers(299)}",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"chat\u0020{numbers(299)}\u00201e-3\u0020\u0020",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"chat\u0020{numbers(301)}",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"été\u0020nan\u0020{numbers(299)}",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"été\u00201e999\u0020{numbers(299)}",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"été\u0020\u0020{numbers(299)}",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"007"\u0020+\u0020"\u00200.0"\u0020*\u0020299\u0020+\u0020"\u0020-0.0",
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020_pair_row(rng:\u0020random.Random,\u0020row_no:\u0020int)\u0020->\u0020tuple:
-\u0020\u0020\u0020\u0020names\u0020=\u0020AWKWARD_WORDS\u0020+\u0020_OTHER_NAMES\u0020+\u0020[f"rare{row_no}",\u0020f"once{row_no}"]\u0020*\u00202
-\u0020\u0020\u0020\u0020pair\u0020=\u0020rng.choice(names),\u0020rng.choice(["chat",\u0020*rng.sample(names,\u00202)])
-\u0020\u0020\u0020\u0020labels\u0020=\u0020[rng.choice(_LABELS)\u0020for\u0020_\u0020in\u0020MODELLED_RELATIONS]
-\u0020\u0020\u0020\u0020return\u0020row_no,\u0020rng.choice(["train",\u0020"test"]),\u0020*pair,\u0020*labels
-
-
-def\u0020_features(rng:\u0020random.Random)\u0020->\u0020list\u0020|\u0020None:
-\u0020\u0020\u0020\u0020good\u0020=\u0020[rng.gauss(0,\u00201)\u0020*\u002010\u0020**\u0020rng.randint(-8,\u00208)\u0020for\u0020_\u0020in\u0020range(20)]
-\u0020\u0020\u0020\u0020broken\u0020=\u0020[None,\u0020good[1:],\u0020*([value,\u0020*good[1:]]\u0020for\u0020value\u0020in\u0020(None,\u0020float("nan"),\u0020-float("inf")))]
-\u0020\u0020\u0020\u0020return\u0020rng.choice(broken)\u0020if\u0020rng.random()\u0020<\u00200.1\u0020else\u0020good
-
-
-def\u0020_feature_lines(rng:\u0020random.Random)\u0020->\u0020list[str]:
-\u0020\u0020\u0020\u0020records\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"source_name":\u0020word,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020**{name:\u0020rng.choice([*_LABELS,\u00200,\u00201,\u0020-1])\u0020for\u0020name\u0020in\u0020rng.sample(PROFILED_RELATIONS,\u002015)},
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"destinationFeatures":\u0020{"type":\u00201,\u0020"values":\u0020[rng.random(),\u00201,\u00201e-30]},
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020word\u0020in\u0020AWKWARD_WORDS\u0020+\u0020_OTHER_NAMES
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020return\u0020[json.dumps(record)\u0020for\u0020record\u0020in\u0020records]\u0020+\u0020AWKWARD_FEATURE_LINES
+def numbered(spark: SparkSession, lines: list[str]) -> DataFrame:
+    """Return text as a ``(line_no, line)`` table."""
+    return literal_table(spark, enumerate(lines, start=1), NUMBERED_LINES)
+
+
+def write_rows(path: Path | str, table: str, rows: list[tuple]) -> None:
+    """Write one Parquet file with the schema of a stored table."""
+    types = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
+    fields = [field.split() for field in SCHEMAS[table].split(", ")]
+    schema = pa.schema([(name, types.get(kind, pa.list_(pa.float64()))) for name, kind in fields])
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write a whole data folder; tables that are not given are empty."""
+    for table in SCHEMAS:
+        write_rows(table_path(str(folder), table), table, tables.get(table, []))
+    return str(folder)
+
+
+def awkward_tables() -> dict[str, list[tuple]]:
+    """Build small, dense tables full of nulls, copies, ties, homonyms and one hub."""
+    rng = random.Random(5)
+    names = AWKWARD_WORDS * 2 + _OTHER_NAMES
+    ids = [*range(1, len(names)), 2**40]
+    nodes = [
+        (node_id, name, rng.choice([1] * 8 + [2, 777, 8, 999, None]), rng.choice(_WEIGHTS))
+        for node_id, name in zip(ids, names)
+    ]
+    nodes[0] = (1, "chat", 1, 80.0)
+    ends = [*ids, -3, 404]
+    edges = [
+        (i, rng.choice(ends), rng.choice([1, *rng.sample(ends, 2)]), *map(rng.choice, (_CODES, _WEIGHTS)))
+        for i in range(900)
+    ]
+    # One semantic code is undeclared, two share a name, and one name differs only in case.
+    declared = {**SEMANTIC_RELATIONS, 0: "r_other", 54: "r_make", 42: "R_ISA", 17: "r.`odd`"}
+    relation_types = [(code, name, None, "") for code, name in declared.items() if code != 119]
+    return {
+        "graph_nodes": [*nodes, (500, "chat", 1, 50.0), (501, None, None, None)],
+        "graph_edges": edges + rng.sample(edges, 60) + [(900, 2, 1, 6, 60.0)] * 300,
+        "relation_types": relation_types,
+        "dump_lines": _shuffled_lines(rng, _dump_lines(rng, relation_types, nodes, edges)),
+        "vector_lines": _shuffled_lines(rng, _vector_lines(rng)),
+        "pair_rows": [_pair_row(rng, row_no) for row_no in range(160)],
+        "feature_rows": [
+            (*_pair_row(rng, row_no), _features(rng), _features(rng)) for row_no in range(120)
+        ],
+        "feature_lines": [
+            (line_no, rng.choice(["train", "test"]), line)
+            for line_no, line in _shuffled_lines(rng, _feature_lines(rng))
+        ],
+    }
+
+
+def _shuffled_lines(rng: random.Random, lines: list[str]) -> list[tuple[int, str]]:
+    return rng.sample([(3 * i + 1, line) for i, line in enumerate(lines)], len(lines))
+
+
+def _dump_lines(rng: random.Random, relation_types: list, nodes: list, edges: list) -> list[str]:
+    lines = [f'rtid={code}|name="{name}"|long_label="x"|info=""' for code, name, *_ in relation_types]
+    renamed = [(node[0], rng.choice(AWKWARD_WORDS), rng.choice([1, 8]), 60) for node in nodes[3::4]]
+    for node_id, name, node_type, weight in nodes + renamed:
+        lines.append(f'eid={node_id}|n="{name}"|t={node_type}|w={weight}')
+    reweighed = [(edge[0] + rng.choice([0, 5000]), *edge[1:4], 77) for edge in edges[380:440]]
+    for edge in edges[:400] + reweighed:
+        lines.append("rid={}|n1={}|n2={}|t={}|w={}".format(*edge))
+    return rng.sample(lines, len(lines)) + AWKWARD_DUMP_LINES
+
+
+def _vector_lines(rng: random.Random) -> list[str]:
+    def numbers(count: int = 300) -> str:
+        return " ".join(f"{rng.gauss(0, 1):.3f}" for _ in range(count))
+
+    return [
+        "20 300",
+        *(f"{word} {numbers()}" for word in AWKWARD_WORDS[:-1]),
+        "",
+        "-5 7",
+        "seul",
+        f" {numbers()}",
+        f"a.b {numbers(299)}",
+        f"chat {numbers(299)} 1e-3  ",
+        f"chat {numbers(301)}",
+        f"été nan {numbers(299)}",
+        f"été 1e999 {numbers(299)}",
+        f"été  {numbers(299)}",
+        "007" + " 0.0" * 299 + " -0.0",
+    ]
+
+
+def _pair_row(rng: random.Random, row_no: int) -> tuple:
+    names = AWKWARD_WORDS + _OTHER_NAMES + [f"rare{row_no}", f"once{row_no}"] * 2
+    pair = rng.choice(names), rng.choice(["chat", *rng.sample(names, 2)])
+    labels = [rng.choice(_LABELS) for _ in MODELLED_RELATIONS]
+    return row_no, rng.choice(["train", "test"]), *pair, *labels
+
+
+def _features(rng: random.Random) -> list | None:
+    good = [rng.gauss(0, 1) * 10 ** rng.randint(-8, 8) for _ in range(20)]
+    broken = [None, good[1:], *([value, *good[1:]] for value in (None, float("nan"), -float("inf")))]
+    return rng.choice(broken) if rng.random() < 0.1 else good
+
+
+def _feature_lines(rng: random.Random) -> list[str]:
+    records = [
+        {
+            "source_name": word,
+            **{name: rng.choice([*_LABELS, 0, 1, -1]) for name in rng.sample(PROFILED_RELATIONS, 15)},
+            "destinationFeatures": {"type": 1, "values": [rng.random(), 1, 1e-30]},
+        }
+        for word in AWKWARD_WORDS + _OTHER_NAMES
+    ]
+    return [json.dumps(record) for record in records] + AWKWARD_FEATURE_LINES

@@ -121,7 +121,6 @@ class _HotKeys:
 
     @classmethod
     def find(cls, frame: DataFrame, keys: list[str], column: str) -> "_HotKeys | None":
-        spark = frame.sparkSession
         key_columns = frame.select(*keys)
         sampled = key_columns.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
         counts = sampled.rollup("key").count().orderBy(F.desc("count"), "key")
@@ -135,7 +134,8 @@ class _HotKeys:
         ]
         if not hot:
             return None
-        return cls(literal_table(spark, hot, "_key bigint, _slices int"), key_columns.dtypes, column)
+        slice_counts = literal_table(frame.sparkSession, hot, "_key bigint, _slices int")
+        return cls(slice_counts, key_columns.dtypes, column)
 
     def deal(self, frame: DataFrame) -> DataFrame:
         """Put every row in one slice of its key.
@@ -155,7 +155,8 @@ class _HotKeys:
     def _with_slice_counts(self, frame: DataFrame) -> DataFrame:
         # Equal values of different types hash differently, so both sides hash the sampled types.
         key = F.xxhash64(*[F.col(name).try_cast(kind) for name, kind in self._key_types])
-        counted = frame.withColumn("_key", key).join(F.broadcast(self._slice_counts), "_key", "left")
+        keyed = frame.withColumn("_key", key)
+        counted = keyed.join(F.broadcast(self._slice_counts), "_key", "left")
         return counted.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_key")
 
 

@@ -34,7 +34,7 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def uniform_draw(seed: int, *keys: str) -> Column:
+def uniform_draw(seed: int | str, *keys: str) -> Column:
     """Draw a number in [0, 1) that depends only on the seed and the key columns.
 
     Null counts as a value of its own, so ``(null, x)`` and ``(x, null)`` draw independently.

@@ -1,12 +1,14 @@
 """Strict readings of numbers in text, and the loose form under which words are compared."""
 
-import pandas as pd
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Number syntax of the input files. Spark's casts alone also accept "NaN", "1f" or "0x1p3".
-INTEGER = r"-?+[0-9]++"
-NUMBER = r"[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+INTEGER = r"-?[0-9]+"
+NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -32,8 +34,9 @@ def fold(text: Column) -> Column:
     Spark SQL has no Unicode normalisation, so this runs in Python on Arrow batches.
     """
 
-    @F.pandas_udf("string")
-    def compose_and_lower(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC").str.lower()
+    @F.arrow_udf("string")
+    def compose_and_lower(texts: pa.Array) -> pa.Array:
+        folded = [each and unicodedata.normalize("NFC", each).lower() for each in texts.to_pylist()]
+        return pa.array(folded, texts.type)
 
     return compose_and_lower(F.trim(text))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiloom.catalog import PAIR
-from lexiloom.execution.joins import Lookup
+from lexiloom.catalog import END_IDS, PAIR
+from lexiloom.execution.joins import Lookup, lookup_ends
 from lexiloom.execution.snapshots import Snapshot, materialize
 from lexiloom.functions.columns import as_rows
 
-_PASSES_PER_SNAPSHOT = 4
+_PASSES_PER_SNAPSHOT = 3
 
 
 def core_numbers(pairs: DataFrame) -> DataFrame:
@@ -19,23 +19,29 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     of its partners' values, which falls to the core number (Lü, Zhou, Zhang and Stanley, 2016).
     All values of k settle at once, where peeling would take them one after another.
     """
-    source, destination = map(F.col, PAIR)
+    ordered = pairs.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR)
+    links = materialize(ordered.where("source_name != destination_name").distinct())
+    counted = links.select(F.explode(F.array(*PAIR)).alias("name")).groupBy("name").count()
+    # The passes shuffle numbers instead of words. The numbers are fixed by being written down.
+    words = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
+    source, destination = map(F.col, END_IDS)
     both_ways = as_rows(
-        [{"word": source, "partner": destination}, {"word": destination, "partner": source}]
+        [{"id": source, "partner": destination}, {"id": destination, "partner": source}]
     )
-    arcs = materialize(pairs.where(source != destination).select(both_ways).distinct())
-    partners = materialize(arcs.groupBy("word").agg(F.count("*").alias("partners")))
-    ask_partners = Lookup(arcs, partners, "partner")
+    arcs = materialize(lookup_ends(links, words.drop("count"), "name").select(both_ways))
+    ask_partners = Lookup(arcs, words, "partner")
 
-    state, previous_sum = Snapshot(partners.toDF("word", "bound"), sum=F.sum("bound")), None
+    state = Snapshot(words.selectExpr("id", "count AS bound"), sum=F.sum("bound"))
+    previous_sum = None
     # Bounds never rise, so an unchanged sum means that all of them have settled.
     while state.metrics["sum"] != previous_sum:
         bounds, previous_sum = state.frame, state.metrics["sum"]
         for _ in range(_PASSES_PER_SNAPSHOT):
             bounds = _h_index(ask_partners.join(bounds.toDF("partner", "bound")))
         state = state.replace(bounds, sum=F.sum("bound"))
-    cores = state.frame.select("word", F.col("bound").cast("int").alias("core_number"))
-    return partners.join(cores, "word")
+    return words.join(state.frame, "id").selectExpr(
+        "name AS word", "count AS partners", "int(bound) AS core_number"
+    )
 
 
 def _h_index(answers: DataFrame) -> DataFrame:
@@ -44,8 +50,8 @@ def _h_index(answers: DataFrame) -> DataFrame:
     The window runs over a histogram. A graph of m links has at most 2 * sqrt(m) distinct bounds,
     so even a hub's histogram is small.
     """
-    histogram = answers.groupBy("word", "bound").count()
-    from_the_top = Window.partitionBy("word").orderBy(F.desc("bound"))
+    histogram = answers.groupBy("id", "bound").count()
+    from_the_top = Window.partitionBy("id").orderBy(F.desc("bound"))
     at_least = F.sum("count").over(from_the_top.rowsBetween(Window.unboundedPreceding, 0))
-    reached = histogram.select("word", F.least("bound", at_least).alias("bound"))
-    return reached.groupBy("word").agg(F.max("bound").alias("bound"))
+    reached = histogram.select("id", F.least("bound", at_least).alias("bound"))
+    return reached.groupBy("id").agg(F.max("bound").alias("bound"))

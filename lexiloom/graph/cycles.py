@@ -30,7 +30,9 @@ def cycle_groups(links: DataFrame) -> DataFrame:
         if not undecided.rows:
             break
         coloured = lookup_ends(undecided.frame, _colour(undecided.frame, seed), "id")
-        alike = coloured.where("source_ahead = destination_ahead AND source_behind = destination_behind")
+        alike = coloured.where(
+            "source_ahead = destination_ahead AND source_behind = destination_behind"
+        )
         group = F.when(F.expr("source_ahead = source_behind"), F.col("source_ahead"))
         sorted_out = materialize(alike.select(*END_IDS, group.alias("group")))
         settled.append(sorted_out.dropna())

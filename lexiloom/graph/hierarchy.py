@@ -95,9 +95,13 @@ def nearest_roots(links: DataFrame) -> DataFrame:
     links = materialize(links)
     roots = link_degrees(links).where("parents = 0")
     # A root has a route to itself, on a link that leads nowhere.
-    own_routes = roots.selectExpr("id AS node_id", "named_struct('depth', 0L, 'root_id', id) AS route")
+    own_routes = roots.selectExpr(
+        "id AS node_id", "named_struct('depth', 0L, 'root_id', id) AS route"
+    )
     arcs = links.selectExpr("source_id AS node_id", "destination_id AS target_id", "1L AS hops")
-    state = Snapshot(arcs.unionByName(own_routes, allowMissingColumns=True), improved=F.count("route"))
+    state = Snapshot(
+        arcs.unionByName(own_routes, allowMissingColumns=True), improved=F.count("route")
+    )
     while state.metrics["improved"]:
         state = state.replace(_relax_and_jump(state.frame), improved=F.count_if("improved"))
     best = state.frame.groupBy("node_id").agg(F.min("route").alias("route"))
@@ -136,7 +140,9 @@ def common_hypernyms(pairs: DataFrame, nodes: DataFrame, ancestors: DataFrame) -
     bearers = lookup(nodes.selectExpr("node_name AS name", "node_id"), names, "name", "left_semi")
     own = bearers.selectExpr("name", "node_id AS ancestor_id", "0 AS hops")
     above = expand(bearers, ancestors, "node_id").select(*own.columns)
-    reached = materialize(own.union(above).groupBy("name", "ancestor_id").agg(F.min("hops").alias("hops")))
+    reached = materialize(
+        own.union(above).groupBy("name", "ancestor_id").agg(F.min("hops").alias("hops"))
+    )
 
     swap = F.col("source_count") > F.col("destination_count")
     source, destination = map(F.col, PAIR)

@@ -5,11 +5,12 @@ its edges, damped and in proportion to their weights. Dead ends need no special
 since normalising at the end spreads what they lose evenly.
 
 The state is an estimate of ``x`` and its residual. One sweep passes the residual along the edges
-several times in a single Spark plan, and then mixes the results so that the new residual is as
-small as possible (reduced-rank extrapolation). That halves the passes of plain iteration.
+several times in a single Spark plan. Plain sweeps come first, and drain the chains. What is left
+circles in closed parts of the graph and fades slowly but regularly, so later sweeps mix their
+passes to cancel it (reduced-rank extrapolation). That takes a third of plain iteration's passes.
 """
 
-from itertools import combinations_with_replacement, count
+from itertools import combinations_with_replacement, count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,10 +23,10 @@ from lexiloom.execution.snapshots import Snapshot, materialize
 DAMPING = 0.85
 TOLERANCE = 1e-10
 
-_PASSES_PER_SWEEP = 10
-# Extrapolation can stall in theory. Later sweeps iterate plainly, which always converges.
-_EXTRAPOLATED_SWEEPS = 20
-_TERMS = [f"term_{i}" for i in range(_PASSES_PER_SWEEP + 1)]
+_PASSES_PER_SWEEP = 8
+# Extrapolation can stall in theory, so it also ends; plain iteration always converges.
+_EXTRAPOLATED_SWEEPS = range(3, 25)
+_TERMS = ["residual", *(f"term_{i + 1}" for i in range(_PASSES_PER_SWEEP))]
 
 
 def pagerank(
@@ -39,16 +40,23 @@ def pagerank(
     """
     ids = nodes.select(F.col("node_id").alias("id"))
     arcs = materialize(_transitions(ids, edges, damping))
-    progress = {"error": F.expr("max(abs(term_0) / greatest(x, 1))"), "mass": F.expr("sum(x + term_0)")}
-    state = Snapshot(ids.selectExpr("id", "0D AS x", "1D AS term_0"), **progress)
-    spread = Lookup(arcs, state.frame.withColumns({term: F.col("x") for term in _TERMS}), "id")
+    progress = {
+        "error": F.expr("max(abs(residual) / greatest(x, 1))"),
+        "mass": F.expr("sum(x + residual)"),
+    }
+    state = Snapshot(ids.selectExpr("id", "0D AS x", "1D AS residual"), **progress)
+    # The join strategy must suit the state at its widest, and this first one compresses too well.
+    widest = nodes.sparkSession.range(state.rows).withColumns(dict.fromkeys(_TERMS, F.lit(0.0)))
+    spread = Lookup(arcs, widest, "id")
     for sweep in count():
         if not state.rows or state.metrics["error"] <= tolerance:
             break
-        terms = state.replace(_pass_along(spread, state.frame), **_inner_products())
-        weights = _mixture(terms.metrics) if sweep < _EXTRAPOLATED_SWEEPS else np.eye(len(_TERMS))[-1]
-        state = terms.replace(_mix(terms.frame, weights), **progress)
-    score = F.expr("x + term_0") / F.lit(state.metrics["mass"])
+        if sweep in _EXTRAPOLATED_SWEEPS:
+            terms = state.replace(_with_terms(spread, state.frame), **_inner_products())
+            state = terms.replace(_mix(terms.frame, _mixture(terms.metrics)), **progress)
+        else:
+            state = state.replace(_plain_sweep(spread, state.frame), **progress)
+    score = F.expr("x + residual") / F.lit(state.metrics["mass"])
     return state.frame.select(F.col("id").alias("node_id"), score.alias("score"))
 
 
@@ -67,13 +75,26 @@ def _transitions(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return arcs.toDF("id", "target", "share").union(ids.selectExpr("id", "id", "NULL"))
 
 
-def _pass_along(spread: Lookup, state: DataFrame) -> DataFrame:
+def _pass_along(
+    spread: Lookup, state: DataFrame, passed: str, received: str, carried: dict[str, str]
+) -> DataFrame:
+    """Pass one column along the edges, while each node keeps the ``carried`` expressions."""
+    own = [f"max(if(share IS NULL, {value}, NULL)) AS {name}" for name, value in carried.items()]
+    inflow = f"coalesce(sum(share * {passed}), 0) AS {received}"
+    return spread.join(state).groupBy(F.col("target").alias("id")).agg(*map(F.expr, [*own, inflow]))
+
+
+def _plain_sweep(spread: Lookup, state: DataFrame) -> DataFrame:
+    for _ in range(_PASSES_PER_SWEEP):
+        state = _pass_along(spread, state, "residual", "residual", {"x": "x + residual"})
+    return state
+
+
+def _with_terms(spread: Lookup, state: DataFrame) -> DataFrame:
     """Add the terms of a sweep: each is the one before it, passed along the edges once."""
-    for previous, term in zip(_TERMS, _TERMS[1:]):
-        own = [f"max(if(share IS NULL, {c}, NULL)) AS {c}" for c in state.columns if c != "id"]
-        inflow = f"coalesce(sum(share * {previous}), 0) AS {term}"
-        by_target = spread.join(state).groupBy(F.col("target").alias("id"))
-        state = by_target.agg(*map(F.expr, [*own, inflow]))
+    for previous, term in pairwise(_TERMS):
+        carried = {column: column for column in state.columns if column != "id"}
+        state = _pass_along(spread, state, previous, term, carried)
     return state
 
 
@@ -108,5 +129,5 @@ def _mix(terms: DataFrame, weights: np.ndarray) -> DataFrame:
 
     absorbed = 1 - np.cumsum(weights)[:-1]
     return terms.selectExpr(
-        "id", f"x + {weighted_sum(absorbed)} AS x", f"{weighted_sum(weights)} AS term_0"
+        "id", f"x + {weighted_sum(absorbed)} AS x", f"{weighted_sum(weights)} AS residual"
     )

@@ -39,7 +39,9 @@ def integrity_report(nodes: DataFrame, edges: DataFrame, relation_types: DataFra
     Edge rows collapse into edges, links and finally per-node counts, where they meet the node
     table in an aggregation. Each table is read once, and no edge row is joined to a node.
     """
-    per_edge = edges.groupBy("edge_id", *END_IDS, "type_code", F.isnull("weight").alias("no_weight"))
+    per_edge = edges.groupBy(
+        "edge_id", *END_IDS, "type_code", F.isnull("weight").alias("no_weight")
+    )
     per_link = (
         per_edge.agg(F.count("*").alias("rows"))
         .groupBy(*END_IDS, "type_code")

@@ -102,7 +102,9 @@ def hub_destinations(
     counts = materialize(
         summaries.groupBy("type_code", "destination_id").agg(F.sum("count_all").alias("rows"))
     )
-    code_rows = counts.where(F.isnull("destination_id")).selectExpr("type_code", "rows AS code_rows")
+    code_rows = counts.where(F.isnull("destination_id")).selectExpr(
+        "type_code", "rows AS code_rows"
+    )
     return (
         lookup(counts.dropna(subset="destination_id"), code_rows, "type_code")
         .where(F.col("rows") >= F.col("code_rows") * (min_share - error))

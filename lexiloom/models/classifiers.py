@@ -37,6 +37,7 @@ _LARGE_PARTITION_ROWS = 400_000
 _ENOUGH_PARTITIONS = 256
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_MODEL_OUTPUTS = ("predictionCol", "rawPredictionCol", "probabilityCol")
 _MANIFEST = "position int, relation string, code string, train_rows bigint, positives bigint"
 
 
@@ -125,7 +126,9 @@ def _lay_out(stored: Snapshot, labels: Sequence[str]) -> DataFrame:
     ordered = stored.frame.repartition(partitions, position).sortWithinPartitions(position, *labels)
     # Stating the width, like the number of classes, saves MLlib a job per fit to find it out.
     width = {"ml_attr": {"num_attrs": stored.metrics["width"] or 0}}
-    return ordered.select(array_to_vector("features").alias("features", metadata=width), *labels, "count")
+    return ordered.select(
+        array_to_vector("features").alias("features", metadata=width), *labels, "count"
+    )
 
 
 def with_predictions(examples: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
@@ -144,8 +147,7 @@ def _apply(examples: DataFrame, classifiers: dict[str, Classifier], output: str)
         model, value = classifier.model, F.lit(classifier.constant)
         if model is not None:
             # MLlib skips the outputs whose column name is empty.
-            settings = dict.fromkeys(("predictionCol", "rawPredictionCol", "probabilityCol"), "")
-            settings = {name: "" for name in settings if model.hasParam(name)}
+            settings = {name: "" for name in _MODEL_OUTPUTS if model.hasParam(name)}
             settings |= {"featuresCol": "_vector", output: f"_output_{position}"}
             scored = model.transform(scored, {model.getParam(k): v for k, v in settings.items()})
             value = F.col(settings[output])
@@ -165,12 +167,16 @@ def classify_relations(
     return with_predictions(test, fit_classifiers(train, relations, learners))
 
 
-def classify_random_forest(train: DataFrame, test: DataFrame, relation: str, **settings) -> DataFrame:
+def classify_random_forest(
+    train: DataFrame, test: DataFrame, relation: str, **settings
+) -> DataFrame:
     """Add ``<relation>_RF_pred`` to ``test``; ``settings`` are those of ``RandomForest``."""
     return classify_relations(train, test, [relation], [RandomForest(**settings)])
 
 
-def classify_decision_tree(train: DataFrame, test: DataFrame, relation: str, **settings) -> DataFrame:
+def classify_decision_tree(
+    train: DataFrame, test: DataFrame, relation: str, **settings
+) -> DataFrame:
     """Add ``<relation>_DT_pred`` to ``test``; ``settings`` are those of ``DecisionTree``."""
     return classify_relations(train, test, [relation], [DecisionTree(**settings)])
 
@@ -209,7 +215,9 @@ def save_classifiers(spark: SparkSession, classifiers: Sequence[Classifier], fol
             model.save(child(folder, f"model-{position}"))
 
     map_concurrently(spark, save, range(len(classifiers)))
-    entries = [(i, c.relation, c.code, c.train_rows, c.positives) for i, c in enumerate(classifiers)]
+    entries = [
+        (i, c.relation, c.code, c.train_rows, c.positives) for i, c in enumerate(classifiers)
+    ]
     write_table(literal_table(spark, entries, _MANIFEST), child(folder, "manifest"))
 
 

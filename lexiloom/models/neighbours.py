@@ -1,11 +1,11 @@
 """Each word's nearest words by cosine."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiloom.functions.columns import evaluated_once
-from lexiloom.functions.matrices import closeness
-from lexiloom.functions.vectors import is_nonzero, squared_length
+from lexiloom.functions.matrices import closeness, to_matrix, to_vectors, unit_rows
+from lexiloom.functions.vectors import is_nonzero
 from lexiloom.models.search import SearchSettings, search
 from lexiloom.models.word_index import build_index
 
@@ -25,7 +25,9 @@ def nearest_words(
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def normalised(batch: pa.Array) -> pa.Array:
+        return to_vectors(unit_rows(to_matrix(batch)))
+
     vector = F.col("vector")
-    length = F.sqrt(squared_length(vector)).alias("length")
-    measured = evaluated_once(vectors.where(is_nonzero(vector)).select("word", vector, length))
-    return measured.selectExpr("word", "transform(vector, x -> x / length) AS vector")
+    return vectors.where(is_nonzero(vector)).select("word", normalised(vector).alias("vector"))

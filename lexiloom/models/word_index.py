@@ -130,7 +130,9 @@ def best_targets(
         "vector AS target_vector",
     )
     visitors = lookup(visitors, vectors, "word", sample=visits)
-    grouped = _grouped(visitors, "topic", "cell", "block").cogroup(_grouped(offers, *offers.columns[:3]))
+    grouped = _grouped(visitors, "topic", "cell", "block").cogroup(
+        _grouped(offers, "offer_topic", "offer_cell", "offer_block")
+    )
     return grouped.applyInArrow(compare, "topic string, word string, target string, score double")
 
 
@@ -162,4 +164,6 @@ def _split_cells(
 
     rate = fan_out * _SAMPLE_ROWS_PER_CENTRE / F.col("size")
     sample = sized.where(uniform_draw(seed, "word") < rate).join(vectors, "word")
-    return sample.groupBy("cell").applyInArrow(split, "cell string, target string, vector array<double>")
+    return sample.groupBy("cell").applyInArrow(
+        split, "cell string, target string, vector array<double>"
+    )

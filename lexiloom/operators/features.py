@@ -18,7 +18,9 @@ def attach_pair_vectors(pairs: DataFrame, reduced: DataFrame, how: str = "inner"
     A pair with an unknown word vanishes, or keeps a null vector if ``how`` is ``"left"``.
     """
     by_name = reduced.select(F.col("word").alias("name"), F.col("reduced").alias("features"))
-    return lookup_ends(pairs, by_name, "name", how).select(*map(named, pairs.columns), *END_FEATURES)
+    return lookup_ends(pairs, by_name, "name", how).select(
+        *map(named, pairs.columns), *END_FEATURES
+    )
 
 
 def check_vectors(features: DataFrame, width: int = REDUCED_WIDTH) -> DataFrame:

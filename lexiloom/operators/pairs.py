@@ -139,6 +139,8 @@ def binarize_labels(
     return pairs.withColumns(repaired)
 
 
-def cast_labels(pairs: DataFrame, relations: Sequence[str] = catalog.MODELLED_RELATIONS) -> DataFrame:
+def cast_labels(
+    pairs: DataFrame, relations: Sequence[str] = catalog.MODELLED_RELATIONS
+) -> DataFrame:
     """Add ``<relation>_label`` for each relation: 1 if positive, 0 if negative, else null."""
     return pairs.withColumns({label_column(name): label_class(name) for name in relations})

@@ -112,7 +112,9 @@ def resolve_endpoints(edges: DataFrame, nodes: DataFrame, also: Sequence[str] =
     return lookup_ends(edges, ends, "id")
 
 
-def resolve_relation_names(edges: DataFrame, relation_types: DataFrame, how: str = "inner") -> DataFrame:
+def resolve_relation_names(
+    edges: DataFrame, relation_types: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Add ``relation_name``. Edges of an undeclared code vanish, unless ``how`` is ``"left"``."""
     return lookup(edges, relation_types.select("type_code", "relation_name"), "type_code", how)
 

@@ -81,5 +81,6 @@ def load_feature_lines(
     require_new(spark, output)
     parsed = parse_feature_lines(scan_feature_lines(spark, features), relations)
     lines = Screened(parsed, quarantine_path(output, "features"), strict)
-    typed = lines.accepted().drop("line").withColumns({name: label_count(name) for name in relations})
+    counts = {relation: label_count(relation) for relation in relations}
+    typed = lines.accepted().drop("line").withColumns(counts)
     return JobResult(write_table(typed, table_path(output, "features")), lines.rejected)

@@ -44,7 +44,7 @@ def _counted_dataset_sql(condition: str) -> str:
 
 
 def dump_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the dump into train and test pairs: one row per edge, with its pair's relation counts."""
+    """Turn the dump into train and test pairs: a row per edge, with its pair's relation counts."""
     return _counted_dataset(spark, data_dir, Selection())
 
 
@@ -119,8 +119,10 @@ def pair_relation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAIR_RELATION_MATRIX_SQL = f"""
 WITH {TRIPLES_CTE},
-discovered AS (SELECT list(DISTINCT relation_name ORDER BY relation_name) AS relations FROM triples),
-pairs AS (SELECT source_name, destination_name, list(relation_name) AS own FROM triples GROUP BY ALL)
+discovered AS (SELECT list_sort(list(DISTINCT relation_name)) AS relations FROM triples),
+pairs AS (
+    SELECT source_name, destination_name, list(relation_name) AS own FROM triples GROUP BY ALL
+)
 SELECT source_name, destination_name,
        [len([x FOR x IN own IF x = r]) FOR r IN relations] AS counts, len(own) AS edges
 FROM pairs, discovered

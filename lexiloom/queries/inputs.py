@@ -89,7 +89,8 @@ VECTORS_CTE = f"""
 vector_tokens AS (SELECT *, string_split(rtrim(line, ' '), ' ')[2:] AS tokens FROM word_lines),
 checked_vectors AS (
     SELECT *, word <> '' AND len(tokens) = 300 AND list_bool_and([
-        regexp_full_match(t, '{NUMBER_PATTERN}') AND coalesce(isfinite(TRY_CAST(t AS DOUBLE)), false)
+        regexp_full_match(t, '{NUMBER_PATTERN}')
+        AND coalesce(isfinite(TRY_CAST(t AS DOUBLE)), false)
         FOR t IN tokens
     ]) AS ok
     FROM vector_tokens
@@ -127,7 +128,8 @@ piped_lines AS (
            [substr(string_split(line, '|')[i], w + 1) FOR w, i IN widths] AS raw,
            [trim(regexp_replace(regexp_replace(v, '"$', ''), '^"', ''),
                  ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) FOR v IN raw] AS texts,
-           [if(regexp_full_match(v, '-?[0-9]+'), TRY_CAST(v AS BIGINT), NULL) FOR v IN texts] AS ids,
+           [if(regexp_full_match(v, '-?[0-9]+'), TRY_CAST(v AS BIGINT), NULL)
+            FOR v IN texts] AS ids,
            if(regexp_full_match(texts[5], '{NUMBER_PATTERN}'),
               TRY_CAST(texts[5] AS DOUBLE), NULL) AS weight,
            list_bool_and([coalesce(v NOT IN ('', '"'), false) FOR v IN raw]) AND if(
@@ -183,7 +185,8 @@ pair_labels AS (SELECT *, {class_sql("label")} AS class FROM pair_texts)"""
 
 FEATURE_LABELS_CTE = rf"""
 feature_records AS (
-    SELECT line_no, split, if(json_valid(line) AND regexp_matches(line, '^\s*\{{'), line, NULL) AS record
+    SELECT line_no, split,
+           if(json_valid(line) AND regexp_matches(line, '^\s*\{{'), line, NULL) AS record
     FROM feature_lines WHERE NOT regexp_full_match(line, '[\s\v]*')
 ),
 feature_labels AS (

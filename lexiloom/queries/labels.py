@@ -68,7 +68,8 @@ def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 LABEL_BALANCE_SQL = f"""
 WITH {PAIR_LABELS_CTE},
 keyed AS (
-    SELECT *, if(source_name || destination_name IS NULL, NULL, [source_name, destination_name]) AS pair
+    SELECT *, if(source_name || destination_name IS NULL, NULL,
+                 [source_name, destination_name]) AS pair
     FROM pair_labels
 )
 SELECT split, relation, count(*) AS total, count(*) FILTER (class = 1) AS positives,

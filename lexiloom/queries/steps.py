@@ -13,12 +13,13 @@ from lexiloom.catalog import (
     SEMANTIC_CODES,
 )
 from lexiloom.models import classifiers
-from lexiloom.models.learners import DecisionTree, Learner, LinearSvm, RandomForest
-from lexiloom.operators import label_stats, pairs, triples
+from lexiloom.models.learners import BoostedTrees, DecisionTree, Learner, LinearSvm, RandomForest
+from lexiloom.operators import features, label_stats, pairs, triples
 from lexiloom.queries.datasets import RELIABLE_LABELS
 from lexiloom.queries.inputs import (
     PAIR_LABELS_CTE,
     TRIPLES_CTE,
+    USABLE_ROWS_CTE,
     VOCABULARY_CTE,
     class_sql,
     stored_edges,
@@ -29,6 +30,7 @@ from lexiloom.queries.inputs import (
     stored_triples,
     stored_vocabulary,
 )
+from lexiloom.sources.quarantine import well_formed
 from lexiloom.sources.tables import read_table
 
 
@@ -150,6 +152,37 @@ FROM pair_rows
 """
 
 
+def cast_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each label text of the pair dataset beside the class that a model reads it as."""
+    return pairs.cast_labels(stored_pairs(spark, data_dir))
+
+
+LABEL_CLASSES_SQL = f"""
+SELECT *, {", ".join(f"{class_sql(name)} AS {name}_label" for name in MODELLED_RELATIONS)}
+FROM pair_rows
+"""
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the two vectors of every usable feature row into its 40 features."""
+    checked = features.check_vectors(read_table(spark, data_dir, "feature_rows"))
+    return features.assemble_features(well_formed(checked))
+
+
+ASSEMBLED_FEATURES_SQL = f"""
+WITH {USABLE_ROWS_CTE}
+SELECT * EXCLUDE (source_features, destination_features),
+       source_features || destination_features AS features
+FROM usable_rows
+"""
+
+
+def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the stored graph's word pairs, with their ten relation counts, 80/20."""
+    matrix = pairs.pair_relation_matrix(stored_triples(spark, data_dir), MODELLED_RELATIONS)
+    return pairs.split_train_test(matrix)
+
+
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pair dataset's train and test rows."""
     return label_stats.split_sizes(stored_pairs(spark, data_dir))
@@ -204,3 +237,8 @@ def classify_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the is-a relation for the test rows with a linear SVM."""
     return _classify_isa(spark, data_dir, classifiers.classify_linear_svm, LinearSvm())
+
+
+def classify_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the is-a relation for the test rows with boosted trees."""
+    return _classify_isa(spark, data_dir, classifiers.classify_boosted_trees, BoostedTrees())

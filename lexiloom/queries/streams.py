@@ -53,8 +53,12 @@ def stream_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
             "weight",
         ],
     }
-    records = [tables.read(kind).selectExpr(f"'{kind}' AS kind", *columns[kind]) for kind in columns]
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), records)
+    records = [
+        tables.read(kind).selectExpr(f"'{kind}' AS kind", *columns[kind]) for kind in columns
+    ]
+    return reduce(
+        lambda first, second: first.unionByName(second, allowMissingColumns=True), records
+    )
 
 
 CURRENT_RECORDS_SQL = f"""

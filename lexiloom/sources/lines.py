@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiloom.execution.joins import lookup
 from lexiloom.execution.literals import literal_table
 from lexiloom.sources.tables import NUMBERED_LINES, is_table
 
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+_BLOCK = ["file", "block_start", "task"]
+# 250 TB of text in blocks of 128 MB. Beyond that, the lines are shuffled to their blocks' rows.
+_MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,16 +26,20 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block_start"),
+        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("position"),
     )
-    blocks = lines.groupBy("file", "block_start").agg(F.min("position"), F.count("*"))
+    blocks = lines.groupBy(*_BLOCK).agg(F.min("position"), F.count("*"))
     shifts, next_line_no = [], 1
-    for file, block_start, first_position, line_count in sorted(blocks.collect()):
-        shifts.append((file, block_start, next_line_no - first_position))
+    for *block, first_position, line_count in sorted(blocks.collect()):
+        shifts.append((*block, next_line_no - first_position))
         next_line_no += line_count
-    by_block = literal_table(spark, shifts, "file string, block_start bigint, shift bigint")
-    return lookup(lines, by_block, ["file", "block_start"]).select(
-        (F.col("position") + F.col("shift")).alias("line_no"), "line"
+    by_block = literal_table(spark, shifts, "file string, block_start long, task int, shift long")
+    if len(shifts) <= _MAX_BROADCAST_BLOCKS:
+        by_block = F.broadcast(by_block)
+    shift = F.coalesce("shift", F.raise_error(f"{path} has changed since its lines were counted"))
+    return lines.join(by_block, _BLOCK, "left").select(
+        (shift + F.col("position")).alias("line_no"), "line"
     )
 
 

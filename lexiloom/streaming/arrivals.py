@@ -1,12 +1,12 @@
 """Read files as they land, and run a job on each batch of them."""
 
-import re
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lexiloom.execution.folders import child
+from lexiloom.execution.folders import child, is_file
 from lexiloom.execution.snapshots import temporary_snapshots
 from lexiloom.sources.splits import SplitPaths, read_splits
 from lexiloom.sources.tables import SCHEMAS, is_table
@@ -17,7 +17,11 @@ def arriving_rows(
 ) -> DataFrame:
     """Stream the Parquet files at ``path`` with the declared schema of one of the stored tables."""
     reader = spark.readStream.schema(SCHEMAS[table]).options(**_batch_limit(files_per_batch))
-    return reader.parquet(_as_pattern(path))
+    if is_file(spark, path):
+        # A stream accepts a single file only as a pattern that matches it.
+        folder, name = posixpath.split(path)
+        path = child(folder, f"{{{name}}}")
+    return reader.parquet(path)
 
 
 def arriving_feature_lines(
@@ -27,7 +31,9 @@ def arriving_feature_lines(
     if is_table(location):
         return arriving_rows(spark, location, "feature_lines", files_per_batch)
     limit = _batch_limit(files_per_batch)
-    return read_splits(location, lambda path: spark.readStream.options(**limit).text(path).toDF("line"))
+    return read_splits(
+        location, lambda path: spark.readStream.options(**limit).text(path).toDF("line")
+    )
 
 
 def checkpointed(stream: DataFrame, output: str, interval: str | None = None) -> DataStreamWriter:
@@ -37,7 +43,9 @@ def checkpointed(stream: DataFrame, output: str, interval: str | None = None) ->
     what has arrived and stops.
     """
     writer = stream.writeStream.option("checkpointLocation", child(output, "checkpoint"))
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def for_each_batch(
@@ -56,13 +64,9 @@ def for_each_batch(
         with temporary_snapshots():
             apply(batch, batch_id)
 
-    return checkpointed(stream, output, interval).outputMode(mode).foreachBatch(apply_and_tidy).start()
+    writer = checkpointed(stream, output, interval).outputMode(mode)
+    return writer.foreachBatch(apply_and_tidy).start()
 
 
 def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-
-
-def _as_pattern(path: str) -> str:
-    """Spell a path as a pattern for itself: a stream accepts a single file only in that form."""
-    return re.sub(r"([^/{},]+)/*\Z", r"{\1}", path)

@@ -21,11 +21,15 @@ _TABLES = {
 }
 
 
-def record_table(spark: SparkSession, output: str, kind: str, key: str | None = None) -> UpsertTable:
+def record_table(
+    spark: SparkSession, output: str, kind: str, key: str | None = None
+) -> UpsertTable:
     """Open the table of one kind of record, in which a key's highest ``line_no`` holds."""
     name, own_key = _TABLES[kind]
     schema = f"{SCHEMAS[name]}, line_no bigint"
-    return UpsertTable(spark, child(output, name), schema, lambda rows: latest(rows, key or own_key))
+    return UpsertTable(
+        spark, child(output, name), schema, lambda rows: latest(rows, key or own_key)
+    )
 
 
 def quarantine_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -55,7 +59,8 @@ class DumpTables:
         """Parse a batch once and upsert each kind of record."""
         records = Screened(parse_dump(lines), partition_by="kind")
         updates = {
-            table: TABLE_SHAPES[kind](records.accepted(kind)) for kind, table in self._tables.items()
+            table: TABLE_SHAPES[kind](records.accepted(kind))
+            for kind, table in self._tables.items()
         }
         updates[self._quarantine] = records.set_aside()
         map_concurrently(self._spark, lambda table: table.upsert(updates[table], batch_id), updates)

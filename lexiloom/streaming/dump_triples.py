@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lexiloom.catalog import END_IDS
 from lexiloom.execution.folders import child
 from lexiloom.execution.joins import lookup
 from lexiloom.execution.snapshots import materialize
@@ -74,9 +75,11 @@ class DumpTriples:
         map_concurrently(self._spark, lambda table: table.upsert(updates[table], batch_id), updates)
 
         touched = materialize(_touched(self._edges.unmerged(batch_id - 1), nodes, types))
+        affected = edges.unionByName(touched)
+        ends = affected.select(F.explode(F.array(*END_IDS)).alias("node_id")).distinct()
         graph = Graph(
-            nodes=self._nodes.read(batch_id),
-            edges=edges.unionByName(touched),
+            nodes=self._nodes.read(batch_id, keys=ends),
+            edges=affected,
             relation_types=self._relation_types.read(batch_id),
             vocabulary=self._vocabulary,
         )
@@ -99,7 +102,9 @@ def _touched(edges: DataFrame, nodes: DataFrame, types: DataFrame) -> DataFrame:
         "destination_id": nodes.select("node_id"),
         "type_code": types.select("type_code"),
     }
-    hits = [lookup(edges, keys.toDF(column), column, "left_semi") for column, keys in changes.items()]
+    hits = [
+        lookup(edges, keys.toDF(column), column, "left_semi") for column, keys in changes.items()
+    ]
     return reduce(DataFrame.unionByName, hits).distinct()
 
 

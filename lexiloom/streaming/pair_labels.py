@@ -43,7 +43,9 @@ class PairLabels:
             # A stateful batch must be computed exactly once, even when its rows are already stored.
             named_ends = resolve_endpoints(materialize(edges), words)
             triples = resolve_relation_names(named_ends, graph.relation_types)
-            changes = triples.selectExpr(*PAIR, "relation_name", "1L AS edges", "weight AS max_weight")
+            changes = triples.selectExpr(
+                *PAIR, "relation_name", "1L AS edges", "weight AS max_weight"
+            )
             self._table.upsert(changes, batch_id)
 
         first_deliveries = filter_edges_by_type(graph.edges).dropDuplicates(["edge_id"])

@@ -36,7 +36,9 @@ class PairScoring:
         self._model = VersionedFolder(spark, child(output, "model"))
         self._sink = child(output, "rows")
 
-    def train_once(self, train: DataFrame, relation: str = ISA, learner: Learner = RandomForest()) -> None:
+    def train_once(
+        self, train: DataFrame, relation: str = ISA, learner: Learner = RandomForest()
+    ) -> None:
         """Fit a tree-based model on feature rows and save it, unless an earlier run has."""
         if self._model.current() is None:
             examples = usable_examples(train, [relation], self._components)

@@ -1,5 +1,6 @@
 """A keyed Parquet table that a stream updates at the cost of the batch, not of the table."""
 
+import math
 import re
 from collections.abc import Callable
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lexiloom.execution.folders import child, list_names
+from lexiloom.execution.joins import lookup
 from lexiloom.execution.literals import literal_table
 from lexiloom.sources.versions import VersionedFolder
 
@@ -39,11 +41,15 @@ class UpsertTable:
             self._store(self._scan(first, batch_id), first, batch_id)
             span *= self._fan_in
 
-    def read(self, through: float = float("inf")) -> DataFrame:
-        """Return one row per key, as of the batch ``through`` or else of the newest one."""
-        return self._merge(self.unmerged(through))
+    def read(self, through: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
+        """Return one row per key, as of the batch ``through`` or else of the newest one.
 
-    def unmerged(self, through: float = float("inf")) -> DataFrame:
+        Given a table of distinct ``keys``, only their rows are merged.
+        """
+        rows = self.unmerged(through)
+        return self._merge(rows if keys is None else lookup(rows, keys, keys.columns, "left_semi"))
+
+    def unmerged(self, through: float = math.inf) -> DataFrame:
         """Return the stored rows without a shuffle; a key may occur once in every part."""
         return self._scan(0, through)
 
@@ -56,7 +62,9 @@ class UpsertTable:
     def _scan(self, start: int, through: float) -> DataFrame:
         """Read the widest finished parts that cover the batches from ``start`` on."""
         names = " ".join(list_names(self._spark, self._path))
-        spans = [(int(first), int(last)) for first, last in re.findall(r"batches-(\d+)-(\d+)", names)]
+        spans = [
+            (int(first), int(last)) for first, last in re.findall(r"batches-(\d+)-(\d+)", names)
+        ]
         folders = []
         for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
             if first >= start and last <= through and (folder := self._part(first, last).current()):

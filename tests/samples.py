@@ -111,7 +111,8 @@ AWKWARD_FEATURE_LINES = [
     '{"r_isa":"1","sourceFeatures":{"type":1,"values":[0.1,',
     ' {"r_isa":2,"r_holo":true,"r_lieu":1.5,"corrupt":"x","source_name":"\\u00e9\\"t\\\\"} ',
     '{"r_isa":"1","sourceFeatures":"text","destinationFeatures":{"type":2,"values":[1]}}',
-    '{"sourceFeatures":{"type":0,"size":4,"indices":[3,1],"values":[0.5,-2]},"destinationFeatures":7}',
+    '{"sourceFeatures":{"type":0,"size":4,"indices":[3,1],"values":[0.5,-2]}}',
+    '{"sourceFeatures":{"type":1,"values":[3]},"destinationFeatures":7}',
     '{"sourceFeatures":{"type":0,"size":2,"indices":[],"values":[]}}',
 ]
 
@@ -126,7 +127,9 @@ def write_rows(path: Path | str, table: str, rows: list[tuple]) -> None:
     types = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
     fields = [field.split() for field in SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, types.get(kind, pa.list_(pa.float64()))) for name, kind in fields])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -148,7 +151,12 @@ def awkward_tables() -> dict[str, list[tuple]]:
     nodes[0] = (1, "chat", 1, 80.0)
     ends = [*ids, -3, 404]
     edges = [
-        (i, rng.choice(ends), rng.choice([1, *rng.sample(ends, 2)]), *map(rng.choice, (_CODES, _WEIGHTS)))
+        (
+            i,
+            rng.choice(ends),
+            rng.choice([1, *rng.sample(ends, 2)]),
+            *map(rng.choice, (_CODES, _WEIGHTS)),
+        )
         for i in range(900)
     ]
     # One semantic code is undeclared, two share a name, and one name differs only in case.
@@ -176,7 +184,9 @@ def _shuffled_lines(rng: random.Random, lines: list[str]) -> list[tuple[int, str
 
 
 def _dump_lines(rng: random.Random, relation_types: list, nodes: list, edges: list) -> list[str]:
-    lines = [f'rtid={code}|name="{name}"|long_label="x"|info=""' for code, name, *_ in relation_types]
+    lines = [
+        f'rtid={code}|name="{name}"|long_label="x"|info=""' for code, name, *_ in relation_types
+    ]
     renamed = [(node[0], rng.choice(AWKWARD_WORDS), rng.choice([1, 8]), 60) for node in nodes[3::4]]
     for node_id, name, node_type, weight in nodes + renamed:
         lines.append(f'eid={node_id}|n="{name}"|t={node_type}|w={weight}')
@@ -216,7 +226,11 @@ def _pair_row(rng: random.Random, row_no: int) -> tuple:
 
 def _features(rng: random.Random) -> list | None:
     good = [rng.gauss(0, 1) * 10 ** rng.randint(-8, 8) for _ in range(20)]
-    broken = [None, good[1:], *([value, *good[1:]] for value in (None, float("nan"), -float("inf")))]
+    broken = [
+        None,
+        good[1:],
+        *([value, *good[1:]] for value in (None, float("nan"), -float("inf"))),
+    ]
     return rng.choice(broken) if rng.random() < 0.1 else good
 
 
@@ -224,7 +238,10 @@ def _feature_lines(rng: random.Random) -> list[str]:
     records = [
         {
             "source_name": word,
-            **{name: rng.choice([*_LABELS, 0, 1, -1]) for name in rng.sample(PROFILED_RELATIONS, 15)},
+            **{
+                name: rng.choice([*_LABELS, 0, 1, -1])
+                for name in rng.sample(PROFILED_RELATIONS, 15)
+            },
             "destinationFeatures": {"type": 1, "values": [rng.random(), 1, 1e-30]},
         }
         for word in AWKWARD_WORDS + _OTHER_NAMES

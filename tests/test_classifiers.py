@@ -56,7 +56,9 @@ def held_out(examples):
 
 @pytest.fixture(scope="module")
 def fitted(train):
-    return {(each.relation, each.code): each for each in fit_classifiers(train, RELATIONS, LEARNERS)}
+    return {
+        (each.relation, each.code): each for each in fit_classifiers(train, RELATIONS, LEARNERS)
+    }
 
 
 def of_kind(fitted, code):
@@ -64,7 +66,9 @@ def of_kind(fitted, code):
 
 
 def confusion(rows, classifier):
-    cells = [(row[f"{classifier.relation}_label"], row[classifier.prediction_column]) for row in rows]
+    cells = [
+        (row[f"{classifier.relation}_label"], row[classifier.prediction_column]) for row in rows
+    ]
     return [cells.count(cell) for cell in ((1, 1), (0, 1), (1, 0), (0, 0))]
 
 
@@ -113,7 +117,8 @@ def test_scorecard(held_out, fitted):
 @pytest.mark.parametrize("relation", ["clean", "noisy", "unknown"])
 def test_threshold_curve(held_out, fitted, relation):
     boosted, expected = fitted[relation, "GBT"], []
-    rows = with_scores(held_out, [boosted]).select(f"{relation}_label", boosted.score_column).collect()
+    scored = with_scores(held_out, [boosted])
+    rows = scored.select(f"{relation}_label", boosted.score_column).collect()
     positives, negatives = (sum(label == wanted for label, _ in rows) for wanted in (1, 0))
     for percent in range(0, 100, 5):
         accepted = [label for label, score in rows if score >= percent / 100]
@@ -128,7 +133,9 @@ def test_setting_search_prefers_the_better_and_then_the_earlier_setting(train):
         "light": [DecisionTree(1), RandomForest(3, 2)],
         "full": [DecisionTree(30), RandomForest(3, 2)],
     }
-    rows = {row[:2]: row for row in evaluation.search_settings(train, "noisy", candidates).collect()}
+    rows = {
+        row[:2]: row for row in evaluation.search_settings(train, "noisy", candidates).collect()
+    }
     assert {key for key, row in rows.items() if row.chosen} == {("DT", "full"), ("RF", "light")}
     assert {row.train_rows for row in rows.values()} == {train.count()}
     # A deep tree would be nearly perfect on rows that it had seen.
@@ -158,7 +165,9 @@ def test_importance_points_at_the_deciding_feature(spark, fitted):
 
 def test_hyperplanes_reproduce_the_models_and_their_loss(train, fitted):
     machines = of_kind(fitted, "SVC")
-    planes = {row.relation: row for row in inspection.hyperplanes(train, machines, width=2).collect()}
+    planes = {
+        row.relation: row for row in inspection.hyperplanes(train, machines, width=2).collect()
+    }
     rows, noisy = with_predictions(train, machines).collect(), planes["noisy"]
     margins = np.array([row.features for row in rows]) @ noisy.coefficients + noisy.intercept
     signs = np.array([2 * row.noisy_label - 1 for row in rows])
@@ -173,7 +182,9 @@ def test_suggestions_are_the_best_scored_pairs_without_any_positive(examples, he
     scored, everything = with_scores(held_out, forests).collect(), examples.collect()
     for relation in ("clean", "noisy"):
         label = f"{relation}_label"
-        positive = {(row.source_name, row.destination_name) for row in everything if row[label] == 1}
+        positive = {
+            (row.source_name, row.destination_name) for row in everything if row[label] == 1
+        }
         candidates = {
             (-row[f"{relation}_RF_score"], row.source_name, row.destination_name)
             for row in scored
@@ -187,7 +198,9 @@ def test_suggestions_are_the_best_scored_pairs_without_any_positive(examples, he
 @pytest.fixture(scope="module")
 def all_pair_scores(spark, fitted):
     """MLlib's own score for every ordered pair of words."""
-    rows = [(a, b, [*map(float, x), *map(float, y)]) for a, x in WORDS.items() for b, y in WORDS.items()]
+    rows = [
+        (a, b, [*map(float, x), *map(float, y)]) for a, x in WORDS.items() for b, y in WORDS.items()
+    ]
     pairs = literal_table(spark, rows, "a string, b string, features array<double>")
     scored = with_scores(pairs, [fitted["noisy", "RF"]]).drop("features")
     return {(a, b): score for a, b, score in scored.collect()}
@@ -201,12 +214,16 @@ def test_block_scores_equal_the_forests_own(spark, fitted, all_pair_scores):
 
 
 def test_graph_completion_nears_brute_force_and_skips_known_links(spark, fitted, all_pair_scores):
-    ranked = {a: sorted(WORDS.keys() - {a}, key=lambda b: (-all_pair_scores[a, b], b)) for a in WORDS}
+    ranked = {
+        a: sorted(WORDS.keys() - {a}, key=lambda b: (-all_pair_scores[a, b], b)) for a in WORDS
+    }
     # Every word's best link is known already, and the hub w0 has only its two worst left.
     known = {(a, best[0]) for a, best in ranked.items()} | {("w0", b) for b in ranked["w0"][:-2]}
-    links = [("noisy", *pair) for pair in known] + [("noisy", "w1", "no vector"), ("noisy", None, "w1")]
+    links = [("noisy", *pair) for pair in [*known, ("w1", "no vector"), (None, "w1")]]
     rows = suggestions.complete_graph(
-        literal_table(spark, [(w, v.tolist()) for w, v in WORDS.items()], "word string, reduced array<double>"),
+        literal_table(
+            spark, [(w, v.tolist()) for w, v in WORDS.items()], "word string, reduced array<double>"
+        ),
         [fitted["noisy", "RF"], fitted["never", "RF"]],
         literal_table(spark, links, "relation string, source_name string, destination_name string"),
         SearchSettings(k=3, beam=4, slack=0.05),
@@ -218,5 +235,6 @@ def test_graph_completion_nears_brute_force_and_skips_known_links(spark, fitted,
         assert relation == "noisy" and destination in fresh
         assert score == pytest.approx(all_pair_scores[source, destination], abs=1e-12)
         hits += score >= all_pair_scores[source, fresh[:3][-1]] - 0.05
-    assert {row[1:3] for row in rows} == {(w, rank) for w in WORDS for rank in (1, 2, 3)} - {("w0", 3)}
+    places = {(word, rank) for word in WORDS for rank in (1, 2, 3)}
+    assert {row[1:3] for row in rows} == places - {("w0", 3)}
     assert hits / len(rows) >= 0.9

@@ -16,10 +16,10 @@ from lexiloom.operators.pairs import (
 )
 from lexiloom.operators.triples import Selection
 from lexiloom.plans.dataset import DatasetOptions, build_dataset, build_published_dataset
-from lexiloom.plans.loading import load_dump
+from lexiloom.plans.loading import load_dump, load_feature_lines
 from lexiloom.plans.merging import current_edges, merge_dump_edges
 from lexiloom.plans.validation import validate_inputs
-from lexiloom.queries import datasets
+from lexiloom.queries import datasets, steps
 from lexiloom.sources.csv_files import read_pairs_csv
 from lexiloom.sources.quarantine import MalformedInputError
 from lexiloom.sources.tables import read_table
@@ -50,7 +50,9 @@ def test_dataset_has_a_row_per_edge_and_a_column_per_occurring_relation(spark, t
 
 def test_small_dataset_at_pair_grain_with_fixed_columns(spark, text_files, output):
     heavy = Selection(node_weight_above=50)
-    result = build_dataset(spark, *text_files, output, heavy, grain="pair", relations=["r_isa", "r_but"])
+    result = build_dataset(
+        spark, *text_files, output, heavy, grain="pair", relations=["r_isa", "r_but"]
+    )
     assert_rows(result.rows.drop("split"), [("chat", "animal", 2, 0)])
 
 
@@ -58,7 +60,12 @@ def test_published_dataset_keeps_weak_pairs_as_negatives(spark, text_files, outp
     build_published_dataset(spark, *text_files, output, relations=["r_has_part", "r_isa"])
     assert_rows(
         read_pairs_csv(spark, output).drop("split"),
-        [("chat", "animal", 0, 1), ("chat", "queue", 0, 0), ("animal", "chat", 0, 0), ("queue", "queue", 1, 0)],
+        [
+            ("chat", "animal", 0, 1),
+            ("chat", "queue", 0, 0),
+            ("animal", "chat", 0, 0),
+            ("queue", "queue", 1, 0),
+        ],
     )
 
 
@@ -79,19 +86,41 @@ def test_a_loaded_dump_is_a_data_folder(spark, text_files, output):
     assert [read_table(spark, output, table).count() for table in tables] == [4, 10, 15]
 
 
+def test_feature_lines_are_numbered_within_their_split(spark, tmp_path, output):
+    # The cut-off line is made up for the test.
+    (tmp_path / "train").write_text('{"r_isa":"2"}\n\n{"r_isa":0}\n')
+    (tmp_path / "test").write_text('{"r_isa":"1"}\n{"r_isa":"1\n')
+    loaded = load_feature_lines(spark, str(tmp_path), output, ["r_isa"]).rows
+    assert_rows(
+        loaded.select("split", "line_no", "r_isa"),
+        [("train", 1, 2), ("train", 3, 0), ("test", 1, 1)],
+    )
+    quarantined = spark.read.parquet(f"{output}/quarantine/features")
+    assert_rows(quarantined.drop("reason"), [("test", 2, '{"r_isa":"1')])
+
+
 def test_strict_validation_writes_its_report_and_then_fails(spark, text_files, output):
     with pytest.raises(MalformedInputError, match="3 malformed"):
         validate_inputs(spark, *text_files, output, width=3, strict=True)
     assert_rows(
         spark.read.parquet(f"{output}/line_counts.parquet"),
-        [("dump", "relation_type", 4, 0), ("dump", "node", 11, 1), ("dump", "edge", 16, 1), ("vectors", "vector", 7, 1)],
+        [
+            ("dump", "relation_type", 4, 0),
+            ("dump", "node", 11, 1),
+            ("dump", "edge", 16, 1),
+            ("vectors", "vector", 7, 1),
+        ],
     )
     assert all(row.reason for row in spark.read.parquet(f"{output}/quarantine").collect())
 
 
-def test_merging_again_changes_nothing_and_a_failed_merge_is_invisible(spark, text_files, tmp_path, output):
+def test_merging_again_changes_nothing_and_a_failed_merge_is_invisible(
+    spark, text_files, tmp_path, output
+):
     stored = str(tmp_path / "edges.parquet")
-    write_rows(stored, "graph_edges", [(1, 1, 2, 6, 100.0), (2, 4, 2, 6, None), (99, 1, 1, 6, 5.0)] * 2)
+    write_rows(
+        stored, "graph_edges", [(1, 1, 2, 6, 100.0), (2, 4, 2, 6, None), (99, 1, 1, 6, 5.0)] * 2
+    )
     first = merge_dump_edges(spark, stored, text_files[0], output).rows
     statuses = [("confirmed", 1), ("updated", 1), ("untouched", 1), ("inserted", 13)]
     assert_rows(first.groupBy("status").count(), statuses)
@@ -106,7 +135,9 @@ def test_merging_again_changes_nothing_and_a_failed_merge_is_invisible(spark, te
     assert current_edges(spark, output) != merged
 
 
-@pytest.mark.parametrize("query", [datasets.dump_to_dataset, datasets.dump_to_published_dataset])
+@pytest.mark.parametrize(
+    "query", [datasets.dump_to_dataset, datasets.dump_to_published_dataset, steps.split_train_test]
+)
 def test_datasets_are_split_four_to_one(spark, small_dir, query):
     assert_train_share([row.split for row in query(spark, small_dir).collect()])
 
@@ -122,7 +153,9 @@ def test_split_by_pair_keeps_copies_together_and_does_not_follow_a_hub(spark, sm
 
 
 def test_hash_split_ignores_other_rows_and_partitioning_but_not_the_seed(spark):
-    pairs = spark.range(400).selectExpr("string(id) AS source_name", "string(NULL) AS destination_name")
+    pairs = spark.range(400).selectExpr(
+        "string(id) AS source_name", "string(NULL) AS destination_name"
+    )
 
     def train_words(rows, **options):
         train = split_train_test(rows, **options).where("split = 'train'")
@@ -142,8 +175,12 @@ def test_random_split_is_complete_and_disjoint(spark):
 
 def test_listed_relations_give_zeros_where_there_are_no_edges(spark):
     schema = "source_name string, destination_name string, relation_name string"
-    triples = literal_table(spark, [("a", "b", "r.x"), ("a", "b", "r.x"), ("b", "a", "other")], schema)
-    assert_rows(pair_relation_matrix(triples, ["r.x", "none"]), [("a", "b", 2, 0), ("b", "a", 0, 0)])
+    triples = literal_table(
+        spark, [("a", "b", "r.x"), ("a", "b", "r.x"), ("b", "a", "other")], schema
+    )
+    assert_rows(
+        pair_relation_matrix(triples, ["r.x", "none"]), [("a", "b", 2, 0), ("b", "a", 0, 0)]
+    )
 
 
 def test_relation_names_that_a_table_cannot_hold_are_told_apart():

@@ -65,13 +65,15 @@ def thirds(inbox, table):
 
 def test_dump_tables(spark, awkward_dir, inbox, output, run_with_a_crash):
     lines = arriving_rows(spark, str(inbox), "dump_lines")
-    run_with_a_crash(thirds(inbox, "dump_lines"), lambda: DumpTables(spark, output).start(lines), "graph_nodes")
+    run_with_a_crash(
+        thirds(inbox, "dump_lines"), lambda: DumpTables(spark, output).start(lines), "graph_nodes"
+    )
     tables = DumpTables(spark, output)
     assert_matches_sql(tables.read("relation_type"), awkward_dir, loading.RELATION_TYPES_SQL)
     assert_matches_sql(tables.read("node"), awkward_dir, loading.NODES_SQL)
     edges = f"WITH {DUMP_CTE} SELECT * EXCLUDE (line_no), line_no FROM latest_dump_edges"
     assert_matches_sql(tables.read("edge"), awkward_dir, edges)
-    bad = f"SELECT line_no, kind, line FROM ({loading.MALFORMED_LINES_SQL}) WHERE input_name = 'dump'"
+    bad = f"SELECT line_no, kind, line FROM ({loading.MALFORMED_LINES_SQL}) WHERE kind <> 'vector'"
     assert_matches_sql(tables.quarantined().drop("reason"), awkward_dir, bad)
 
 
@@ -92,13 +94,16 @@ def test_later_records_admit_rename_and_withdraw_a_triple(spark, output):
         (40, ['eid=1|n="b"|t=8|w=1'], []),
     ]
     for batch_id, (offset, lines, expected) in enumerate(steps):
-        triples.apply_batch(numbered(spark, lines).withColumn("line_no", F.col("line_no") + offset), batch_id)
+        triples.apply_batch(
+            numbered(spark, lines).withColumn("line_no", F.col("line_no") + offset), batch_id
+        )
         assert_rows(triples.read().select(*PAIR), expected)
 
 
 def test_pair_labels(spark, awkward_dir, inbox, output, run_with_a_crash):
     edges = arriving_rows(spark, str(inbox), "graph_edges")
-    graph, labels = replace(stored_graph(spark, awkward_dir), edges=edges), PairLabels(spark, output)
+    graph = replace(stored_graph(spark, awkward_dir), edges=edges)
+    labels = PairLabels(spark, output)
     run_with_a_crash(thirds(inbox, "graph_edges"), lambda: labels.start(graph), "labels")
     assert_matches_sql(labels.read(), awkward_dir, streams.PAIR_LABELS_SQL)
 
@@ -106,12 +111,16 @@ def test_pair_labels(spark, awkward_dir, inbox, output, run_with_a_crash):
 def test_label_rates_from_text_files(spark, awkward_dir, inbox, output, run_with_a_crash):
     def deliver(part):
         for split in ("train", "test"):
-            lines = [line for _, own, line in awkward_tables()["feature_lines"][part::3] if own == split]
+            lines = [
+                line for _, own, line in awkward_tables()["feature_lines"][part::3] if own == split
+            ]
             (inbox / split).mkdir(exist_ok=True)
             (inbox / split / f"{part}.json").write_text("\n".join(lines), encoding="utf-8")
 
     rates = LabelRates(spark, output)
-    run_with_a_crash(deliver, lambda: rates.start(arriving_feature_lines(spark, str(inbox))), "rates")
+    run_with_a_crash(
+        deliver, lambda: rates.start(arriving_feature_lines(spark, str(inbox))), "rates"
+    )
     assert_matches_sql(rates.read(), awkward_dir, streams.LABEL_RATES_SQL)
 
 

@@ -38,7 +38,9 @@ def assert_equal_up_to_signs(actual, expected):
 
 def checked_recall(rows, vectors, k):
     """Check the ranks and cosines of a neighbour list, and return its recall."""
-    units = {word: vector / np.linalg.norm(vector) for word, vector in vectors.items() if vector.any()}
+    units = {
+        word: vector / np.linalg.norm(vector) for word, vector in vectors.items() if vector.any()
+    }
     matrix, lists, hits = np.array(list(units.values())), defaultdict(list), 0
     for row in sorted(rows, key=lambda row: (-row.cosine, row.neighbour)):
         lists[row.word].append(row)
@@ -54,7 +56,8 @@ def checked_recall(rows, vectors, k):
 
 
 def test_reduced_vectors_are_uncentred_projections(spark, small_dir):
-    vectors, rows = read_vectors(small_dir), queries.reduced_word_vectors(spark, small_dir).collect()
+    vectors = read_vectors(small_dir)
+    rows = queries.reduced_word_vectors(spark, small_dir).collect()
     expected = np.array([vectors[row.word] for row in rows]) @ principal_axes(vectors)[1]
     assert len(rows) == len(vectors)
     assert_equal_up_to_signs([row.reduced for row in rows], expected)
@@ -72,14 +75,22 @@ def test_vectors_without_variance(spark):
     one = vector_table(spark, {"un": np.ones(300)})
     assert explained_variance(one).collect() == []
     assert len(reduce_vectors(one)[0].first().reduced) == 20
-    assert_rows(explained_variance(one.union(one), k=2), [(1, 0.0, None, None), (2, 0.0, None, None)])
+    assert_rows(
+        explained_variance(one.union(one), k=2), [(1, 0.0, None, None), (2, 0.0, None, None)]
+    )
 
 
 def test_features_carry_their_pair_rows_unchanged(spark, tiny_dir):
     vectors, features = read_vectors(tiny_dir), queries.dataset_to_features(spark, tiny_dir)
-    known = [row for row in run_sql(tiny_dir, "FROM pair_rows")[1] if set(row[2:4]) <= vectors.keys()]
+    known = [
+        row for row in run_sql(tiny_dir, "FROM pair_rows")[1] if set(row[2:4]) <= vectors.keys()
+    ]
     assert_rows(features.drop("source_features", "destination_features"), known)
-    ends = [(row[f"{end}_name"], row[f"{end}_features"]) for row in features.collect() for end in ("source", "destination")]
+    ends = [
+        (row[f"{end}_name"], row[f"{end}_features"])
+        for row in features.collect()
+        for end in ("source", "destination")
+    ]
     expected = np.array([vectors[name] for name, _ in ends]) @ principal_axes(vectors)[1]
     assert_equal_up_to_signs([reduced for _, reduced in ends], expected)
     assert spark.table(REDUCED_VIEW).count() == len(vectors)
@@ -89,7 +100,9 @@ def test_clusters_are_tight_and_measured_from_their_means(spark, small_dir):
     vectors, rows = read_vectors(small_dir), queries.word_clusters(spark, small_dir).collect()
     assert sorted(row.word for row in rows) == sorted(vectors)
     points = np.array([vectors[row.word] for row in rows])
-    ids, own, sizes = np.unique([row.cluster_id for row in rows], return_inverse=True, return_counts=True)
+    ids, own, sizes = np.unique(
+        [row.cluster_id for row in rows], return_inverse=True, return_counts=True
+    )
     means = np.array([points[own == i].mean(axis=0) for i in range(len(ids))])
     gaps = ((points[:, None] - means) ** 2).sum(axis=2)
     reported = [row.squared_distance for row in rows]

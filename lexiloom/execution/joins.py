@@ -45,8 +45,8 @@ def shuffle_partitions(frame: DataFrame) -> int:
 class Lookup:
     """A join strategy for ``facts``, chosen once and usable with many tables like ``dimension``.
 
-    A dimension has few rows per key. ``sample`` may name a cheaper table than ``facts`` with the
-    same spread of keys, such as ``facts`` before an earlier join.
+    A dimension has few rows per key. Sampling reads the keys of ``facts`` once more; where that
+    would repeat a shuffle, store ``facts`` first or name the rows behind them as ``sample``.
     """
 
     def __init__(
@@ -81,7 +81,13 @@ def lookup(
     return Lookup(facts, dimension, on, sample).join(dimension, how)
 
 
-def lookup_ends(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_ends(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """Look up both ends of every edge or pair.
 
     Each column of ``dimension`` is prefixed with ``source_`` and then with ``destination_``; so a
@@ -90,7 +96,7 @@ def lookup_ends(facts: DataFrame, dimension: DataFrame, key: str, how: str = "in
     joined = facts
     for end in ENDS:
         side = dimension.toDF(*[f"{end}_{column}" for column in dimension.columns])
-        joined = lookup(joined, side, f"{end}_{key}", how, sample=facts)
+        joined = lookup(joined, side, f"{end}_{key}", how, facts if sample is None else sample)
     return joined
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom import catalog
-from lexiloom.catalog import END_IDS, PAIR
+from lexiloom.catalog import END_IDS, ISA_CODE, PAIR
 from lexiloom.execution.joins import expand
+from lexiloom.execution.snapshots import materialize
 from lexiloom.functions.columns import as_rows, holds
 from lexiloom.operators.triples import (
+    Selection,
     filter_edges_by_type,
-    filter_edges_by_weight,
     resolve_endpoints,
+    semantic_edges,
 )
 
 _LINK = [*END_IDS, "type_code"]
@@ -84,7 +86,7 @@ def contradicting_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     clash = (F.col("asserting") > 0) & (F.col("denying") > 0)
     return (
-        resolve_endpoints(per_link, nodes.where(F.col("node_name") != ""))
+        resolve_endpoints(per_link, nodes.where(F.col("node_name") != ""), sample=opinions)
         .groupBy(*PAIR, "type_code")
         .agg(
             F.sum("asserting").alias("asserting"),
@@ -106,15 +108,13 @@ def inherited_relations(
 
     A proposal is as strong as the weaker of its two links, through its best supporter ``via_id``.
     """
-
-    def reliable_links(of_codes: Sequence[int]) -> DataFrame:
-        strong = filter_edges_by_weight(filter_edges_by_type(edges, of_codes), reliable_above)
-        return strong.where("source_id != destination_id").groupBy(*_LINK).max("weight")
-
-    hypernyms = reliable_links([catalog.ISA_CODE]).drop("type_code")
+    strong = semantic_edges(edges, Selection(reliable_above, relation_codes=[ISA_CODE, *codes]))
+    links = materialize(strong.where("source_id != destination_id").groupBy(*_LINK).max("weight"))
+    hypernyms = filter_edges_by_type(links, [ISA_CODE]).drop("type_code")
+    facts = filter_edges_by_type(links, codes)
     paths = expand(
         hypernyms.toDF("source_id", "via_id", "isa_weight"),
-        reliable_links(codes).toDF("via_id", "destination_id", "type_code", "fact_weight"),
+        facts.toDF("via_id", "destination_id", "type_code", "fact_weight"),
         "via_id",
     )
     # The least negated strength is the greatest strength, with ties going to the lowest id.

@@ -43,8 +43,10 @@ def shortcut_links(links: DataFrame) -> DataFrame:
     links = materialize(links)
     first_leg = links.toDF("source_id", "witness_id")
     second_leg = links.toDF("witness_id", "destination_id")
-    sized = lookup_ends(links, link_degrees(links), "id")
-    few_parents = F.col("source_parents") <= F.col("destination_children")
+    few_parents = F.col("few_parents")
+    degrees = lookup_ends(links, link_degrees(links), "id")
+    choice = "source_parents <= destination_children AS few_parents"
+    sized = materialize(degrees.selectExpr(*END_IDS, choice))
     by_parent = expand(sized.where(few_parents).select(*END_IDS), first_leg, "source_id")
     by_child = expand(sized.where(~few_parents).select(*END_IDS), second_leg, "destination_id")
     witnessed = lookup(by_parent, second_leg, second_leg.columns, "left_semi").unionByName(
@@ -151,7 +153,8 @@ def common_hypernyms(pairs: DataFrame, nodes: DataFrame, ancestors: DataFrame) -
         F.when(swap, destination).otherwise(source).alias("walked"),
         F.when(swap, source).otherwise(destination).alias("probed"),
     )
-    offered = expand(oriented, reached.toDF("walked", "hypernym_id", "walked_hops"), "walked")
+    walks = reached.toDF("walked", "hypernym_id", "walked_hops")
+    offered = expand(materialize(oriented), walks, "walked")
     shared = lookup(
         offered, reached.toDF("probed", "hypernym_id", "probed_hops"), ["probed", "hypernym_id"]
     )

@@ -65,8 +65,8 @@ def _transitions(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
     Those extra arcs carry a node's own columns through a pass, so a pass reads its input once.
     """
-    unique = edges.where("source_id != destination_id").select("edge_id", *END_IDS, "weight")
-    listed = lookup_ends(unique.distinct(), ids, "id", "left_semi")
+    proper = edges.where("source_id != destination_id").select("edge_id", *END_IDS, "weight")
+    listed = lookup_ends(proper, ids, "id", "left_semi").distinct()
     links = materialize(listed.groupBy(*END_IDS).agg(F.sum("weight").alias("weight")))
     leaving = links.groupBy("source_id").agg(F.sum("weight").alias("leaving"))
     arcs = lookup(links, leaving, "source_id").select(

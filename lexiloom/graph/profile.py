@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.catalog import END_IDS, SEMANTIC_CODES
 from lexiloom.execution.joins import lookup, lookup_ends
+from lexiloom.execution.snapshots import materialize
 from lexiloom.functions.columns import as_rows, holds, total
 from lexiloom.operators.ranking import top_per_group
 from lexiloom.operators.triples import (
@@ -24,7 +25,7 @@ def type_signatures(graph: Graph) -> DataFrame:
     between_words = F.col("source_is_word") & F.col("destination_is_word")
     signature = ["type_code", "source_type", "destination_type"]
     counts = (
-        lookup_ends(graph.edges.select("type_code", *END_IDS), ends, "id")
+        lookup_ends(graph.edges.select("type_code", *END_IDS), materialize(ends), "id")
         .groupBy(*signature)
         .agg(F.count("*").alias("edges"), F.count_if(between_words).alias("vocabulary_edges"))
     )

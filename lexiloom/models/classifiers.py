@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lexiloom.catalog import CONSEQUENCE, MODELLED_RELATIONS, PAIR, TEST, TRAIN
 from lexiloom.execution.folders import child
 from lexiloom.execution.literals import literal_table
-from lexiloom.execution.snapshots import Snapshot
+from lexiloom.execution.snapshots import Snapshot, materialize
 from lexiloom.execution.threads import map_concurrently
 from lexiloom.functions.columns import named, total
 from lexiloom.functions.labels import label_column
@@ -36,6 +36,9 @@ _SMALL_PARTITION_ROWS = 25_000
 _LARGE_PARTITION_ROWS = 400_000
 _ENOUGH_PARTITIONS = 256
 
+# Every task unpacks its own copy of the models that it applies, at some 250 bytes per tree node.
+_NODES_PER_PASS = 1_000_000
+
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MODEL_OUTPUTS = ("predictionCol", "rawPredictionCol", "probabilityCol")
 _MANIFEST = "position int, relation string, code string, train_rows bigint, positives bigint"
@@ -60,6 +63,11 @@ class Classifier:
         """The answer of a classifier without a model."""
         return float(self.positives > 0)
 
+    @property
+    def nodes(self) -> int:
+        """The size of a tree-based model; 0 for any other."""
+        return getattr(self.model, "totalNumNodes", 0) or getattr(self.model, "numNodes", 0)
+
     @property
     def prediction_column(self) -> str:
         """The column that ``with_predictions`` adds."""
@@ -109,7 +117,7 @@ def fit_classifiers(
         if 0 < positives < known:
             target = F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL)
             examples = prepared.dropna(subset=label).select("features", target, "count")
-            model = learner.estimator().setWeightCol("count").fit(examples)
+            model = learner.estimator(known).setWeightCol("count").fit(examples)
         return Classifier(relation, learner.code, known, positives, model)
 
     tasks = [(learner, *target) for learner in learners for target in zip(relations, labels)]
@@ -132,7 +140,7 @@ def _lay_out(stored: Snapshot, labels: Sequence[str]) -> DataFrame:
 
 
 def with_predictions(examples: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
-    """Add every classifier's prediction, 0.0 or 1.0, in one pass without a shuffle."""
+    """Add every classifier's prediction, 0.0 or 1.0, without a shuffle."""
     return _apply(examples, {each.prediction_column: each for each in classifiers}, "predictionCol")
 
 
@@ -142,6 +150,18 @@ def with_scores(examples: DataFrame, classifiers: Sequence[Classifier]) -> DataF
 
 
 def _apply(examples: DataFrame, classifiers: dict[str, Classifier], output: str) -> DataFrame:
+    """Apply all models in one pass, or in several if they are too large to ship together."""
+    together: dict[str, Classifier] = {}
+    nodes = 0
+    for column, classifier in classifiers.items():
+        if nodes and nodes + classifier.nodes > _NODES_PER_PASS:
+            examples, together, nodes = materialize(_one_pass(examples, together, output)), {}, 0
+        together[column] = classifier
+        nodes += classifier.nodes
+    return _one_pass(examples, together, output)
+
+
+def _one_pass(examples: DataFrame, classifiers: dict[str, Classifier], output: str) -> DataFrame:
     scored, results = examples.withColumn("_vector", array_to_vector("features")), []
     for position, (column, classifier) in enumerate(classifiers.items()):
         model, value = classifier.model, F.lit(classifier.constant)

@@ -8,10 +8,14 @@ from pyspark.ml import classification as mllib
 
 from lexiloom.catalog import SEED
 
-# A fitted model is shipped to every task, and a tree of depth 30 would grow with the data. Each
-# leaf must hold this share of the training rows, which bounds a tree at 100,000 leaves and changes
-# nothing below 100,000 rows.
-MIN_LEAF_SHARE = 1e-5
+# A tree of depth 30 grows with its data, yet a model has to fit into one process. Up to this many
+# training rows trees grow freely; beyond, a minimum leaf size holds them to ``max_leaves``.
+FREE_GROWTH_ROWS = 500_000
+MAX_LEAVES = 10_000
+
+
+def _least_leaf_share(train_rows: int, max_leaves: int) -> float:
+    return 1 / max_leaves if train_rows > FREE_GROWTH_ROWS else 0.0
 
 
 @dataclass(frozen=True)
@@ -21,16 +25,16 @@ class RandomForest:
     trees: int = 50
     max_depth: int = 30
     seed: int = SEED
-    min_leaf_share: float = MIN_LEAF_SHARE
+    max_leaves: int = MAX_LEAVES
     code: ClassVar[str] = "RF"
 
-    def estimator(self) -> Estimator:
+    def estimator(self, train_rows: int) -> Estimator:
         """Return the MLlib estimator. Cached node ids spare it from resending the growing trees."""
         return mllib.RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             seed=self.seed,
-            minWeightFractionPerNode=self.min_leaf_share,
+            minWeightFractionPerNode=_least_leaf_share(train_rows, self.max_leaves),
             cacheNodeIds=True,
         )
 
@@ -41,13 +45,15 @@ class DecisionTree:
 
     max_depth: int = 30
     seed: int = SEED
-    min_leaf_share: float = MIN_LEAF_SHARE
+    max_leaves: int = MAX_LEAVES
     code: ClassVar[str] = "DT"
 
-    def estimator(self) -> Estimator:
+    def estimator(self, train_rows: int) -> Estimator:
         """Return the MLlib estimator."""
         return mllib.DecisionTreeClassifier(
-            maxDepth=self.max_depth, seed=self.seed, minWeightFractionPerNode=self.min_leaf_share
+            maxDepth=self.max_depth,
+            seed=self.seed,
+            minWeightFractionPerNode=_least_leaf_share(train_rows, self.max_leaves),
         )
 
 
@@ -59,7 +65,7 @@ class LinearSvm:
     aggregation_depth: int = 5
     code: ClassVar[str] = "SVC"
 
-    def estimator(self) -> Estimator:
+    def estimator(self, train_rows: int) -> Estimator:
         """Return the MLlib estimator."""
         return mllib.LinearSVC(maxIter=self.max_iterations, aggregationDepth=self.aggregation_depth)
 
@@ -74,7 +80,7 @@ class BoostedTrees:
     seed: int = SEED
     code: ClassVar[str] = "GBT"
 
-    def estimator(self) -> Estimator:
+    def estimator(self, train_rows: int) -> Estimator:
         """Return the MLlib estimator."""
         return mllib.GBTClassifier(
             maxIter=self.rounds, maxDepth=self.max_depth, stepSize=self.step_size, seed=self.seed

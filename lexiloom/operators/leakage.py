@@ -40,7 +40,7 @@ def familiarity(pairs: DataFrame, reversed_pairs: bool = True) -> DataFrame:
     )
     train_words = named_rows.where(in_train).select(F.explode(F.array(*PAIR)).alias("name"))
     seen = train_words.distinct().withColumn("seen", F.lit(True))
-    graded = lookup_ends(test_pairs, seen, "name", "left")
+    graded = lookup_ends(test_pairs, seen, "name", "left", sample=named_rows.where(in_test))
     return graded.select(*PAIR, "test_rows", _overlap().alias("overlap"))
 
 

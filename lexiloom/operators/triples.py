@@ -103,13 +103,16 @@ def mark_vocabulary(nodes: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return lookup(nodes, words, "node_name", "left").fillna({"is_word": False})
 
 
-def resolve_endpoints(edges: DataFrame, nodes: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def resolve_endpoints(
+    edges: DataFrame, nodes: DataFrame, also: Sequence[str] = (), sample: DataFrame | None = None
+) -> DataFrame:
     """Add ``source_name`` and ``destination_name``; edges with an unlisted end vanish.
 
-    The node columns named in ``also`` are added for both ends in the same way.
+    The node columns named in ``also`` are added for both ends in the same way. ``sample`` is
+    where to look for hubs, if not in ``edges``.
     """
     ends = nodes.select(F.col("node_id").alias("id"), F.col("node_name").alias("name"), *also)
-    return lookup_ends(edges, ends, "id")
+    return lookup_ends(edges, ends, "id", sample=sample)
 
 
 def resolve_relation_names(

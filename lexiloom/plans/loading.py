@@ -7,18 +7,19 @@ lines go to ``<output>/quarantine`` with their line numbers or, with ``strict``,
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from lexiloom.catalog import PROFILED_RELATIONS, VECTOR_WIDTH
 from lexiloom.execution.folders import require_new
 from lexiloom.functions.labels import label_count
 from lexiloom.plans.results import JobResult, quarantine_path
-from lexiloom.sources.dump import EDGE, KINDS, NODE, RELATION_TYPE, TABLE_SHAPES, parse_dump
+from lexiloom.sources.dump import EDGE, KINDS, NODE, RELATION_TYPE, TABLE_SHAPES, latest, parse_dump
 from lexiloom.sources.feature_files import parse_feature_lines, scan_feature_lines
 from lexiloom.sources.lines import scan_lines
 from lexiloom.sources.quarantine import Screened
 from lexiloom.sources.splits import SplitPaths
 from lexiloom.sources.tables import table_path, write_table
-from lexiloom.sources.word_vectors import as_word_vectors, ingest_vocabulary, parse_word_vectors
+from lexiloom.sources.word_vectors import ingest_vocabulary, parse_word_vectors
 
 TABLE_NAMES = {RELATION_TYPE: "relation_types", NODE: "graph_nodes", EDGE: "graph_edges"}
 
@@ -33,10 +34,13 @@ def screen_dump(
 
 def screen_word_vectors(
     spark: SparkSession, vectors: str, output: str, width: int = VECTOR_WIDTH, strict: bool = False
-) -> Screened:
-    """Parse a word-vector file in one pass."""
+) -> JobResult:
+    """Parse a word-vector file in one pass, into a stored ``(word, vector, line_no)`` table."""
     parsed = parse_word_vectors(scan_lines(spark, vectors), width)
-    return Screened(parsed, quarantine_path(output, "vectors"), strict)
+    # Each bad line is a key of its own, so that it neither replaces a good line nor gets lost.
+    keyed = parsed.withColumn("bad_line", F.when(F.isnotnull("reason"), F.col("line_no")))
+    lines = Screened(latest(keyed, "word", "bad_line"), quarantine_path(output, "vectors"), strict)
+    return JobResult(lines.accepted().select("word", "vector", "line_no"), lines.rejected)
 
 
 def load_dump(
@@ -65,9 +69,8 @@ def load_word_vectors(
 ) -> JobResult:
     """Write one validated vector per word."""
     require_new(spark, output)
-    lines = screen_word_vectors(spark, vectors, output, width, strict)
-    stored = write_table(as_word_vectors(lines.accepted()), table_path(output, "word_vectors"))
-    return JobResult(stored, lines.rejected)
+    words = screen_word_vectors(spark, vectors, output, width, strict)
+    return JobResult(write_table(words.rows, table_path(output, "word_vectors")), words.set_aside)
 
 
 def load_feature_lines(

@@ -45,16 +45,12 @@ def parse_word_vectors(lines: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame
     return evaluated_once(judged.select("line_no", "word", "vector", faulty_line, "reason"))
 
 
-def as_word_vectors(parsed: DataFrame) -> DataFrame:
-    """Shape well-formed lines as ``(word, vector, line_no)``; the last line of a word holds."""
-    return latest(parsed.select("word", "vector", "line_no"), "word")
-
-
 def ingest_word_vectors(
     lines: DataFrame, width: int = VECTOR_WIDTH, on_malformed: OnMalformed = "fail"
 ) -> DataFrame:
-    """Read one vector per word, as ``(word, vector, line_no)``."""
-    return as_word_vectors(well_formed(parse_word_vectors(lines, width), on_malformed))
+    """Read ``(word, vector, line_no)``; the last well-formed line of a word holds."""
+    parsed = well_formed(parse_word_vectors(lines, width), on_malformed)
+    return latest(parsed.select("word", "vector", "line_no"), "word")
 
 
 def _with_word(lines: DataFrame) -> DataFrame:

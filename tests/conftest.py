@@ -1,14 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
-from lexiloom.execution import joins
 from lexiloom.execution.session import RECOMMENDED_SETTINGS
 from tests import samples
+from tests.settings import changed_setting, large_input_paths
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -63,23 +63,10 @@ def output(tmp_path):
 
 @pytest.fixture
 def setting(spark):
-    """Change a session setting inside a ``with`` block."""
-
-    @contextmanager
-    def changed(key, value):
-        before = spark.conf.get(key)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(key, before)
-
-    return changed
+    return partial(changed_setting, spark)
 
 
 @pytest.fixture
-def as_if_large(setting, monkeypatch):
-    """Take the paths that large inputs take: nothing is broadcast, and hot keys are sliced."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+def as_if_large(spark):
+    with large_input_paths(spark):
         yield

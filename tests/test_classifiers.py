@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.catalog import PAIR
 from lexiloom.execution.literals import literal_table
-from lexiloom.models import evaluation, inspection, suggestions
+from lexiloom.models import classifiers, evaluation, inspection, learners, suggestions
 from lexiloom.models.classifiers import (
     fit_classifiers,
     load_classifiers,
@@ -95,6 +95,24 @@ def test_repeated_rows_count(spark):
     assert with_scores(examples, [tree]).first().r_DT_score == pytest.approx(5 / 7)
 
 
+def test_trees_stop_growing_on_large_inputs(train, monkeypatch):
+    def leaves():
+        return (fit_classifiers(train, ["noisy"], [DecisionTree(max_leaves=10)])[0].nodes + 1) // 2
+
+    assert leaves() > 10
+    monkeypatch.setattr(learners, "FREE_GROWTH_ROWS", 100)
+    assert 1 < leaves() <= 10
+
+
+def test_large_models_give_the_same_predictions_in_several_passes(held_out, fitted, monkeypatch):
+    noisy = [fitted["noisy", learner.code] for learner in LEARNERS]
+    at_once = with_predictions(held_out, noisy).collect()
+    monkeypatch.setattr(classifiers, "_NODES_PER_PASS", 10)
+    in_passes = with_predictions(held_out, noisy)
+    assert in_passes.inputFiles()
+    assert_rows(in_passes, at_once)
+
+
 def test_saved_classifiers_predict_the_same(spark, held_out, fitted, output):
     chosen = [each for each in fitted.values() if each.relation in ("noisy", "always")]
     save_classifiers(spark, chosen, output)

@@ -37,13 +37,3 @@ def dot(first: Column, second: Column) -> Column:
     """Return the dot product of two vectors."""
     products = F.zip_with(first, second, lambda x, y: x * y)
     return F.aggregate(products, F.lit(0.0), lambda running, x: running + x)
-
-
-def weighted_mean(vector: str, weight: str, width: int) -> Column:
-    """Aggregate a column of vectors into their weighted mean.
-
-    One plain sum per position keeps the aggregation in Spark's hash table, which suits millions of
-    groups far better than a serialised summary object for each.
-    """
-    means = (f"sum({vector}[{i}] * {weight}) / sum({weight})" for i in range(width))
-    return F.expr(f"array({', '.join(means)})")

@@ -3,7 +3,7 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.catalog import END_IDS
@@ -14,6 +14,7 @@ from lexiloom.graph.hierarchy import link_degrees
 
 # Trimming goes on for as long as a pass leaves less than this share of the links.
 _WORTHWHILE_TRIM = 0.6
+_WALKER = ("forward", "id")
 
 
 def cycle_groups(links: DataFrame) -> DataFrame:
@@ -69,8 +70,10 @@ def _inner_links(links: DataFrame) -> DataFrame:
 def _colour(links: DataFrame, seed: int) -> DataFrame:
     """Return ``(id, ahead, behind)``: the first node that each node reaches, and that reaches it.
 
-    Both directions advance in the same passes. A node asks its neighbours and also its current
-    leader, which lets labels leap along chains.
+    Both directions advance in the same passes. A node takes the best leader among its neighbours,
+    its own leader and its ``gate``: a node that every walk from it must pass, whose distance
+    doubles along a chain. A node that ends up with another leader than its gate is on no cycle,
+    and is left out.
     """
     source, destination = map(F.col, END_IDS)
     arcs = links.select(
@@ -81,21 +84,34 @@ def _colour(links: DataFrame, seed: int) -> DataFrame:
             ]
         )
     )
-    nodes = links.select(F.explode(F.array(*END_IDS)).alias("id"))
-    own = nodes.selectExpr("explode(array(true, false)) AS forward", "id", "id AS leader")
-    first = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    leaders = own.union(arcs).groupBy("forward", "id").agg(first.alias("leader"))
-    state = Snapshot(leaders, changed=F.count("*"))
+    best = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
+    state = Snapshot(_first_leaders(arcs, best), changed=F.count("*"))
     while state.metrics["changed"]:
-        current = state.frame.select("forward", "id", "leader")
-        own = current.selectExpr("forward", "id", "leader AS asked", "leader AS previous")
-        questions = arcs.unionByName(own, allowMissingColumns=True)
+        current = state.frame.select(*_WALKER, "leader", "gate")
+        roles = as_rows({"role": role, "asked": F.col(role)} for role in ("leader", "gate"))
+        questions = arcs.unionByName(current.select(*_WALKER, roles), allowMissingColumns=True)
         answers = lookup(questions, current.withColumnRenamed("id", "asked"), ["forward", "asked"])
-        leaders = answers.groupBy("forward", "id").agg(
-            first.alias("leader"), (first != F.max("previous")).alias("changed")
+        advanced = answers.groupBy(*_WALKER).agg(
+            best.alias("leader"),
+            _answer("gate", "gate").alias("gate"),
+            (best != _answer("leader", "asked")).alias("changed"),
+            (best == _answer("gate", "leader")).alias("may_return"),
         )
-        state = state.replace(leaders, changed=F.count_if("changed"))
-    return state.frame.groupBy("id").agg(
+        state = state.replace(advanced, changed=F.count_if("changed"))
+    coloured = state.frame.where("may_return").groupBy("id")
+    return coloured.agg(
         F.max(F.when(F.col("forward"), F.col("leader"))).alias("ahead"),
         F.max(F.when(~F.col("forward"), F.col("leader"))).alias("behind"),
-    )
+    ).dropna()
+
+
+def _first_leaders(arcs: DataFrame, best: Column) -> DataFrame:
+    """Start every node from itself and its neighbours; a sole neighbour is also its gate."""
+    themselves = arcs.selectExpr("explode(array(true, false)) AS forward", "id", "id AS leader")
+    neighbour = F.nullif("leader", "id")
+    gate = F.when(F.count(neighbour) == 1, F.max(neighbour)).otherwise(F.col("id"))
+    return themselves.union(arcs).groupBy(*_WALKER).agg(best.alias("leader"), gate.alias("gate"))
+
+
+def _answer(role: str, column: str) -> Column:
+    return F.max(F.when(F.col("role") == role, F.col(column)))

@@ -59,10 +59,13 @@ class DecisionTree:
 
 @dataclass(frozen=True)
 class LinearSvm:
-    """An unpenalised linear support-vector machine with an intercept."""
+    """An unpenalised linear support-vector machine with an intercept.
+
+    ``aggregation_depth`` only shapes how gradients are summed; each level costs a stage per step.
+    """
 
     max_iterations: int = 300
-    aggregation_depth: int = 5
+    aggregation_depth: int = 2
     code: ClassVar[str] = "SVC"
 
     def estimator(self, train_rows: int) -> Estimator:

@@ -116,10 +116,11 @@ def resolve_endpoints(
 
 
 def resolve_relation_names(
-    edges: DataFrame, relation_types: DataFrame, how: str = "inner"
+    edges: DataFrame, relation_types: DataFrame, how: str = "inner", sample: DataFrame | None = None
 ) -> DataFrame:
     """Add ``relation_name``. Edges of an undeclared code vanish, unless ``how`` is ``"left"``."""
-    return lookup(edges, relation_types.select("type_code", "relation_name"), "type_code", how)
+    names = relation_types.select("type_code", "relation_name")
+    return lookup(edges, names, "type_code", how, sample)
 
 
 def semantic_edges(edges: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -143,7 +144,6 @@ def resolve_triples(
 
     Both sides are filtered at the scan, before the joins that would otherwise move them.
     """
-    edges = resolve_endpoints(
-        semantic_edges(graph.edges, selection), word_nodes(graph, selection), also
-    )
-    return resolve_relation_names(edges, graph.relation_types)
+    edges = semantic_edges(graph.edges, selection)
+    with_ends = resolve_endpoints(edges, word_nodes(graph, selection), also)
+    return resolve_relation_names(with_ends, graph.relation_types, sample=edges)

@@ -6,11 +6,12 @@ lines go to ``<output>/quarantine`` with their line numbers or, with ``strict``,
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloom.catalog import PROFILED_RELATIONS, VECTOR_WIDTH
 from lexiloom.execution.folders import require_new
+from lexiloom.execution.threads import map_concurrently
 from lexiloom.functions.labels import label_count
 from lexiloom.plans.results import JobResult, quarantine_path
 from lexiloom.sources.dump import EDGE, KINDS, NODE, RELATION_TYPE, TABLE_SHAPES, latest, parse_dump
@@ -45,16 +46,19 @@ def screen_word_vectors(
 
 def load_dump(
     spark: SparkSession, dump: str, output: str, kinds: Sequence[str] = KINDS, strict: bool = False
-) -> dict[str, JobResult]:
-    """Write the relation-type, node and edge tables of a dump, or those of some kinds only."""
+) -> JobResult:
+    """Write the relation-type, node and edge tables of a dump, or those of some kinds only.
+
+    ``output`` becomes a data folder. The result's rows are the table of the last kind.
+    """
     require_new(spark, output)
     records = screen_dump(spark, dump, output, kinds, strict)
-    results = {}
-    for kind in kinds:
+
+    def write(kind: str) -> DataFrame:
         table = TABLE_SHAPES[kind](records.accepted(kind))
-        stored = write_table(table, table_path(output, TABLE_NAMES[kind]))
-        results[kind] = JobResult(stored, records.rejected)
-    return results
+        return write_table(table, table_path(output, TABLE_NAMES[kind]))
+
+    return JobResult(map_concurrently(spark, write, kinds)[-1], records.rejected)
 
 
 def load_vocabulary(spark: SparkSession, vectors: str, output: str) -> JobResult:

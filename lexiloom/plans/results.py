@@ -14,6 +14,10 @@ class JobResult:
     rows: DataFrame
     set_aside: int = 0
 
+    def summary(self) -> str:
+        """Say how the job went."""
+        return f"done; set aside {self.set_aside} unusable input row(s)"
+
 
 def quarantine_path(output: str, input_name: str) -> str:
     """Return where a job puts the unusable rows of one of its inputs."""

@@ -1,5 +1,8 @@
 """Keep each word pair's relation labels current while edges arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +31,7 @@ class PairLabels:
     """A table below ``output`` with the edge count, top weight and label of each pair and relation.
 
     An edge may be delivered again at any time, so the stream remembers every semantic edge id and
-    sets no watermark. On a large graph, keep that state in the RocksDB state store.
+    sets no watermark. The recommended session settings keep that state in RocksDB, off the heap.
     """
 
     def __init__(self, spark: SparkSession, output: str, reliable_above: float = RELIABLE_WEIGHT):
@@ -48,7 +51,8 @@ class PairLabels:
             )
             self._table.upsert(changes, batch_id)
 
-        first_deliveries = filter_edges_by_type(graph.edges).dropDuplicates(["edge_id"])
+        semantic = filter_edges_by_type(graph.edges)
+        first_deliveries = _thin_out_copies(semantic).dropDuplicates(["edge_id"])
         return for_each_batch(first_deliveries, self._output, apply_batch, interval)
 
     def read(self) -> DataFrame:
@@ -57,6 +61,21 @@ class PairLabels:
         return self._table.read().withColumn("label", reliable.cast("int"))
 
 
+def _thin_out_copies(edges: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch.
+
+    Streaming deduplication has no step before its shuffle, so a flood of redeliveries of one edge
+    would otherwise all reach the same task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return edges.mapInArrow(distinct, edges.schema)
+
+
 def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR, "relation_name").agg(
         F.sum("edges").alias("edges"), F.max("max_weight").alias("max_weight")

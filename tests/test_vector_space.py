@@ -14,7 +14,7 @@ from lexiloom.models.word_index import build_index
 from lexiloom.plans.features import REDUCED_VIEW
 from lexiloom.queries import vectors as queries
 from lexiloom.queries.loading import WORD_VECTORS_SQL
-from tests.comparison import assert_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_rows, run_sql
 
 
 def vector_table(spark, vectors):
@@ -96,6 +96,19 @@ def test_features_carry_their_pair_rows_unchanged(spark, tiny_dir):
     assert spark.table(REDUCED_VIEW).count() == len(vectors)
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (queries.vectors_for_missing_words, queries.ESTIMATED_VECTORS_SQL),
+        (queries.relation_vector_geometry, queries.RELATION_GEOMETRY_SQL),
+    ],
+    ids=["estimates", "geometry"],
+)
+def test_sums_carry_over_between_arrow_batches(spark, awkward_dir, setting, query, sql):
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
 def test_clusters_are_tight_and_measured_from_their_means(spark, small_dir):
     vectors, rows = read_vectors(small_dir), queries.word_clusters(spark, small_dir).collect()
     assert sorted(row.word for row in rows) == sorted(vectors)

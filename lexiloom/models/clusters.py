@@ -19,7 +19,10 @@ def cluster_words(vectors: DataFrame, k: int = 20, seed: int = SEED) -> DataFram
     if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        kmeans = KMeans(k=k, seed=seed, featuresCol="point", predictionCol="cluster_id")
+        # The block solver fails when there are fewer distinct vectors than clusters.
+        kmeans = KMeans(
+            k=k, seed=seed, solver="row", featuresCol="point", predictionCol="cluster_id"
+        )
         assigned = kmeans.fit(points.select("point")).transform(points)
     clusters = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"),

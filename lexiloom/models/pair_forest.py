@@ -91,7 +91,10 @@ def unpack_forest(spark: SparkSession, model: RandomForestClassificationModel) -
     # Node ids count from 0 within each tree.
     tree_start = np.arange(len(ids)) - ids
     tests, test = np.unique(np.column_stack([feature, threshold]), axis=0, return_inverse=True)
-    is_leaf = left < 0
+    is_leaf, rows = left < 0, negatives + positives
+    # On tiny inputs a tree's bootstrap sample may be empty. Such a tree has no vote.
+    voting_trees = np.count_nonzero(rows[ids == 0])
+    votes = np.divide(positives, rows * voting_trees, out=np.zeros(len(ids)), where=rows > 0)
     return PairForest(
         features=tests[:, 0].astype(int),
         thresholds=tests[:, 1],
@@ -99,5 +102,5 @@ def unpack_forest(spark: SparkSession, model: RandomForestClassificationModel) -
         test=test.ravel().astype(np.int32),
         left=np.where(is_leaf, -1, tree_start + left).astype(np.int32),
         right=np.where(is_leaf, -1, tree_start + right).astype(np.int32),
-        votes=np.where(is_leaf, positives / (negatives + positives) / model.getNumTrees, 0.0),
+        votes=votes * is_leaf,
     )

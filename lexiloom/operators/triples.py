@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloom import catalog
-from lexiloom.execution.joins import lookup, lookup_ends
+from lexiloom.execution.joins import fits_broadcast, lookup, lookup_ends
 from lexiloom.execution.literals import literal_table
+from lexiloom.execution.snapshots import materialize
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,9 @@ def resolve_endpoints(
     where to look for hubs, if not in ``edges``.
     """
     ends = nodes.select(F.col("node_id").alias("id"), F.col("node_name").alias("name"), *also)
+    if not fits_broadcast(ends):
+        # Estimates ignore filters. Once stored, the kept nodes may prove small enough after all.
+        ends = materialize(ends)
     return lookup_ends(edges, ends, "id", sample=sample)
 
 

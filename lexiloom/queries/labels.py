@@ -80,7 +80,7 @@ FROM keyed GROUP BY split, relation
 
 
 def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which relations hold for the same pairs, to judge modelling them independently."""
+    """Show which relations hold for the same pairs, and so how independent they are."""
     return label_stats.label_cooccurrence(stored_pairs(spark, data_dir))
 
 

@@ -40,9 +40,9 @@ def parse_word_vectors(lines: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame
         .when(count != width, F.format_string(f"%d numbers instead of {width}", count))
         .when(~is_complete(F.col("vector"), width), "a number is out of range")
     )
-    faulty_line = F.when(F.col("reason").isNotNull(), line).alias("line")
-    judged = parsed.withColumn("reason", reason)
-    return evaluated_once(judged.select("line_no", "word", "vector", faulty_line, "reason"))
+    bad_line = F.when(F.col("reason").isNotNull(), line).alias("line")
+    checked = parsed.withColumn("reason", reason)
+    return evaluated_once(checked.select("line_no", "word", "vector", bad_line, "reason"))
 
 
 def ingest_word_vectors(

@@ -231,6 +231,16 @@ def test_block_scores_equal_the_forests_own(spark, fitted, all_pair_scores):
     np.testing.assert_allclose(scores, expected, atol=1e-12)
 
 
+@pytest.mark.parametrize("other", [[1.0, 2.0], [0.0, 0.0]], ids=["equal features", "separable"])
+def test_two_training_rows_are_enough(spark, other):
+    rows = [([1.0, 2.0], 1), (other, 0)]
+    examples = literal_table(spark, rows, "features array<double>, r_label int")
+    forest, *others = fit_classifiers(examples, ["r"], [RandomForest(), *LEARNERS[1:]])
+    assert set(with_predictions(examples, others).first()[2:]) <= {0.0, 1.0}
+    score = unpack_forest(spark, forest.model).scores(np.array([[1.0]]), np.array([[2.0]]))
+    assert score[0, 0] == pytest.approx(with_scores(examples, [forest]).first().r_RF_score)
+
+
 def test_graph_completion_nears_brute_force_and_skips_known_links(spark, fitted, all_pair_scores):
     ranked = {
         a: sorted(WORDS.keys() - {a}, key=lambda b: (-all_pair_scores[a, b], b)) for a in WORDS

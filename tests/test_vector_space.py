@@ -125,8 +125,9 @@ def test_clusters_are_tight_and_measured_from_their_means(spark, small_dir):
     assert sum(reported) <= 0.7 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_fewer_distinct_vectors_than_clusters(spark):
-    clustered = cluster_words(vector_table(spark, {"a": [0, 0], "b": [0, 0], "c": [1, 2]}))
+@pytest.mark.parametrize("twin", [[0, 0], [3, 4]])
+def test_fewer_distinct_vectors_than_clusters(spark, twin):
+    clustered = cluster_words(vector_table(spark, {"a": twin, "b": twin, "c": [1, 2]}))
     assert_rows(clustered.drop("cluster_id"), [("a", 2, 0.0), ("b", 2, 0.0), ("c", 1, 0.0)])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import AtomicType
 
 from lexiloom.catalog import ENDS
 from lexiloom.execution.literals import literal_table
+from lexiloom.execution.partitions import estimated_bytes, shuffle_partitions
 from lexiloom.functions.columns import named
 
 SAMPLE_FRACTION = 0.01
@@ -27,21 +28,11 @@ MAX_HOT_KEYS = 1000
 Keys = str | Sequence[str]
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Return Spark's size estimate, which rests on the sizes of the files that are read."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(frame: DataFrame) -> bool:
     """Tell whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """Return the number of partitions that the session shuffles into."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 class Lookup:
     """A join strategy for ``facts``, chosen once and usable with many tables like ``dimension``.
 

@@ -47,15 +47,15 @@ def pagerank(
     state = Snapshot(ids.selectExpr("id", "0D AS x", "1D AS residual"), **progress)
     # The join strategy must suit the state at its widest, and this first one compresses too well.
     widest = nodes.sparkSession.range(state.rows).withColumns(dict.fromkeys(_TERMS, F.lit(0.0)))
-    spread = Lookup(arcs, widest, "id")
+    along_arcs = Lookup(arcs, widest, "id")
     for sweep in count():
         if not state.rows or state.metrics["error"] <= tolerance:
             break
         if sweep in _EXTRAPOLATED_SWEEPS:
-            terms = state.replace(_with_terms(spread, state.frame), **_inner_products())
+            terms = state.replace(_with_terms(along_arcs, state.frame), **_inner_products())
             state = terms.replace(_mix(terms.frame, _mixture(terms.metrics)), **progress)
         else:
-            state = state.replace(_plain_sweep(spread, state.frame), **progress)
+            state = state.replace(_plain_sweep(along_arcs, state.frame), **progress)
     score = F.expr("x + residual") / F.lit(state.metrics["mass"])
     return state.frame.select(F.col("id").alias("node_id"), score.alias("score"))
 
@@ -76,25 +76,26 @@ def _transitions(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _pass_along(
-    spread: Lookup, state: DataFrame, passed: str, received: str, carried: dict[str, str]
+    along_arcs: Lookup, state: DataFrame, passed: str, received: str, carried: dict[str, str]
 ) -> DataFrame:
     """Pass one column along the edges, while each node keeps the ``carried`` expressions."""
     own = [f"max(if(share IS NULL, {value}, NULL)) AS {name}" for name, value in carried.items()]
     inflow = f"coalesce(sum(share * {passed}), 0) AS {received}"
-    return spread.join(state).groupBy(F.col("target").alias("id")).agg(*map(F.expr, [*own, inflow]))
+    by_target = along_arcs.join(state).groupBy(F.col("target").alias("id"))
+    return by_target.agg(*map(F.expr, [*own, inflow]))
 
 
-def _plain_sweep(spread: Lookup, state: DataFrame) -> DataFrame:
+def _plain_sweep(along_arcs: Lookup, state: DataFrame) -> DataFrame:
     for _ in range(_PASSES_PER_SWEEP):
-        state = _pass_along(spread, state, "residual", "residual", {"x": "x + residual"})
+        state = _pass_along(along_arcs, state, "residual", "residual", {"x": "x + residual"})
     return state
 
 
-def _with_terms(spread: Lookup, state: DataFrame) -> DataFrame:
+def _with_terms(along_arcs: Lookup, state: DataFrame) -> DataFrame:
     """Add the terms of a sweep: each is the one before it, passed along the edges once."""
     for previous, term in pairwise(_TERMS):
         carried = {column: column for column in state.columns if column != "id"}
-        state = _pass_along(spread, state, previous, term, carried)
+        state = _pass_along(along_arcs, state, previous, term, carried)
     return state
 
 

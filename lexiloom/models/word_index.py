@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lexiloom.catalog import SEED
-from lexiloom.execution.joins import expand, lookup, shuffle_partitions
+from lexiloom.execution.joins import expand, lookup
+from lexiloom.execution.partitions import shuffle_partitions
 from lexiloom.execution.snapshots import Snapshot, materialize
 from lexiloom.functions.columns import total, uniform_draw
 from lexiloom.functions.matrices import (

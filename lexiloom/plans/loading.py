@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.catalog import PROFILED_RELATIONS, VECTOR_WIDTH
 from lexiloom.execution.folders import require_new
+from lexiloom.execution.partitions import spread
 from lexiloom.execution.threads import map_concurrently
 from lexiloom.functions.labels import label_count
 from lexiloom.plans.results import JobResult, quarantine_path
@@ -29,7 +30,7 @@ def screen_dump(
     spark: SparkSession, dump: str, output: str, kinds: Sequence[str] = KINDS, strict: bool = False
 ) -> Screened:
     """Parse a dump in one pass, into one partition per kind of record."""
-    records = parse_dump(scan_lines(spark, dump), kinds)
+    records = parse_dump(spread(scan_lines(spark, dump)), kinds)
     return Screened(records, quarantine_path(output, "dump"), strict, partition_by="kind")
 
 
@@ -37,7 +38,7 @@ def screen_word_vectors(
     spark: SparkSession, vectors: str, output: str, width: int = VECTOR_WIDTH, strict: bool = False
 ) -> JobResult:
     """Parse a word-vector file in one pass, into a stored ``(word, vector, line_no)`` table."""
-    parsed = parse_word_vectors(scan_lines(spark, vectors), width)
+    parsed = parse_word_vectors(spread(scan_lines(spark, vectors)), width)
     # Each bad line is a key of its own, so that it neither replaces a good line nor gets lost.
     keyed = parsed.withColumn("bad_line", F.when(F.isnotnull("reason"), F.col("line_no")))
     lines = Screened(latest(keyed, "word", "bad_line"), quarantine_path(output, "vectors"), strict)
@@ -86,7 +87,7 @@ def load_feature_lines(
 ) -> JobResult:
     """Write feature files as a table of names, relation counts and spelt-out vectors."""
     require_new(spark, output)
-    parsed = parse_feature_lines(scan_feature_lines(spark, features), relations)
+    parsed = parse_feature_lines(spread(scan_feature_lines(spark, features)), relations)
     lines = Screened(parsed, quarantine_path(output, "features"), strict)
     counts = {relation: label_count(relation) for relation in relations}
     typed = lines.accepted().drop("line").withColumns(counts)

@@ -9,6 +9,7 @@ from lexiloom.catalog import (
     PROFILED_RELATIONS,
     SEMANTIC_CODES,
 )
+from lexiloom.execution.partitions import spread
 from lexiloom.execution.snapshots import materialize
 from lexiloom.operators.features import usable_examples
 from lexiloom.operators.triples import Graph, resolve_triples
@@ -53,8 +54,8 @@ def stored_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the vector file once into ``(word, vector)``, skipping malformed lines."""
-    vectors = ingest_word_vectors(read_table(spark, data_dir, "vector_lines"), on_malformed="drop")
-    return materialize(vectors.drop("line_no"))
+    lines = spread(read_table(spark, data_dir, "vector_lines"))
+    return materialize(ingest_word_vectors(lines, on_malformed="drop").drop("line_no"))
 
 
 def stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,16 @@ _PAIR_ROWS = "row_no bigint, split string, source_name string, destination_name
 )
 
 SCHEMAS = {
+    # The lines of a graph dump and of a word-vector file. Line numbers are unique.
     "dump_lines": NUMBERED_LINES,
     "vector_lines": NUMBERED_LINES,
+    # The stored graph, unfiltered. Codes and node ids are unique; rows of one edge id are copies.
     "relation_types": "type_code bigint, relation_name string, extended_name string, info string",
     "graph_nodes": "node_id bigint, node_name string, node_type bigint, weight double",
     "graph_edges": (
         "edge_id bigint, source_id bigint, destination_id bigint, type_code bigint, weight double"
     ),
+    # Pair datasets: with labels as text, with both words' reduced vectors too, and as raw JSON.
     "pair_rows": _PAIR_ROWS,
     "feature_rows": (
         f"{_PAIR_ROWS}, source_features array<double>, destination_features array<double>"

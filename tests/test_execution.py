@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.execution import folders
 from lexiloom.execution.joins import expand, fits_broadcast, lookup
+from lexiloom.execution.partitions import spread
 from lexiloom.execution.snapshots import Snapshot, materialize, temporary_snapshots
 from lexiloom.execution.threads import map_concurrently
 from lexiloom.sources.versions import VersionedFolder
@@ -54,6 +55,13 @@ def test_only_small_tables_are_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+def test_only_sizeable_inputs_in_few_pieces_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 100_000 * cores, 1, 1)).rdd.getNumPartitions() == cores
+    for rows in (spark.range(0, 10, 1, 1), spark.range(0, 10**9, 1, cores)):
+        assert spread(rows) is rows
+
+
 def test_lookup_refuses_joins_that_slicing_would_change(spark):
     with pytest.raises(ValueError):
         lookup(spark.range(1), spark.range(1), "id", "full")

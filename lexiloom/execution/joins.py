@@ -15,7 +15,7 @@ from pyspark.sql.types import AtomicType
 
 from lexiloom.catalog import ENDS
 from lexiloom.execution.literals import literal_table
-from lexiloom.execution.partitions import estimated_bytes, shuffle_partitions
+from lexiloom.execution.partitions import estimated_bytes, has_stable_order, shuffle_partitions
 from lexiloom.functions.columns import named
 
 SAMPLE_FRACTION = 0.01
@@ -85,10 +85,13 @@ def lookup_ends(
     dimension ``(id, name)`` with ``key="id"`` adds ``source_name`` and ``destination_name``.
     """
     joined = facts
+    if not fits_broadcast(dimension) and has_stable_order(facts):
+        # This keeps the copies of a row distinct after the first join has shuffled them.
+        joined = facts.withColumn("_position", F.monotonically_increasing_id())
     for end in ENDS:
         side = dimension.toDF(*[f"{end}_{column}" for column in dimension.columns])
         joined = lookup(joined, side, f"{end}_{key}", how, facts if sample is None else sample)
-    return joined
+    return joined.drop("_position")
 
 
 def expand(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
@@ -137,11 +140,15 @@ class _HotKeys:
     def deal(self, frame: DataFrame) -> DataFrame:
         """Put every row in one slice of its key.
 
-        The slice depends on the row and its input partition, not on row order or chance: a retried
-        task deals the same way, and copies of one row still spread out.
+        A retried task must deal as the first one did. So a row's position decides only where that
+        is stable; elsewhere its values and its partition do, which parts copies less finely.
         """
-        scalars = [named(f.name) for f in frame.schema if isinstance(f.dataType, AtomicType)]
-        draw = F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), "_slices").cast("int")
+        if has_stable_order(frame):
+            identity = [F.monotonically_increasing_id()]
+        else:
+            scalars = [named(f.name) for f in frame.schema if isinstance(f.dataType, AtomicType)]
+            identity = [F.spark_partition_id(), *scalars]
+        draw = F.pmod(F.xxhash64(*identity), "_slices").cast("int")
         return self._with_slice_counts(frame).withColumn(self.column, draw).drop("_slices")
 
     def copy(self, frame: DataFrame) -> DataFrame:

@@ -11,6 +11,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def has_stable_order(rows: DataFrame) -> bool:
+    """Tell whether a retried task meets its rows in the same order: they come straight from files.
+
+    After a shuffle, or from other sources, a task gets the same rows in an unpredictable order.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" not in plan and plan.count("Scan") == plan.count("FileScan")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Return the number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.execution import folders
 from lexiloom.execution.joins import expand, fits_broadcast, lookup
-from lexiloom.execution.partitions import spread
+from lexiloom.execution.partitions import has_stable_order, spread
 from lexiloom.execution.snapshots import Snapshot, materialize, temporary_snapshots
 from lexiloom.execution.threads import map_concurrently
 from lexiloom.sources.versions import VersionedFolder
@@ -50,6 +50,16 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, setting, columns):
         assert largest_task_share(lookup(facts, dimension, "key")) < 0.22
 
 
+def test_copies_in_a_single_file_are_spread_too(spark, setting):
+    facts = materialize(skewed(spark, 300_000).select("key").coalesce(1))
+    assert has_stable_order(facts) and not has_stable_order(facts.repartition("key"))
+    with (
+        setting("spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting("spark.sql.adaptive.enabled", "false"),
+    ):
+        assert largest_task_share(lookup(facts, spark.range(997).toDF("key"), "key")) < 0.22
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

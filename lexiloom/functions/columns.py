@@ -50,3 +50,11 @@ def evaluated_once(frame: DataFrame) -> DataFrame:
     several times over. Filters do not move past a generator.
     """
     return frame.select(F.inline(F.array(F.struct("*"))))
+
+
+def spare_name(frame: DataFrame, name: str) -> str:
+    """Return a name like ``name`` that no column of ``frame`` has, in any case."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

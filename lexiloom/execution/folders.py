@@ -1,11 +1,14 @@
 """Folders on any Hadoop-compatible file system, and scratch space that all executors share."""
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import threading
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,6 +47,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def files_signature(spark: SparkSession, *paths: str) -> str:
+    """Condense the names, sizes and times of all files that the paths name, without reading any."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, location = _locate(spark, path)
@@ -62,6 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
         folder = tempfile.mkdtemp(prefix="lexiloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -16,6 +16,7 @@ from pyspark.sql.types import AtomicType
 from lexiloom.catalog import ENDS
 from lexiloom.execution.literals import literal_table
 from lexiloom.execution.partitions import estimated_bytes, has_stable_order, shuffle_partitions
+from lexiloom.execution.snapshots import measured_bytes
 from lexiloom.functions.columns import named
 
 SAMPLE_FRACTION = 0.01
@@ -29,22 +30,38 @@ Keys = str | Sequence[str]
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Tell whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Tell whether a table's rows, in memory, are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate rests on compressed files and may be hundreds of times too low, so a table that
+    passes it is measured as well.
+    """
+    return _looks_small(frame) and measured_bytes(frame) <= _broadcast_limit(frame)
+
+
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Keep the planner from broadcasting a join side that only looks small."""
+    return frame.hint("merge") if _looks_small(frame) else frame
 
 
 class Lookup:
     """A join strategy for ``facts``, chosen once and usable with many tables like ``dimension``.
 
     A dimension has few rows per key. Sampling reads the keys of ``facts`` once more; where that
-    would repeat a shuffle, store ``facts`` first or name the rows behind them as ``sample``.
+    would repeat a shuffle, store ``facts`` first or name the rows behind them as ``sample``. A
+    dimension that ``grows`` in step with the facts is never broadcast, so that its plan is the same
+    at every size.
     """
 
     def __init__(
-        self, facts: DataFrame, dimension: DataFrame, on: Keys, sample: DataFrame | None = None
+        self,
+        facts: DataFrame,
+        dimension: DataFrame,
+        on: Keys,
+        sample: DataFrame | None = None,
+        grows: bool = False,
     ):
         self._keys = _as_list(on)
-        self._broadcast = fits_broadcast(dimension)
+        self._broadcast = not grows and fits_broadcast(dimension)
         self._hot = None
         if not self._broadcast:
             self._hot = _HotKeys.find(facts if sample is None else sample, self._keys, "_slice")
@@ -56,8 +73,9 @@ class Lookup:
             raise ValueError(f"a lookup cannot be a {how} join")
         if self._hot:
             keys = [*self._keys, self._hot.column]
-            return self._facts.join(self._hot.copy(dimension), keys, how).drop(self._hot.column)
-        side = F.broadcast(dimension) if self._broadcast else dimension
+            side = never_broadcast(self._hot.copy(dimension))
+            return self._facts.join(side, keys, how).drop(self._hot.column)
+        side = F.broadcast(dimension) if self._broadcast else never_broadcast(dimension)
         return self._facts.join(side, self._keys, how)
 
 
@@ -90,7 +108,8 @@ def lookup_ends(
         joined = facts.withColumn("_position", F.monotonically_increasing_id())
     for end in ENDS:
         side = dimension.toDF(*[f"{end}_{column}" for column in dimension.columns])
-        joined = lookup(joined, side, f"{end}_{key}", how, facts if sample is None else sample)
+        strategy = Lookup(joined, dimension, f"{end}_{key}", facts if sample is None else sample)
+        joined = strategy.join(side, how)
     return joined.drop("_position")
 
 
@@ -108,7 +127,7 @@ def expand(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     if hot_right:
         left, right = hot_right.copy(left), hot_right.deal(right)
     slices = [hot.column for hot in (hot_left, hot_right) if hot]
-    return left.join(right, keys + slices).drop(*slices)
+    return never_broadcast(left).join(never_broadcast(right), keys + slices).drop(*slices)
 
 
 class _HotKeys:
@@ -164,5 +183,13 @@ class _HotKeys:
         return counted.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_key")
 
 
+def _looks_small(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= _broadcast_limit(frame)
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)

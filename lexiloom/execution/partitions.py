@@ -1,9 +1,15 @@
 """The size of a table, and how it is cut into tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+
+from lexiloom.functions.columns import named
 
 # Less input than this is not worth a task of its own.
 _LEAST_TASK_BYTES = 128 * 1024
+# Every value takes a slot in its row or array; one of variable length takes its content as well.
+_SLOT_BYTES = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -11,6 +17,28 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """Measure how much memory each row takes, however well its file was compressed."""
+    sizes = [_value_bytes(named(field.name), field.dataType) for field in rows.schema]
+    return F.lit(sum(sizes, _SLOT_BYTES)).cast("long")
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[f.name], f.dataType) for f in kind), _SLOT_BYTES)
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, AtomicType):
+        return _SLOT_BYTES
+    elif isinstance(kind, ArrayType) and isinstance(
+        each := _value_bytes(F.get(value, 0), kind.elementType), int
+    ):
+        content = F.array_size(value).cast("long") * each
+    else:
+        content = F.octet_length(value.cast("string"))
+    return F.coalesce(content.cast("long"), F.lit(0)) + _SLOT_BYTES
+
+
 def has_stable_order(rows: DataFrame) -> bool:
     """Tell whether a retried task meets its rows in the same order: they come straight from files.
 

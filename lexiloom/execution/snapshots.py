@@ -7,13 +7,16 @@ column and with its true size, so that later joins are planned on facts rather t
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lexiloom.execution.folders import Scratch, child, exists
+from lexiloom.execution.folders import Scratch, child, exists, shared_folder
+from lexiloom.execution.partitions import row_bytes
 
 _temporary: ContextVar[list["Snapshot"] | None] = ContextVar("temporary_snapshots", default=None)
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 class Snapshot:
@@ -30,12 +33,13 @@ class Snapshot:
         if (temporary := _temporary.get()) is not None:
             temporary.append(self)
         observation = Observation()
-        measures = [value.alias(name) for name, value in {"rows": F.count("*"), **metrics}.items()]
-        observed = frame.observe(observation, *measures)
+        metrics |= {"rows": F.count("*"), "bytes": F.sum(row_bytes(frame))}
+        observed = frame.observe(observation, *[m.alias(name) for name, m in metrics.items()])
         observed.write.parquet(self._scratch.path, partitionBy=partition_by)
         self.metrics = observation.get
         self.rows = self.metrics["rows"]
         self.frame = self._spark.read.schema(frame.schema).parquet(self._scratch.path)
+        _measured[self.frame] = self.metrics["bytes"] or 0
 
     def partition(self, value: str) -> DataFrame:
         """Read one partition as a table of its own, so that Spark knows that partition's size."""
@@ -61,9 +65,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Snapshot(frame).frame
 
 
+def measured_bytes(frame: DataFrame) -> int:
+    """Return a table's size in memory. A snapshot's is known; any other table is read once."""
+    if frame not in _measured:
+        _measured[frame] = frame.agg(F.sum(row_bytes(frame))).first()[0] or 0
+    return _measured[frame]
+
+
+@contextmanager
+def checkpointed(frame: DataFrame) -> Iterator[DataFrame]:
+    """Checkpoint a DataFrame with its exact partitions and order, until the block is left."""
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()
+    try:
+        yield stored
+    finally:
+        rows = stored._jdf.queryExecution().logical().rdd()
+        spark.sparkContext._jsc.sc().cleaner().get().doCleanCheckpoint(rows.id())
+
+
 @contextmanager
 def temporary_snapshots() -> Iterator[None]:
-    """Discard, on leaving the block, every snapshot that this thread took inside it."""
+    """Discard, on leaving the block, every snapshot that was taken inside it."""
     taken: list[Snapshot] = []
     token = _temporary.set(taken)
     try:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,13 +20,16 @@ def map_concurrently(
     items: Iterable[Item],
     concurrency: int = CONCURRENT_JOBS,
 ) -> list[Result]:
-    """Run ``job`` for every item, in the caller's job group, and return the results in order.
+    """Run ``job`` for every item, in the caller's context, and return the results in order.
 
     Iterative fits leave the executors idle between their steps; overlapping them fills the gaps.
     """
     pool = ThreadPoolExecutor(max_workers=concurrency)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

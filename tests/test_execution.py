@@ -5,15 +5,19 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lexiloom.execution import folders
 from lexiloom.execution.joins import expand, fits_broadcast, lookup
-from lexiloom.execution.partitions import has_stable_order, spread
-from lexiloom.execution.snapshots import Snapshot, materialize, temporary_snapshots
+from lexiloom.execution.partitions import estimated_bytes, has_stable_order, spread
+from lexiloom.execution.running import with_total_before
+from lexiloom.execution.snapshots import Snapshot, materialize, measured_bytes, temporary_snapshots
 from lexiloom.execution.threads import map_concurrently
+from lexiloom.sources.tables import write_table
 from lexiloom.sources.versions import VersionedFolder
 from tests.comparison import assert_rows
+from tests.plans import assert_scalable, plan_of, watching_writes
 
 
 def skewed(spark, rows, hot="0"):
@@ -65,6 +69,29 @@ def test_only_small_tables_are_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+@pytest.mark.parametrize("join", [lookup, expand])
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark, output, join):
+    # 720 MB of equal vectors, in a file of under 2 MB.
+    vectors = write_table(spark.range(300_000).withColumn("vector", F.lit([0.5] * 300)), output)
+    assert estimated_bytes(vectors) < 2e6 and 7.2e8 < measured_bytes(vectors) < 7.4e8
+    assert "Broadcast" not in plan_of(join(spark.range(2_000_000), vectors, "id"))
+
+
+def test_running_totals_split_a_hot_group_and_its_equal_rows(spark, setting):
+    rows = skewed(spark, 6000, "NULL").selectExpr("key", "if(key IS NULL, 1, id % 7) AS _tie")
+    stored, written = materialize(rows), []
+    with setting("spark.sql.adaptive.enabled", "false"), watching_writes(written.append):
+        totals = with_total_before(stored, "before", F.col("_tie"), ["_tie"], within=["key"])
+        assert largest_task_share(written[0]) < 0.22
+    upwards = Window.partitionBy("key").orderBy("_tie").rowsBetween(Window.unboundedPreceding, 0)
+    assert_rows(totals, rows.select("*", F.sum("_tie").over(upwards) - F.col("_tie")).collect())
+
+
+def test_the_plan_check_sees_stored_work(spark):
+    with watching_writes(assert_scalable), pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def test_only_sizeable_inputs_in_few_pieces_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100_000 * cores, 1, 1)).rdd.getNumPartitions() == cores
@@ -88,6 +115,7 @@ def test_only_temporary_snapshots_are_discarded(spark):
     lasting = materialize(spark.range(3))
     with temporary_snapshots():
         files = materialize(lasting).inputFiles()
+        files += map_concurrently(spark, materialize, [lasting])[0].inputFiles()
     assert not any(folders.exists(spark, file) for file in files)
     assert lasting.count() == 3
 

@@ -3,39 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiloom.execution.literals import literal_table
+from lexiloom.execution.running import with_total_before
+from lexiloom.execution.snapshots import Snapshot, materialize
 from lexiloom.sources.tables import NUMBERED_LINES, is_table
 
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
-_BLOCK = ["file", "block_start", "task"]
-# 250 TB of text in blocks of 128 MB. Beyond that, the lines are shuffled to their blocks' rows.
+_BLOCK = ["file_hash", "block_start", "task"]
+# Rows of four numbers, 80 MB in all, for 250 TB of text in blocks of 128 MB. Beyond that, the
+# lines are shuffled to their blocks' rows.
 _MAX_BROADCAST_BLOCKS = 2_000_000
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read UTF-8 text as ``(line_no, line)``, numbered from 1 through the files in name order.
 
     ``path`` is a file, folder or pattern, or a ``.parquet`` table that has these columns already.
     The files are read in parallel blocks. A first pass counts the lines of each block, which
-    yields one row per block; every task then numbers its own lines, and no line is sorted.
+    yields one row per block; every task then numbers its own lines, and no line is sorted. Text
+    that need not be ``numbered`` is spared that pass.
     """
     if is_table(path):
         return spark.read.schema(NUMBERED_LINES).parquet(path)
+    if not numbered:
+        return spark.read.text(path).toDF("line")
     _pin_block_layout(spark)
     lines = spark.read.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
+        F.xxhash64("_metadata.file_path").alias("file_hash"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("position"),
     )
-    blocks = lines.groupBy(*_BLOCK).agg(F.min("position"), F.count("*"))
-    shifts, next_line_no = [], 1
-    for *block, first_position, line_count in sorted(blocks.collect()):
-        shifts.append((*block, next_line_no - first_position))
-        next_line_no += line_count
-    by_block = literal_table(spark, shifts, "file string, block_start long, task int, shift long")
-    if len(shifts) <= _MAX_BROADCAST_BLOCKS:
+    extent = F.min("position").alias("first"), F.count("*").alias("n")
+    blocks = Snapshot(lines.groupBy("file", *_BLOCK).agg(*extent))
+    placed = with_total_before(blocks.frame, "before", F.col("n"), ["file", "block_start"])
+    by_block = materialize(placed.selectExpr(*_BLOCK, "before + 1 - first AS shift"))
+    if blocks.rows <= _MAX_BROADCAST_BLOCKS:
         by_block = F.broadcast(by_block)
     shift = F.coalesce("shift", F.raise_error(f"{path} has changed since its lines were counted"))
     return lines.join(by_block, _BLOCK, "left").select(

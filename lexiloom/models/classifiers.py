@@ -5,6 +5,7 @@ Examples are rows with a ``features`` array and a ``<relation>_label`` of 1, 0 o
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from lexiloom.catalog import CONSEQUENCE, MODELLED_RELATIONS, PAIR, TEST, TRAIN
 from lexiloom.execution.folders import child
 from lexiloom.execution.literals import literal_table
-from lexiloom.execution.snapshots import Snapshot, materialize
+from lexiloom.execution.snapshots import Snapshot, checkpointed, materialize
 from lexiloom.execution.threads import map_concurrently
 from lexiloom.functions.columns import named, total
 from lexiloom.functions.labels import label_column
@@ -24,6 +25,7 @@ from lexiloom.models.learners import (
     STANDARD_LEARNERS,
     BoostedTrees,
     DecisionTree,
+    Fitting,
     Learner,
     LinearSvm,
     RandomForest,
@@ -49,7 +51,7 @@ class Classifier:
     """What was learnt about one relation.
 
     With fewer than two classes in training there is no ``model``: the classifier then predicts
-    the class that it saw, or negative if it saw none.
+    the class that it saw, or negative if it saw none. The counts are of the rows that it saw.
     """
 
     relation: str
@@ -93,22 +95,21 @@ def fit_classifiers(
     train: DataFrame,
     relations: Sequence[str] = MODELLED_RELATIONS,
     learners: Sequence[Learner] = STANDARD_LEARNERS,
+    fitting: Fitting = Fitting(),
 ) -> list[Classifier]:
     """Fit every learner for every relation, on the rows whose label for it is known.
 
-    The training rows are prepared once for all fits, which run side by side. Equal rows become one
-    weighted row, so that a much-repeated pair neither skews a partition nor slows a pass, and they
-    are laid out by content, so that a seed gives the same model however the input was ordered.
+    The training rows are prepared once for all fits, and laid out by content, so that a seed gives
+    the same model however they were ordered. Equal rows become one weighted row, except for a
+    forest, whose bootstrap has to draw every copy on its own.
     """
     labels = [f"label_{i}" for i in range(len(relations))]
     rows = train.select("features", *[named(label_column(r)) for r in relations])
-    weighted = rows.toDF("features", *labels).groupBy("features", *labels).count()
+    labelled = _draw(rows.toDF("features", *labels).dropna("all", subset=labels), fitting)
     counts = {f"known_{label}": total("count", F.isnotnull(label)) for label in labels}
     counts |= {f"positive_{label}": total("count", F.col(label) == 1) for label in labels}
-    stored = Snapshot(weighted, width=F.max(F.size("features")), **counts)
-    # A checkpoint keeps the layout, and keeps the query plan out of the fits' thousands of tasks.
-    prepared = _lay_out(stored, labels).checkpoint()
-    stored.discard()
+    merged = labelled.groupBy("features", *labels).count()
+    stored = Snapshot(merged, copies=total("count"), width=F.max(F.size("features")), **counts)
 
     def fit(task: tuple[Learner, str, str]) -> Classifier:
         learner, relation, label = task
@@ -116,54 +117,86 @@ def fit_classifiers(
         model = None
         if 0 < positives < known:
             target = F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL)
+            prepared = layouts[isinstance(learner, RandomForest)]
             examples = prepared.dropna(subset=label).select("features", target, "count")
-            model = learner.estimator(known).setWeightCol("count").fit(examples)
+            model = learner.estimator().setWeightCol("count").fit(examples)
         return Classifier(relation, learner.code, known, positives, model)
 
     tasks = [(learner, *target) for learner in learners for target in zip(relations, labels)]
-    return map_concurrently(train.sparkSession, fit, tasks)
+    with ExitStack() as cleanup:
+        cleanup.callback(stored.discard)
+        # A checkpoint keeps the layout, and keeps the query plan out of thousands of tasks.
+        layouts = {
+            unmerged: cleanup.enter_context(checkpointed(_lay_out(stored, labels, unmerged)))
+            for unmerged in {isinstance(learner, RandomForest) for learner in learners}
+        }
+        return map_concurrently(train.sparkSession, fit, tasks, fitting.concurrent_fits)
 
 
-def _lay_out(stored: Snapshot, labels: Sequence[str]) -> DataFrame:
+def _draw(labelled: DataFrame, fitting: Fitting) -> DataFrame:
+    if not fitting.max_train_rows or (rows := labelled.count()) <= fitting.max_train_rows:
+        return labelled
+    return labelled.sample(fitting.max_train_rows / rows, fitting.seed)
+
+
+def _lay_out(stored: Snapshot, labels: Sequence[str], unmerged: bool) -> DataFrame:
+    """Partition weighted rows by content. If ``unmerged``, deal their copies out evenly."""
+    size = stored.metrics["copies"] if unmerged else stored.rows
     partitions = max(
-        min(math.ceil(stored.rows / _SMALL_PARTITION_ROWS), _ENOUGH_PARTITIONS),
-        math.ceil(stored.rows / _LARGE_PARTITION_ROWS),
+        min(math.ceil(size / _SMALL_PARTITION_ROWS), _ENOUGH_PARTITIONS),
+        math.ceil(size / _LARGE_PARTITION_ROWS),
         1,
     )
-    position = F.xxhash64("features")
-    ordered = stored.frame.repartition(partitions, position).sortWithinPartitions(position, *labels)
+    position, count = F.xxhash64("features"), F.col("count")
+    shares = F.least(count, F.lit(partitions if unmerged else 1))
+    home = (F.pmod(position, F.lit(partitions)) + F.col("share")) % partitions
+    ordered = (
+        stored.frame.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .repartitionById(partitions, home.cast("int"))
+        .sortWithinPartitions(position, *labels)
+    )
+    if unmerged:
+        copies = F.ceil((count - F.col("share")) / partitions).cast("int")
+        count = F.explode(F.array_repeat(F.lit(1), copies))
     # Stating the width, like the number of classes, saves MLlib a job per fit to find it out.
     width = {"ml_attr": {"num_attrs": stored.metrics["width"] or 0}}
     return ordered.select(
-        array_to_vector("features").alias("features", metadata=width), *labels, "count"
+        array_to_vector("features").alias("features", metadata=width), *labels, count.alias("count")
     )
 
 
 def with_predictions(examples: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
     """Add every classifier's prediction, 0.0 or 1.0, without a shuffle."""
-    return _apply(examples, {each.prediction_column: each for each in classifiers}, "predictionCol")
+    return _apply(examples, classifiers, "predictionCol")
 
 
 def with_scores(examples: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
     """Add every tree-based classifier's probability that the relation holds."""
-    return _apply(examples, {each.score_column: each for each in classifiers}, "probabilityCol")
+    return _apply(examples, classifiers, "probabilityCol")
 
 
-def _apply(examples: DataFrame, classifiers: dict[str, Classifier], output: str) -> DataFrame:
-    """Apply all models in one pass, or in several if they are too large to ship together."""
-    together: dict[str, Classifier] = {}
-    nodes = 0
-    for column, classifier in classifiers.items():
-        if nodes and nodes + classifier.nodes > _NODES_PER_PASS:
-            examples, together, nodes = materialize(_one_pass(examples, together, output)), {}, 0
-        together[column] = classifier
+def shippable_groups(classifiers: Sequence[Classifier]) -> list[list[Classifier]]:
+    """Group classifiers so that a group's models are small enough to ship together, or are one."""
+    groups, nodes = [], 0
+    for classifier in classifiers:
+        if not groups or (nodes and nodes + classifier.nodes > _NODES_PER_PASS):
+            groups.append([])
+            nodes = 0
+        groups[-1].append(classifier)
         nodes += classifier.nodes
-    return _one_pass(examples, together, output)
+    return groups
+
+
+def _apply(examples: DataFrame, classifiers: Sequence[Classifier], output: str) -> DataFrame:
+    for number, group in enumerate(shippable_groups(classifiers)):
+        examples = _one_pass(materialize(examples) if number else examples, group, output)
+    return examples
 
 
-def _one_pass(examples: DataFrame, classifiers: dict[str, Classifier], output: str) -> DataFrame:
+def _one_pass(examples: DataFrame, classifiers: Sequence[Classifier], output: str) -> DataFrame:
     scored, results = examples.withColumn("_vector", array_to_vector("features")), []
-    for position, (column, classifier) in enumerate(classifiers.items()):
+    is_score = output == "probabilityCol"
+    for position, classifier in enumerate(classifiers):
         model, value = classifier.model, F.lit(classifier.constant)
         if model is not None:
             # MLlib skips the outputs whose column name is empty.
@@ -171,8 +204,9 @@ def _one_pass(examples: DataFrame, classifiers: dict[str, Classifier], output: s
             settings |= {"featuresCol": "_vector", output: f"_output_{position}"}
             scored = model.transform(scored, {model.getParam(k): v for k, v in settings.items()})
             value = F.col(settings[output])
-            if output == "probabilityCol":
+            if is_score:
                 value = vector_to_array(value)[1]
+        column = classifier.score_column if is_score else classifier.prediction_column
         results.append(value.alias(column, metadata={}))
     return scored.select(*map(named, examples.columns), *results)
 
@@ -182,9 +216,10 @@ def classify_relations(
     test: DataFrame,
     relations: Sequence[str] = MODELLED_RELATIONS,
     learners: Sequence[Learner] = STANDARD_LEARNERS,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Fit on ``train`` and add a ``<relation>_<model>_pred`` column per classifier to ``test``."""
-    return with_predictions(test, fit_classifiers(train, relations, learners))
+    return with_predictions(test, fit_classifiers(train, relations, learners, fitting))
 
 
 def classify_random_forest(

@@ -8,14 +8,20 @@ from pyspark.ml import classification as mllib
 
 from lexiloom.catalog import SEED
 
-# A tree of depth 30 grows with its data, yet a model has to fit into one process. Up to this many
-# training rows trees grow freely; beyond, a minimum leaf size holds them to ``max_leaves``.
-FREE_GROWTH_ROWS = 500_000
-MAX_LEAVES = 10_000
 
+@dataclass(frozen=True)
+class Fitting:
+    """What all fits of a job share.
 
-def _least_leaf_share(train_rows: int, max_leaves: int) -> float:
-    return 1 / max_leaves if train_rows > FREE_GROWTH_ROWS else 0.0
+    A deep tree grows with its data, yet a model has to fit into one process. So from more than
+    ``max_train_rows`` labelled rows, about that many are drawn, each on its own, by ``seed``; 0
+    takes all. The models' settings never depend on the data. ``concurrent_fits`` run side by side,
+    and each caches its own copy of the drawn rows.
+    """
+
+    max_train_rows: int = 250_000
+    seed: int = SEED
+    concurrent_fits: int = 10
 
 
 @dataclass(frozen=True)
@@ -25,17 +31,12 @@ class RandomForest:
     trees: int = 50
     max_depth: int = 30
     seed: int = SEED
-    max_leaves: int = MAX_LEAVES
     code: ClassVar[str] = "RF"
 
-    def estimator(self, train_rows: int) -> Estimator:
+    def estimator(self) -> Estimator:
         """Return the MLlib estimator. Cached node ids spare it from resending the growing trees."""
         return mllib.RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            seed=self.seed,
-            minWeightFractionPerNode=_least_leaf_share(train_rows, self.max_leaves),
-            cacheNodeIds=True,
+            numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, cacheNodeIds=True
         )
 
 
@@ -45,16 +46,11 @@ class DecisionTree:
 
     max_depth: int = 30
     seed: int = SEED
-    max_leaves: int = MAX_LEAVES
     code: ClassVar[str] = "DT"
 
-    def estimator(self, train_rows: int) -> Estimator:
+    def estimator(self) -> Estimator:
         """Return the MLlib estimator."""
-        return mllib.DecisionTreeClassifier(
-            maxDepth=self.max_depth,
-            seed=self.seed,
-            minWeightFractionPerNode=_least_leaf_share(train_rows, self.max_leaves),
-        )
+        return mllib.DecisionTreeClassifier(maxDepth=self.max_depth, seed=self.seed)
 
 
 @dataclass(frozen=True)
@@ -65,10 +61,10 @@ class LinearSvm:
     """
 
     max_iterations: int = 300
-    aggregation_depth: int = 2
+    aggregation_depth: int = 5
     code: ClassVar[str] = "SVC"
 
-    def estimator(self, train_rows: int) -> Estimator:
+    def estimator(self) -> Estimator:
         """Return the MLlib estimator."""
         return mllib.LinearSVC(maxIter=self.max_iterations, aggregationDepth=self.aggregation_depth)
 
@@ -83,7 +79,7 @@ class BoostedTrees:
     seed: int = SEED
     code: ClassVar[str] = "GBT"
 
-    def estimator(self, train_rows: int) -> Estimator:
+    def estimator(self) -> Estimator:
         """Return the MLlib estimator."""
         return mllib.GBTClassifier(
             maxIter=self.rounds, maxDepth=self.max_depth, stepSize=self.step_size, seed=self.seed

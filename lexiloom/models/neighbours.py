@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiloom.functions.matrices import closeness, to_matrix, to_vectors, unit_rows
+from lexiloom.functions.matrices import to_matrix, to_vectors, unit_rows
 from lexiloom.functions.vectors import is_nonzero
 from lexiloom.models.search import SearchSettings, search
 from lexiloom.models.word_index import build_index
@@ -20,7 +20,7 @@ def nearest_words(
     Cosines are exact. The neighbours are approximate, to the recall that ``settings`` ask for.
     """
     index = build_index(_unit_vectors(vectors), leaf_size)
-    found = search(index, lambda _, points, targets: closeness(points, targets), settings)
+    found = search(index, settings)
     return found.selectExpr("word", "rank", "target AS neighbour", "score AS cosine")
 
 

@@ -7,6 +7,7 @@ whole block of pairs are then one matrix product instead of a walk down every tr
 
 import sys
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark import cloudpickle
@@ -14,11 +15,16 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from lexiloom.execution.folders import Scratch
+from lexiloom.functions.matrices import neighbourly_order
 
 # The class travels inside the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Scores that differ by less than this are the same sum in another order.
+ROUNDING = 1e-11
+
 _LEAVES_PER_PRODUCT = 2048
+_CELL_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -39,21 +45,67 @@ class PairForest:
 
     def scores(self, sources: np.ndarray, destinations: np.ndarray) -> np.ndarray:
         """Return the probability of a link from each source (row) to each destination (column)."""
-        voting = np.flatnonzero(self.votes)
-        by_source = self._passable(sources, first_feature=0)[voting]
-        by_destination = self._passable(destinations, first_feature=sources.shape[1])[voting]
-        shared = np.flatnonzero(by_source.any(axis=1) & by_destination.any(axis=1))
-        scores = np.zeros((len(sources), len(destinations)))
-        for start in range(0, len(shared), _LEAVES_PER_PRODUCT):
-            leaves = shared[start : start + _LEAVES_PER_PRODUCT]
-            rows = np.unpackbits(by_source[leaves], axis=1, count=len(sources))
-            columns = np.unpackbits(by_destination[leaves], axis=1, count=len(destinations))
-            scores += rows.astype(float).T @ (columns * self.votes[voting[leaves], None])
+        by_source, by_destination = self._passable(sources, 0), self._passable(destinations, 1)
+        padded = self._add_votes(by_source, by_destination, np.arange(len(sources)))
+        return padded[:, : len(destinations)]
+
+    def reach(self, destinations: np.ndarray) -> np.ndarray:
+        """Tell for every voting leaf whether any of these destinations can land in it."""
+        return self._passable(destinations, 1).any(axis=1)
+
+    def ceilings(self, sources: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+        """Bound each source's (row's) score with any word of the cells whose ``reach`` is given."""
+        return self._ceilings(self._passable(sources, 0), reaches.T)[: len(sources)]
+
+    def contenders(
+        self, sources: np.ndarray, destinations: np.ndarray, allowed: np.ndarray, best: np.ndarray
+    ) -> np.ndarray:
+        """Like ``scores``, but NaN where a ceiling shows that a pair cannot enter a source's best.
+
+        ``best`` has a row of rising scores per source, which its allowed pairs go on to raise.
+        """
+        order = neighbourly_order(destinations, _CELL_WORDS)
+        cells = np.split(order, range(_CELL_WORDS, len(order), _CELL_WORDS))
+        by_source, by_word = self._passable(sources, 0), self._passable(destinations[order], 1)
+        by_cell = np.split(by_word, np.arange(1, len(cells)) * _CELL_WORDS // 8, axis=1)
+        ceilings = self._ceilings(by_source, np.stack([x.any(axis=1) for x in by_cell], axis=1))
+        scores, best = np.full(allowed.shape, np.nan), best.copy()
+        for cell in np.argsort(-ceilings.sum(axis=0), kind="stable"):
+            rows = np.flatnonzero(ceilings[: len(sources), cell] > best[:, 0] + ROUNDING)
+            block = np.ix_(rows, cells[cell])
+            scores[block] = self._add_votes(by_source, by_cell[cell], rows)[:, : len(cells[cell])]
+            rivals = np.hstack([best[rows], np.where(allowed[block], scores[block], -np.inf)])
+            best[rows] = np.sort(rivals, axis=1)[:, -best.shape[1] :]
         return scores
 
-    def _passable(self, words: np.ndarray, first_feature: int) -> np.ndarray:
-        """Return a row of bits per node, one for each word whose own features can lead there."""
-        own = (self.features >= first_feature) & (self.features < first_feature + words.shape[1])
+    @cached_property
+    def _voting(self) -> np.ndarray:
+        return np.flatnonzero(self.votes)
+
+    def _add_votes(self, by_source: np.ndarray, by_destination: np.ndarray, rows) -> np.ndarray:
+        """Sum the votes of the leaves that both ends pass, for the sources in ``rows``."""
+        scores = np.zeros((len(rows), 8 * by_destination.shape[1]))
+        reached = np.flatnonzero(by_destination.any(axis=1)) if len(rows) else []
+        for start in range(0, len(reached), _LEAVES_PER_PRODUCT):
+            leaves = reached[start : start + _LEAVES_PER_PRODUCT]
+            passing = np.unpackbits(by_source[leaves], axis=1).take(rows, axis=1).astype(float)
+            votes = self.votes[self._voting[leaves], None]
+            scores += passing.T @ (np.unpackbits(by_destination[leaves], axis=1) * votes)
+        return scores
+
+    def _ceilings(self, by_source: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+        """No tree gives more than its best leaf, or than all leaves that both ends can pass."""
+        ceilings = np.zeros((8 * by_source.shape[1], reaches.shape[1]))
+        shared = np.flatnonzero(by_source.any(axis=1) & reaches.any(axis=1))
+        for leaves in np.split(shared, np.searchsorted(self._voting[shared], self.roots)):
+            offered = reaches[leaves] * self.votes[self._voting[leaves], None]
+            passing = np.unpackbits(by_source[leaves], axis=1).astype(float)
+            ceilings += np.minimum(passing.T @ offered, offered.max(axis=0, initial=0))
+        return ceilings
+
+    def _passable(self, words: np.ndarray, end: int) -> np.ndarray:
+        """Return a row of bits per voting leaf: which words, as source (0) or not, can go there."""
+        own = self.features // words.shape[1] == end
         below = words.T[self.features % words.shape[1]] <= self.thresholds[:, None]
         may_go_left = np.packbits(below | ~own[:, None], axis=1)
         may_go_right = np.packbits(~below | ~own[:, None], axis=1)
@@ -64,7 +116,7 @@ class PairForest:
             bits[self.left[level]] = bits[level] & may_go_left[self.test[level]]
             bits[self.right[level]] = bits[level] & may_go_right[self.test[level]]
             level = np.concatenate([self.left[level], self.right[level]])
-        return bits
+        return bits[self._voting]
 
 
 def unpack_forest(spark: SparkSession, model: RandomForestClassificationModel) -> PairForest:

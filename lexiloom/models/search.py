@@ -1,4 +1,4 @@
-"""Find every word's best-scoring partners in the whole vocabulary, to a measured recall.
+"""Find every word's nearest words in the whole vocabulary, to a measured recall.
 
 Each word walks down a ``WordIndex``: it is scored against the centres of the cells on offer, enters
 the best few, and at the bottom is scored against their words. That takes O(log n) scores per word
@@ -6,114 +6,86 @@ instead of n. Returned scores are exact; only the choice of cells is a guess, an
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.execution.snapshots import Snapshot, materialize
-from lexiloom.models.word_index import ROOT, Scorer, WordIndex, best_targets
-from lexiloom.operators.ranking import top_per_group
-
-_SEEKER = ["topic", "word"]
-_AUDITED_SEEKERS = 400
+from lexiloom.functions.columns import total
+from lexiloom.models.word_index import (
+    SEEKER,
+    VISIT,
+    WordIndex,
+    best_targets,
+    by_closeness,
+    descend,
+    top_targets,
+)
+
+_AUDITED_WORDS = 400
 _AUDIT_BLOCK_WORDS = 2048
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """How many partners to find, and how hard to look.
+    """How many neighbours to find, and how hard to look.
 
     ``beam`` is the number of cells that a word enters per level at first. It doubles until an
-    audit by full scan finds that ``min_recall`` of the partners score no more than ``slack`` below
-    the true ``k``-th best.
+    audit by full scan finds that ``min_recall`` of the neighbours are among the true ``k`` nearest.
     """
 
     k: int
     beam: int
     min_recall: float = 0.9
-    slack: float = 1e-9
 
 
-def search(
-    index: WordIndex,
-    scorer: Scorer,
-    settings: SearchSettings,
-    topics: Sequence[str] = ("",),
-    barred: DataFrame | None = None,
-) -> DataFrame:
-    """Return ``(topic, word, rank, target, score)``: each word's best other words for each topic.
+def search(index: WordIndex, settings: SearchSettings) -> DataFrame:
+    """Return ``(word, rank, target, score)``: each word's nearest other words.
 
-    The ``(topic, word, target)`` rows of ``barred`` are never returned. A word that finds fewer
-    than ``k`` partners walks again with a wider beam, until it has them or has seen every word.
+    A wider beam keeps what was found, and scores only the cells that a word has not yet seen. Once
+    the audit is passed, only words with fewer than ``k`` neighbours go on.
     """
-    walker = _Walker(index, scorer, settings, topics, barred)
-    waiting, waiting_count = walker.seekers, index.word_count * len(topics)
-    beam, accepted = settings.beam, []
-    while True:
-        found = Snapshot(walker.walk(waiting, beam))
-        exhaustive = beam >= index.leaf_count or not waiting_count
-        if exhaustive or accepted or walker.recall(found.frame) >= settings.min_recall:
-            if exhaustive or found.rows == waiting_count * settings.k:
+    seekers = index.vectors.select(F.lit("").alias("topic"), "word")
+    itself = seekers.withColumn("target", F.col("word"))
+
+    def nearest(visits: DataFrame, targets: DataFrame) -> DataFrame:
+        return best_targets(visits, index.vectors, targets, by_closeness, settings.k, itself)
+
+    beam, truth = settings.beam, None
+    visited = descend(index, seekers, by_closeness, beam)
+    found = Snapshot(top_targets(nearest(visited, index.leaves), settings.k))
+    while beam < index.leaf_count:
+        truth = truth or _lowest_scores(nearest(*_full_scan(index, seekers)), settings.k)
+        waiting = seekers
+        if _hits(found.frame, truth.frame) >= settings.min_recall * truth.metrics["wanted"]:
+            if found.rows == index.word_count * settings.k:
                 break
-            served = found.frame.where(F.col("rank") == settings.k).select(*_SEEKER)
-            accepted.append(found.frame.join(served, _SEEKER, "left_semi"))
-            unserved = Snapshot(waiting.join(served, _SEEKER, "left_anti"))
-            waiting, waiting_count = unserved.frame, unserved.rows
+            waiting = seekers.join(found.frame.where(F.col("rank") == settings.k), SEEKER, "anti")
         beam *= 2
-    everything = reduce(DataFrame.unionByName, accepted, found.frame)
-    return everything.select(*_SEEKER, "rank", "target", "score")
-
-
-class _Walker:
-    """The steps of one search."""
-
-    def __init__(
-        self,
-        index: WordIndex,
-        scorer: Scorer,
-        settings: SearchSettings,
-        topics: Sequence[str],
-        barred: DataFrame | None,
-    ):
-        self._index, self._scorer, self._settings = index, scorer, settings
-        topic = F.explode(F.lit(list(topics)).cast("array<string>")).alias("topic")
-        self.seekers = index.vectors.select(topic, "word")
-        itself = self.seekers.withColumn("target", F.col("word"))
-        self._barred = itself if barred is None else itself.unionByName(barred)
-
-    def walk(self, seekers: DataFrame, beam: int) -> DataFrame:
-        """Take seekers from the root to their best words."""
-        visits = seekers.withColumn("cell", F.lit(ROOT))
-        for level in self._index.levels:
-            entered = self._best(visits, level, beam, barred=None)
-            visits = materialize(entered.select(*_SEEKER, F.col("target").alias("cell")))
-        return self._best(visits, self._index.leaves, self._settings.k, self._barred)
-
-    def recall(self, found: DataFrame) -> float:
-        """Return the share of the audited seekers' true partners that ``found`` does as well as."""
-        wanted = self._truth.metrics["wanted"]
-        audited = found.join(F.broadcast(self._truth.frame), _SEEKER)
-        hits = audited.where(F.col("score") >= F.col("lowest") - self._settings.slack)
-        return hits.count() / wanted if wanted else 1.0
-
-    @cached_property
-    def _truth(self) -> Snapshot:
-        """Scan all words for a fixed number of seekers, and keep each one's ``k``-th best score."""
-        blocks = math.ceil(self._index.word_count / _AUDIT_BLOCK_WORDS)
-        audited = materialize(self.seekers.orderBy(F.xxhash64(*_SEEKER)).limit(_AUDITED_SEEKERS))
-        visits = audited.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS cell")
-        words = self._index.vectors.selectExpr(
-            f"pmod(hash(word), {blocks}) AS cell", "word AS target", "vector"
-        )
-        exact = self._best(visits, words, self._settings.k, self._barred)
-        bars = exact.groupBy(*_SEEKER).agg(F.count("*").alias("n"), F.min("score").alias("lowest"))
-        return Snapshot(bars, wanted=F.sum("n"))
-
-    def _best(
-        self, visits: DataFrame, targets: DataFrame, keep: int, barred: DataFrame | None
-    ) -> DataFrame:
-        scored = best_targets(visits, self._index.vectors, targets, self._scorer, keep, barred)
-        return top_per_group(scored, _SEEKER, [F.desc("score"), "target"], keep)
+        wider = descend(index, waiting, by_closeness, beam)
+        unseen = materialize(wider.join(visited, VISIT, "anti"))
+        rivals = found.frame.drop("rank").unionByName(nearest(unseen, index.leaves))
+        found, visited = found.replace(top_targets(rivals, settings.k)), visited.union(unseen)
+    return found.frame.select("word", "rank", "target", "score")
+
+
+def _full_scan(index: WordIndex, seekers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the visits and targets by which a fixed number of seekers meet all words."""
+    blocks = math.ceil(index.word_count / _AUDIT_BLOCK_WORDS)
+    audited = materialize(seekers.orderBy(F.xxhash64("word")).limit(_AUDITED_WORDS))
+    visits = audited.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS cell")
+    cell = f"pmod(hash(word), {blocks}) AS cell"
+    return visits, index.vectors.selectExpr(cell, "word AS target", "vector")
+
+
+def _lowest_scores(scored: DataFrame, k: int) -> Snapshot:
+    best = top_targets(scored, k).groupBy("word")
+    bars = best.agg(F.count("*").alias("n"), F.min("score").alias("lowest"))
+    return Snapshot(bars, wanted=total("n"))
+
+
+def _hits(found: DataFrame, truth: DataFrame) -> int:
+    audited = found.join(F.broadcast(truth), "word")
+    return audited.where(F.col("score") >= F.col("lowest") - _ROUNDING).count()

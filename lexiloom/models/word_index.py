@@ -5,12 +5,14 @@ bounded sample, and its words move to the nearest new centre.
 """
 
 import math
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -26,11 +28,19 @@ from lexiloom.functions.matrices import (
     to_matrix,
     to_vectors,
 )
+from lexiloom.operators.ranking import top_per_group
+
+# Scorers travel inside the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROOT = ""
+SEEKER = ["topic", "word"]
+VISIT = [*SEEKER, "cell"]
+SCORED = "topic string, word string, target string, score double"
 
-# Given a topic and two matrices of vectors, scores every target (column) for every word (row).
-Scorer = Callable[[str, np.ndarray, np.ndarray], np.ndarray]
+# Scores the offers (columns) for the visitors (rows) of one topic and cell, given which pairs are
+# allowed. Visitors have a ``vector`` and offers a ``target_vector``. NaN passes a pair over.
+Scorer = Callable[[pa.Table, pa.Table, np.ndarray], np.ndarray]
 
 # A task compares about this many words at a time with one cell's targets.
 _BLOCK_ROWS = 2048
@@ -39,7 +49,6 @@ _SAMPLE_ROWS_PER_CENTRE = 32
 _LEAF_SLACK = 6
 # A centre that attracts more of its cell than this sits on a heap of (nearly) equal vectors.
 _HEAP_SHARE = 0.75
-_VISIT = ["topic", "word", "cell"]
 
 
 @dataclass(frozen=True)
@@ -68,21 +77,29 @@ def build_index(
         level_seed = seed + len(levels)
         sized = lookup(placed, sizes.frame, "cell")
         centres = materialize(_split_cells(sized, vectors, fan_out, leaf_size, level_seed))
-        moved = best_targets(
-            placed.withColumn("topic", F.lit("")),
-            vectors,
-            centres,
-            lambda _, points, targets: closeness(points, targets),
-            keep=1,
-            seed=level_seed,
-        )
+        visits = placed.withColumn("topic", F.lit(""))
+        moved = best_targets(visits, vectors, centres, by_closeness, keep=1, seed=level_seed)
         placed = materialize(moved.select("word", F.col("target").alias("cell")))
         sizes = _cell_sizes(placed)
         levels.append(centres.join(sizes.frame.selectExpr("cell AS target"), "target", "left_semi"))
-    leaves = placed.join(vectors, "word").select("cell", F.col("word").alias("target"), "vector")
+    leaves = lookup(placed, vectors, "word").selectExpr("cell", "word AS target", "vector")
     return WordIndex(vectors, levels, leaves, sizes.rows, sizes.metrics["words"])
 
 
+def descend(index: WordIndex, seekers: DataFrame, scorer: Scorer, beam: int) -> DataFrame:
+    """Take ``(topic, word)`` seekers down to the ``beam`` leaf cells whose centres score best."""
+    visits = seekers.withColumn("cell", F.lit(ROOT))
+    for level in index.levels:
+        scored = best_targets(visits, index.vectors, level, scorer, beam)
+        visits = materialize(top_targets(scored, beam).selectExpr(*SEEKER, "target AS cell"))
+    return visits
+
+
+def top_targets(scored: DataFrame, keep: int) -> DataFrame:
+    """Rank each seeker's ``keep`` best-scoring targets."""
+    return top_per_group(scored, SEEKER, [F.desc("score"), "target"], keep)
+
+
 def best_targets(
     visits: DataFrame,
     vectors: DataFrame,
@@ -95,20 +112,23 @@ def best_targets(
     """For each ``(topic, word, cell)`` visit, find the ``keep`` best-scoring targets of the cell.
 
     Returns ``(topic, word, target, score)``, without the ``(topic, word, target)`` in ``barred``.
-    The visitors of a cell are cut into blocks that each get a copy of its targets, so a popular
-    cell spreads over many tasks and no group outgrows a few megabytes.
+    Targets that have a ``topic`` are offered for that topic only. The visitors of a cell are cut
+    into blocks that each get a copy of its targets, so a popular cell spreads over many tasks and
+    no group outgrows a few megabytes.
     """
 
     def compare(visitors: pa.Table, offers: pa.Table) -> pa.Table:
-        topic = visitors["topic"][0].as_py()
-        scores = scorer(topic, to_matrix(visitors["vector"]), to_matrix(offers["target_vector"]))
-        allowed = np.ones(scores.shape, dtype=bool)
+        visitors, offers = visitors.sort_by("word"), offers.sort_by("target")
+        allowed = np.ones((len(visitors), len(offers)), dtype=bool)
         if "barred" in visitors.column_names:
             lists = visitors["barred"].combine_chunks()
             positions = pc.index_in(pc.list_flatten(lists), offers["target"].combine_chunks())
             allowed[pc.list_parent_indices(lists).to_numpy(), positions.to_numpy()] = False
-        rows, columns = best_columns(scores, allowed, keep, visitors["draw"].to_numpy())
-        found = visitors.select(["topic", "word"]).take(rows)
+        scores = scorer(visitors, offers, allowed)
+        rows, columns = best_columns(
+            np.nan_to_num(scores), allowed & ~np.isnan(scores), keep, visitors["draw"].to_numpy()
+        )
+        found = visitors.select(SEEKER).take(rows)
         found = found.append_column("target", offers["target"].take(columns))
         # Equal vectors must tie, in whatever order their products were added up.
         return found.append_column("score", pa.array(scores[rows, columns].round(13)))
@@ -121,9 +141,10 @@ def best_targets(
     if barred is not None:
         # Each list is at most as long as its cell.
         lists = lookup(barred, targets.select("target", "cell"), "target")
-        lists = lists.groupBy(*_VISIT).agg(F.collect_set("target").alias("barred"))
-        visitors = visitors.join(lists, _VISIT, "left")
-    offers = expand(targets, blocks, "cell").selectExpr(
+        lists = lists.groupBy(*VISIT).agg(F.collect_set("target").alias("barred"))
+        visitors = visitors.join(lists, VISIT, "left")
+    place = [column for column in ("topic", "cell") if column in targets.columns]
+    offers = expand(targets, blocks, place).selectExpr(
         "topic AS offer_topic",
         "cell AS offer_cell",
         "explode(sequence(0, blocks - 1)) AS offer_block",
@@ -131,13 +152,18 @@ def best_targets(
         "vector AS target_vector",
     )
     visitors = lookup(visitors, vectors, "word", sample=visits)
-    grouped = _grouped(visitors, "topic", "cell", "block").cogroup(
-        _grouped(offers, "offer_topic", "offer_cell", "offer_block")
+    meetings = grouped(visitors, "topic", "cell", "block").cogroup(
+        grouped(offers, "offer_topic", "offer_cell", "offer_block")
     )
-    return grouped.applyInArrow(compare, "topic string, word string, target string, score double")
+    return meetings.applyInArrow(compare, SCORED)
+
+
+def by_closeness(visitors: pa.Table, offers: pa.Table, allowed: np.ndarray) -> np.ndarray:
+    """Score targets by how near they lie."""
+    return closeness(to_matrix(visitors["vector"]), to_matrix(offers["target_vector"]))
 
 
-def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+def grouped(rows: DataFrame, *keys: str) -> GroupedData:
     """Group over all shuffle partitions: blocks cost far more to score than their size suggests."""
     return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
@@ -164,7 +190,7 @@ def _split_cells(
         )
 
     rate = fan_out * _SAMPLE_ROWS_PER_CENTRE / F.col("size")
-    sample = sized.where(uniform_draw(seed, "word") < rate).join(vectors, "word")
+    sample = lookup(sized.where(uniform_draw(seed, "word") < rate), vectors, "word")
     return sample.groupBy("cell").applyInArrow(
         split, "cell string, target string, vector array<double>"
     )

@@ -1,12 +1,17 @@
 """Fitting, judging and using the classifiers, on a made-up problem with a known answer."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lexiloom.catalog import PAIR
+from lexiloom.execution.folders import shared_folder
 from lexiloom.execution.literals import literal_table
-from lexiloom.models import classifiers, evaluation, inspection, learners, suggestions
+from lexiloom.execution.snapshots import checkpointed
+from lexiloom.models import classifiers, evaluation, inspection, suggestions
 from lexiloom.models.classifiers import (
     fit_classifiers,
     load_classifiers,
@@ -15,9 +20,8 @@ from lexiloom.models.classifiers import (
     with_predictions,
     with_scores,
 )
-from lexiloom.models.learners import BoostedTrees, DecisionTree, LinearSvm, RandomForest
+from lexiloom.models.learners import BoostedTrees, DecisionTree, Fitting, LinearSvm, RandomForest
 from lexiloom.models.pair_forest import unpack_forest
-from lexiloom.models.search import SearchSettings
 from lexiloom.operators.features import usable_examples
 from tests.comparison import assert_rows
 
@@ -95,13 +99,53 @@ def test_repeated_rows_count(spark):
     assert with_scores(examples, [tree]).first().r_DT_score == pytest.approx(5 / 7)
 
 
-def test_trees_stop_growing_on_large_inputs(train, monkeypatch):
-    def leaves():
-        return (fit_classifiers(train, ["noisy"], [DecisionTree(max_leaves=10)])[0].nodes + 1) // 2
+def test_a_forest_draws_the_copies_of_a_row_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "_SMALL_PARTITION_ROWS", 300)
+    rows = [([0.0], 1)] * 1000 + [([float(x)], 0) for x in range(-10, 11)]
+    examples, tasks = literal_table(spark, rows, "features array<double>, r_label int"), []
+
+    def note_tasks(frame):
+        tasks.extend(frame.where("label_0 = 1").groupBy(F.spark_partition_id()).count().collect())
+        return checkpointed(frame)
+
+    monkeypatch.setattr(classifiers, "checkpointed", note_tasks)
+    (forest,) = fit_classifiers(examples, ["r"], [RandomForest()])
+    assert with_scores(examples, [forest]).first().r_RF_score > 0.95
+    assert [copies for _, copies in tasks] == [250] * 4
+
+
+def test_a_tree_has_the_same_settings_at_every_size(spark, train):
+    one_row = F.lit(train.first().features).alias("features"), F.lit(0).alias("noisy_label")
+    small, models = train.select("features", "noisy_label"), []
+    for size in (500_000, 500_001):
+        padded = small.union(spark.range(size - train.count()).select(*one_row))
+        (tree,) = fit_classifiers(padded, ["noisy"], [DecisionTree()], Fitting(max_train_rows=0))
+        assert tree.train_rows == size and tree.model.getMinWeightFractionPerNode() == 0
+        models.append(({p.name: v for p, v in tree.model.extractParamMap().items()}, tree.nodes))
+    assert models[0] == models[1]
+
 
-    assert leaves() > 10
-    monkeypatch.setattr(learners, "FREE_GROWTH_ROWS", 100)
-    assert 1 < leaves() <= 10
+def test_the_bound_on_rows_samples_all_partitions_and_scores_every_row(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "_SMALL_PARTITION_ROWS", 300)
+    # The positives come last, and a third of all rows are copies of one negative.
+    examples = spark.range(0, 30_000, 1, 6).selectExpr(
+        "array(double(greatest(id, 10000))) AS features", "int(id >= 22500) AS r_label"
+    )
+    fitting = Fitting(max_train_rows=2000, concurrent_fits=2)
+    first, again = (fit_classifiers(examples, ["r"], LEARNERS[:2], fitting) for _ in range(2))
+    assert 1800 < first[0].train_rows == again[0].train_rows < 2200
+    assert first[0].positives / first[0].train_rows == pytest.approx(0.25, abs=0.04)
+    right = with_predictions(examples, first).where("r_RF_pred = r_label AND r_DT_pred = r_label")
+    assert right.count() > 29_000
+
+
+def test_fits_leave_no_files(spark, train):
+    def files():
+        return {path for path in Path(urlparse(shared_folder(spark)).path).rglob("part-*")}
+
+    before = files()
+    fit_classifiers(train, ["clean"], LEARNERS[:2])
+    assert files() <= before
 
 
 def test_large_models_give_the_same_predictions_in_several_passes(held_out, fitted, monkeypatch):
@@ -241,7 +285,17 @@ def test_two_training_rows_are_enough(spark, other):
     assert score[0, 0] == pytest.approx(with_scores(examples, [forest]).first().r_RF_score)
 
 
-def test_graph_completion_nears_brute_force_and_skips_known_links(spark, fitted, all_pair_scores):
+def test_ceilings_pass_most_pairs_over_but_none_of_the_best(spark, fitted):
+    forest = unpack_forest(spark, fitted["noisy", "RF"].model)
+    words = np.random.default_rng(6).normal(size=(999, 2))
+    exact = forest.scores(words, words)
+    pruned = forest.contenders(words, words, np.ones(exact.shape, bool), np.full((999, 5), -1.0))
+    np.testing.assert_allclose(np.sort(np.nan_to_num(pruned))[:, -5:], np.sort(exact)[:, -5:])
+    assert np.isnan(pruned).mean() > 0.8
+
+
+@pytest.mark.parametrize("leaf_size", [2, 512], ids=["several levels", "one cell"])
+def test_graph_completion_equals_brute_force(spark, fitted, all_pair_scores, leaf_size):
     ranked = {
         a: sorted(WORDS.keys() - {a}, key=lambda b: (-all_pair_scores[a, b], b)) for a in WORDS
     }
@@ -254,15 +308,15 @@ def test_graph_completion_nears_brute_force_and_skips_known_links(spark, fitted,
         ),
         [fitted["noisy", "RF"], fitted["never", "RF"]],
         literal_table(spark, links, "relation string, source_name string, destination_name string"),
-        SearchSettings(k=3, beam=4, slack=0.05),
-        leaf_size=10,
+        k=3,
+        leaf_size=leaf_size,
+        fan_out=8,
     ).collect()
-    hits = 0
-    for relation, source, _, destination, score in rows:
+    for relation, source, rank, destination, score in rows:
         fresh = [b for b in ranked[source] if (source, b) not in known]
         assert relation == "noisy" and destination in fresh
         assert score == pytest.approx(all_pair_scores[source, destination], abs=1e-12)
-        hits += score >= all_pair_scores[source, fresh[:3][-1]] - 0.05
+        assert score == pytest.approx(all_pair_scores[source, fresh[rank - 1]], abs=1e-10)
     places = {(word, rank) for word in WORDS for rank in (1, 2, 3)}
     assert {row[1:3] for row in rows} == places - {("w0", 3)}
-    assert hits / len(rows) >= 0.9
+    assert len({(row.source_name, row.destination_name) for row in rows}) == len(rows)

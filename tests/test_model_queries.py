@@ -1,12 +1,55 @@
 """Held-out accuracy of the model queries, at their full settings, on the stored tables."""
 
+from collections import Counter, defaultdict
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexiloom.catalog import MODELLED_RELATIONS
-from lexiloom.queries import models, steps, streams
+from lexiloom.catalog import MODELLED_RELATIONS, SEMANTIC_RELATIONS
+from lexiloom.models import classifiers, suggestions
+from lexiloom.models.pair_forest import unpack_forest
+from lexiloom.queries import datasets, models, steps, streams
 from lexiloom.queries.inputs import PAIR_LABELS_CTE
-from tests.comparison import assert_matches_sql, run_sql
+from lexiloom.queries.loading import WORD_VECTORS_SQL
+from tests.comparison import assert_matches_sql, assert_rows, run_sql
+
+
+@pytest.fixture(scope="module")
+def stored_rows(small_dir):
+    """The usable feature rows of each split, as SQL reads them."""
+    columns, rows = run_sql(
+        small_dir,
+        f"""SELECT e.*, source_name, destination_name
+            FROM ({models.LABELLED_EXAMPLES_SQL}) e JOIN feature_rows USING (row_no)""",
+    )
+    records = [dict(zip(columns, row)) for row in rows]
+    return {split: [r for r in records if r["split"] == split] for split in ("train", "test")}
+
+
+@pytest.fixture(scope="module")
+def earlier_fits():
+    return {}
+
+
+@pytest.fixture
+def shared_fits(earlier_fits, monkeypatch):
+    """Fit each model once, for all the tests whose queries train on the stored feature rows."""
+    fit = classifiers.fit_classifiers
+
+    def fit_once(train, relations=MODELLED_RELATIONS, learners=(), *_):
+        wanted = [(learner, relation) for learner in learners for relation in relations]
+        if new := list({learner for learner, r in wanted if (learner, r) not in earlier_fits}):
+            keys = [(learner, relation) for learner in new for relation in relations]
+            earlier_fits.update(zip(keys, fit(train, relations, new)))
+        return [earlier_fits[key] for key in wanted]
+
+    monkeypatch.setattr(classifiers, "fit_classifiers", fit_once)
+    monkeypatch.setattr(models, "fit_classifiers", fit_once)
+
+
+def label_counts(rows, relation):
+    return Counter(row[f"{relation}_label"] for row in rows)
 
 
 def f1(cases):
@@ -15,7 +58,7 @@ def f1(cases):
     return 2 * tp / (2 * tp + fp + fn)
 
 
-def test_three_kinds_of_model_predict_ten_relations(spark, small_dir):
+def test_three_kinds_of_model_predict_ten_relations(spark, small_dir, shared_fits):
     predictions = models.features_to_predictions(spark, small_dir)
     labels = [f"{relation}_label" for relation in MODELLED_RELATIONS]
     sql = f"""SELECT * EXCLUDE (split, features) FROM ({models.LABELLED_EXAMPLES_SQL})
@@ -30,6 +73,17 @@ def test_three_kinds_of_model_predict_ten_relations(spark, small_dir):
         assert f1(cases) >= 0.6
 
 
+def test_scorecard_counts_every_test_row(spark, small_dir, shared_fits, stored_rows):
+    rows, pooled = models.classifier_scorecard(spark, small_dir).collect(), defaultdict(Counter)
+    assert len({row[:2] for row in rows}) == len(rows) == 40
+    for row in rows:
+        labels = label_counts(stored_rows["test"], row.relation)
+        assert row.test_rows == row.tp + row.fp + row.fn + row.tn == labels[0] + labels[1]
+        assert row.positives == row.tp + row.fn == labels[1]
+        pooled[row.model].update({(1, 1): row.tp, (0, 1): row.fp, (1, 0): row.fn})
+    assert all(f1(cases.elements()) >= 0.6 for cases in pooled.values())
+
+
 @pytest.mark.parametrize(
     "query, least",
     [
@@ -40,7 +94,7 @@ def test_three_kinds_of_model_predict_ten_relations(spark, small_dir):
         (steps.classify_boosted_trees, 0.6),
     ],
 )
-def test_single_relation_predictions(spark, small_dir, query, least):
+def test_single_relation_predictions(spark, small_dir, shared_fits, query, least):
     assert f1(row[-2:] for row in query(spark, small_dir).collect()) >= least
 
 
@@ -73,12 +127,129 @@ def test_width_study(spark, small_dir):
     assert rows[2].test_f1 >= 0.5
 
 
-def test_forests_rely_on_the_leading_components(spark, small_dir):
+def test_forests_rely_on_the_leading_components(spark, small_dir, shared_fits):
     importance = models.forest_feature_importance(spark, small_dir)
     assert importance.count() == 400
     assert importance.where("component <= 7").agg(F.sum("importance")).first()[0] > 5
 
 
+def test_threshold_curve_falls_from_all_test_rows(spark, small_dir, shared_fits, stored_rows):
+    rows = sorted(models.boosted_threshold_curve(spark, small_dir).collect())
+    labels = label_counts(stored_rows["test"], "r_conseq")
+    assert [row[:3] for row in rows] == [(t, labels[1], labels[0]) for t in range(0, 100, 5)]
+    assert rows[0][3:5] == rows[0][1:3] and (np.diff([row[3:5] for row in rows], axis=0) <= 0).all()
+    assert max(row.f1 for row in rows) >= 0.4
+
+
+def test_setting_search_chooses_once_per_model(spark, small_dir, stored_rows):
+    rows = {row[:2]: row for row in models.classifier_setting_search(spark, small_dir).collect()}
+    labels = label_counts(stored_rows["train"], "r_conseq")
+    assert len(rows) == 6
+    for model in ("RF", "DT", "SVC"):
+        light, full = rows[model, "light"], rows[model, "full"]
+        assert light.train_rows == full.train_rows == labels[0] + labels[1]
+        assert full.chosen == (full.cv_f1 > light.cv_f1) != light.chosen
+        assert min(light.cv_f1, full.cv_f1) > 0.4
+
+
+def test_accuracy_by_familiarity_covers_every_case(spark, small_dir, stored_rows):
+    rows = models.unseen_word_accuracy(spark, small_dir).collect()
+    cases, positives, tp, fp = np.sum([row[1:] for row in rows], axis=0)
+    test = [r for r in stored_rows["test"] if None not in (r["source_name"], r["destination_name"])]
+    labels = sum((label_counts(test, relation) for relation in MODELLED_RELATIONS), Counter())
+    assert {row.familiarity for row in rows} <= {"same_pair", "both_words", "one_word", "none"}
+    assert (cases, positives) == (labels[0] + labels[1], labels[1])
+    assert 2 * tp / (tp + fp + positives) >= 0.6
+
+
+def lowest_hinge_loss(signed):
+    """Minimise the mean of max(0, 1 - signed @ w) by iteratively reweighted least squares."""
+    gaps = np.ones(len(signed))
+    for _ in range(300):
+        spans = np.maximum(np.abs(gaps), 1e-4)
+        scaled = signed.T / spans
+        gaps = 1 - signed @ np.linalg.lstsq(scaled @ signed, scaled @ (1 + spans))[0]
+    return np.maximum(gaps, 0).mean()
+
+
+def test_hyperplanes_come_close_to_the_lowest_loss(spark, small_dir, shared_fits, stored_rows):
+    rows = models.svm_hyperplanes(spark, small_dir).collect()
+    assert sorted(row.relation for row in rows) == sorted(MODELLED_RELATIONS)
+    for row in rows:
+        label = f"{row.relation}_label"
+        known = [each for each in stored_rows["train"] if each[label] is not None]
+        signed = np.array([(2 * r[label] - 1) * np.array([*r["features"], 1]) for r in known])
+        loss = np.maximum(1 - signed @ [*row.coefficients, row.intercept], 0).mean()
+        assert (row.train_rows, row.positives) == (len(known), sum(r[label] for r in known))
+        assert row.hinge_loss == pytest.approx(loss)
+        assert -0.001 <= loss - lowest_hinge_loss(signed) <= 0.02
+
+
+def test_suggestions_rank_twenty_of_all_candidates(spark, small_dir, shared_fits, stored_rows):
+    def pairs(rows, relation, label):
+        labelled = [row for row in rows if row[f"{relation}_label"] == label]
+        names = {(row["source_name"], row["destination_name"]) for row in labelled}
+        return {pair for pair in names if None not in pair}
+
+    found = sorted(models.suggest_missing_relations(spark, small_dir).collect())
+    train, test = stored_rows.values()
+    for relation in MODELLED_RELATIONS:
+        candidates = pairs(test, relation, 0) - pairs(train + test, relation, 1)
+        rows = [row for row in found if row.relation == relation]
+        assert [row.rank for row in rows] == list(range(1, 21))
+        assert rows == sorted(rows, key=lambda row: (-row.score, *row[2:4]))
+        assert all(row[2:4] in candidates and row.candidates == len(candidates) for row in rows)
+
+
+def test_raw_text_to_predictions(spark, small_dir):
+    outcomes = models.dump_to_predictions(spark, small_dir)
+    _, labels = run_sql(
+        small_dir,
+        f"""WITH words AS (SELECT word FROM ({WORD_VECTORS_SQL}))
+            SELECT DISTINCT source_name, destination_name, unnest({list(MODELLED_RELATIONS)}),
+                   least(unnest([{", ".join(MODELLED_RELATIONS)}]), 1)
+            FROM ({datasets.DATASET_SQL})
+            WHERE source_name IN (FROM words) AND destination_name IN (FROM words)""",
+    )
+    assert_rows(outcomes.select(*outcomes.columns[:4]), labels)
+    rows = outcomes.collect()
+    splits = Counter(split for _, _, split in {(*row[:2], row.split) for row in rows})
+    assert splits.total() * 10 == len(rows)
+    assert abs(splits["train"] / splits.total() - 0.8) <= 2 / splits.total() ** 0.5
+    for model in ("rf_pred", "dt_pred", "svc_pred"):
+        assert all((row[model] is None) == (row.split == "train") for row in rows)
+        assert f1((row.label, row[model]) for row in rows) >= 0.6
+
+
+def test_graph_completion_has_the_scores_of_brute_force(spark, small_dir, monkeypatch):
+    complete, inputs = suggestions.complete_graph, []
+
+    def in_many_cells(reduced, forests, known):
+        inputs.extend([reduced.collect(), forests])
+        return complete(reduced, forests, known, leaf_size=24)
+
+    monkeypatch.setattr(suggestions, "complete_graph", in_many_cells)
+    rows = models.complete_graph_over_vocabulary(spark, small_dir).collect()
+    words, forests = inputs
+    place = {word: number for number, (word, _) in enumerate(words)}
+    vectors, exact = np.array([vector for _, vector in words]), {}
+    for forest in forests:
+        exact[forest.relation] = unpack_forest(spark, forest.model).scores(vectors, vectors)
+        np.fill_diagonal(exact[forest.relation], -1)
+    links = """SELECT type_code, s.node_name, d.node_name FROM graph_edges
+               JOIN graph_nodes s ON s.node_id = source_id
+               JOIN graph_nodes d ON d.node_id = destination_id"""
+    for code, source, destination in run_sql(small_dir, links)[1]:
+        if SEMANTIC_RELATIONS.get(code) in exact and {source, destination} <= place.keys():
+            exact[SEMANTIC_RELATIONS[code]][place[source], place[destination]] = -1
+
+    best = {relation: np.sort(scores) for relation, scores in exact.items()}
+    assert len({row[:3] for row in rows}) == len(rows) == 10 * len(words) * 5
+    for relation, source, rank, destination, score in rows:
+        assert abs(score - exact[relation][place[source], place[destination]]) < 1e-10
+        assert abs(score - best[relation][place[source], -rank]) < 1e-10
+
+
 @pytest.mark.parametrize(
     "query, rows",
     [

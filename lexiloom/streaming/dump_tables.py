@@ -21,15 +21,12 @@ _TABLES = {
 }
 
 
-def record_table(
-    spark: SparkSession, output: str, kind: str, key: str | None = None
-) -> UpsertTable:
+def record_table(spark: SparkSession, output: str, kind: str, sort: bool = False) -> UpsertTable:
     """Open the table of one kind of record, in which a key's highest ``line_no`` holds."""
-    name, own_key = _TABLES[kind]
+    name, key = _TABLES[kind]
     schema = f"{SCHEMAS[name]}, line_no bigint"
-    return UpsertTable(
-        spark, child(output, name), schema, lambda rows: latest(rows, key or own_key)
-    )
+    path, order = child(output, name), key if sort else None
+    return UpsertTable(spark, path, schema, lambda rows: latest(rows, key), sorted_by=order)
 
 
 def quarantine_table(spark: SparkSession, output: str) -> UpsertTable:

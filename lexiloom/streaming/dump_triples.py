@@ -1,7 +1,5 @@
 """Keep the semantic triples current while a dump is still arriving."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lexiloom.catalog import END_IDS
 from lexiloom.execution.folders import child
 from lexiloom.execution.joins import lookup
+from lexiloom.execution.literals import literal_table
 from lexiloom.execution.snapshots import materialize
 from lexiloom.execution.threads import map_concurrently
 from lexiloom.operators.triples import Graph, Selection, resolve_triples, semantic_edges
@@ -22,11 +21,13 @@ from lexiloom.sources.dump import (
     parse_dump,
 )
 from lexiloom.sources.quarantine import Screened
+from lexiloom.sources.tables import SCHEMAS
 from lexiloom.streaming.arrivals import for_each_batch
 from lexiloom.streaming.dump_tables import quarantine_table, record_table
 from lexiloom.streaming.upserts import UpsertTable
 
 _TRIPLE = ["edge_id", "source_name", "relation_name", "destination_name", "weight"]
+_EDGE_SCHEMA = f"line_no bigint, {SCHEMAS['graph_edges']}"
 _SCHEMA = (
     "line_no bigint, revision bigint, edge_id bigint, source_name string, relation_name string, "
     "destination_name string, weight double"
@@ -39,6 +40,9 @@ class DumpTriples:
     An edge may come before its nodes, and a later node or relation-type record may rename, admit
     or withdraw it. So all candidate edges are kept, and a batch resolves its own edges plus those
     stored ones that its node and relation-type records touch. No other triple is rewritten.
+
+    Nodes are stored by id, and edges under the id of each end, so a batch reads only the ranges of
+    ids that it names. A batch of edges alone reads no stored edge.
     """
 
     def __init__(
@@ -51,8 +55,11 @@ class DumpTriples:
         self._spark, self._output, self._selection = spark, output, selection
         self._vocabulary = materialize(vocabulary.select("word"))
         self._relation_types = record_table(spark, output, RELATION_TYPE)
-        self._nodes = record_table(spark, output, NODE)
-        self._edges = record_table(spark, output, EDGE, key="line_no")
+        self._nodes = record_table(spark, output, NODE, sort=True)
+        path, schema = child(output, "edge_ends"), f"node_id bigint, {_EDGE_SCHEMA}"
+        self._edge_ends = UpsertTable(
+            spark, path, schema, lambda rows: rows.distinct(), sorted_by="node_id"
+        )
         self._quarantine = quarantine_table(spark, output)
         self._triples = UpsertTable(spark, child(output, "triples"), _SCHEMA, _newest_revision)
 
@@ -69,16 +76,16 @@ class DumpTriples:
         updates = {
             self._relation_types: types,
             self._nodes: nodes,
-            self._edges: edges,
+            self._edge_ends: edges.withColumn("node_id", F.explode(F.array(*END_IDS))),
             self._quarantine: records.set_aside(),
         }
         map_concurrently(self._spark, lambda table: table.upsert(updates[table], batch_id), updates)
 
-        touched = materialize(_touched(self._edges.unmerged(batch_id - 1), nodes, types))
+        touched = self._touched(nodes, types, batch_id - 1)
         affected = edges.unionByName(touched)
         ends = affected.select(F.explode(F.array(*END_IDS)).alias("node_id")).distinct()
         graph = Graph(
-            nodes=self._nodes.read(batch_id, keys=ends),
+            nodes=self._nodes.read(batch_id, ids=ends),
             edges=affected,
             relation_types=self._relation_types.read(batch_id),
             vocabulary=self._vocabulary,
@@ -94,18 +101,19 @@ class DumpTriples:
         """Return the current triples."""
         return self._triples.read().where(F.isnotnull("relation_name")).drop("revision")
 
-
-def _touched(edges: DataFrame, nodes: DataFrame, types: DataFrame) -> DataFrame:
-    """Find the edges that name one of the given nodes or relation types."""
-    changes = {
-        "source_id": nodes.select("node_id"),
-        "destination_id": nodes.select("node_id"),
-        "type_code": types.select("type_code"),
-    }
-    hits = [
-        lookup(edges, keys.toDF(column), column, "left_semi") for column, keys in changes.items()
-    ]
-    return reduce(DataFrame.unionByName, hits).distinct()
+    def _touched(self, nodes: DataFrame, types: DataFrame, through: int) -> DataFrame:
+        """Find, in one scan at most, the stored edges that name one of these nodes or types."""
+        ids = nodes.select("node_id")
+        if through < 0 or (nodes.isEmpty() and types.isEmpty()):
+            return literal_table(self._spark, [], _EDGE_SCHEMA)
+        if types.isEmpty():
+            hits = self._edge_ends.unmerged(through, ids)
+        else:
+            hits = self._edge_ends.unmerged(through)
+            for keys, mark in ((ids, "by_node"), (types.select("type_code"), "by_type")):
+                hits = lookup(hits, keys.withColumn(mark, F.lit(True)), keys.columns, "left")
+            hits = hits.where("by_node OR by_type")
+        return materialize(hits.drop("node_id", "by_node", "by_type").distinct())
 
 
 def _newest_revision(rows: DataFrame) -> DataFrame:

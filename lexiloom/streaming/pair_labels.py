@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexiloom.catalog import PAIR, RELIABLE_WEIGHT
 from lexiloom.execution.folders import child
+from lexiloom.execution.session import OFF_HEAP_STATE, default_settings
 from lexiloom.execution.snapshots import materialize
 from lexiloom.functions.columns import holds
 from lexiloom.operators.triples import (
@@ -31,7 +32,7 @@ class PairLabels:
     """A table below ``output`` with the edge count, top weight and label of each pair and relation.
 
     An edge may be delivered again at any time, so the stream remembers every semantic edge id and
-    sets no watermark. The recommended session settings keep that state in RocksDB, off the heap.
+    sets no watermark. That state lies in RocksDB, off the heap, unless the session names a store.
     """
 
     def __init__(self, spark: SparkSession, output: str, reliable_above: float = RELIABLE_WEIGHT):
@@ -53,7 +54,8 @@ class PairLabels:
 
         semantic = filter_edges_by_type(graph.edges)
         first_deliveries = _thin_out_copies(semantic).dropDuplicates(["edge_id"])
-        return for_each_batch(first_deliveries, self._output, apply_batch, interval)
+        with default_settings(words.sparkSession, OFF_HEAP_STATE):
+            return for_each_batch(first_deliveries, self._output, apply_batch, interval)
 
     def read(self) -> DataFrame:
         """Return the current labels."""

@@ -4,21 +4,26 @@ import math
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexiloom.execution.folders import child, list_names
 from lexiloom.execution.joins import lookup
 from lexiloom.execution.literals import literal_table
+from lexiloom.execution.snapshots import Snapshot
 from lexiloom.sources.versions import VersionedFolder
 
+_ID_RANGES = 32
+
 
 class UpsertTable:
     """Rows are stored per batch, and ``merge`` combines the rows of each key when they are read.
 
     ``merge`` must give the same result however its input is grouped, as taking the newest row or
     summing does. Every ``fan_in`` parts are merged into one, and every ``fan_in`` of those again,
-    so a read opens O(log batches) parts. Superseded parts are skipped but never deleted.
+    so a read opens O(log batches) parts. Superseded parts are skipped but never deleted. Parts that
+    are ``sorted_by`` an integer id let a read of some ids skip the files and pages of the others.
     """
 
     def __init__(
@@ -28,9 +33,10 @@ class UpsertTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         fan_in: int = 16,
+        sorted_by: str | None = None,
     ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._merge, self._fan_in = merge, fan_in
+        self._merge, self._fan_in, self._sorted_by = merge, fan_in, sorted_by
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch. A batch that is already stored is left alone, so a replay is harmless."""
@@ -41,23 +47,28 @@ class UpsertTable:
             self._store(self._scan(first, batch_id), first, batch_id)
             span *= self._fan_in
 
-    def read(self, through: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, through: float = math.inf, ids: DataFrame | None = None) -> DataFrame:
         """Return one row per key, as of the batch ``through`` or else of the newest one.
 
-        Given a table of distinct ``keys``, only their rows are merged.
+        Given one column of distinct ``ids``, only their rows are read and merged.
         """
-        rows = self.unmerged(through)
-        return self._merge(rows if keys is None else lookup(rows, keys, keys.columns, "left_semi"))
+        return self._merge(self.unmerged(through, ids))
 
-    def unmerged(self, through: float = math.inf) -> DataFrame:
-        """Return the stored rows without a shuffle; a key may occur once in every part."""
-        return self._scan(0, through)
+    def unmerged(self, through: float = math.inf, ids: DataFrame | None = None) -> DataFrame:
+        """Return the stored rows, or those of some ``ids``; a key may occur once in every part."""
+        rows = self._scan(0, through)
+        if ids is None:
+            return rows
+        (column,) = ids.columns
+        wanted = Snapshot(ids, low=F.min(column), high=F.max(column))
+        return lookup(rows.where(_near(wanted, column)), wanted.frame, column, "left_semi")
 
     def _store(self, rows: DataFrame, first: int, last: int) -> None:
         part = self._part(first, last)
         if part.current() is None:
+            merged = self._merge(rows.to(StructType.fromDDL(self._schema)))
             with part.new_version() as folder:
-                self._merge(rows.to(StructType.fromDDL(self._schema))).write.parquet(folder)
+                (merged.sort(self._sorted_by) if self._sorted_by else merged).write.parquet(folder)
 
     def _scan(self, start: int, through: float) -> DataFrame:
         """Read the widest finished parts that cover the batches from ``start`` on."""
@@ -76,3 +87,14 @@ class UpsertTable:
 
     def _part(self, first: int, last: int) -> VersionedFolder:
         return VersionedFolder(self._spark, child(self._path, f"batches-{first:09d}-{last:09d}"))
+
+
+def _near(ids: Snapshot, column: str) -> Column:
+    """Cover some ids by a few ranges, as a filter that Parquet can check against its statistics."""
+    near = F.lit(False)
+    if ids.rows:
+        width = (ids.metrics["high"] - ids.metrics["low"]) / _ID_RANGES + 1
+        ranges = ids.frame.groupBy(F.floor(F.col(column) / width)).agg(F.min(column), F.max(column))
+        for _, low, high in ranges.collect():
+            near |= F.col(column).between(low, high)
+    return near

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from lexiloom.catalog import PAIR
 from lexiloom.execution.literals import literal_table
+from lexiloom.execution.session import OFF_HEAP_STATE
 from lexiloom.models.classifiers import load_classifiers, with_scores
 from lexiloom.models.learners import RandomForest
 from lexiloom.operators.features import usable_examples
 from lexiloom.queries import loading, streams
 from lexiloom.queries.inputs import DUMP_CTE, stored_graph, stored_vocabulary
 from lexiloom.sources import versions
-from lexiloom.sources.tables import read_table
+from lexiloom.sources.tables import read_table, table_path
 from lexiloom.streaming.arrivals import arriving_feature_lines, arriving_rows
 from lexiloom.streaming.dump_tables import DumpTables
 from lexiloom.streaming.dump_triples import DumpTriples
@@ -24,6 +25,7 @@ from lexiloom.streaming.pair_labels import PairLabels
 from lexiloom.streaming.pair_scoring import PairScoring
 from lexiloom.streaming.upserts import UpsertTable
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.plans import plan_of, watching_writes
 from tests.samples import awkward_tables, numbered, write_rows
 
 
@@ -100,6 +102,33 @@ def test_later_records_admit_rename_and_withdraw_a_triple(spark, output):
         assert_rows(triples.read().select(*PAIR), expected)
 
 
+def test_a_batch_reads_only_the_stored_edges_near_its_nodes(spark, output, setting):
+    triples = DumpTriples(spark, output, literal_table(spark, ["a"], "word string"))
+
+    def edge_scans(batch_id, line):
+        plans = []
+        with watching_writes(lambda frame: plans.extend(plan_of(frame).splitlines())):
+            triples.apply_batch(numbered(spark, [line]), batch_id)
+        return [step for step in plans if "FileScan" in step and "/edge_ends/" in step]
+
+    with setting("spark.sql.maxMetadataStringLength", "2000"):
+        assert not edge_scans(0, "rid=1|n1=1|n2=2|t=6|w=30")
+        assert not edge_scans(1, "rid=2|n1=2|n2=7|t=6|w=30")
+        (scan,) = edge_scans(2, 'eid=7|n="a"|t=1|w=1')
+    assert "GreaterThanOrEqual(node_id,7), LessThanOrEqual(node_id,7)" in scan
+
+
+def test_edge_ids_are_remembered_off_the_heap_in_a_default_session(spark, awkward_dir, output):
+    plain = spark.newSession()
+    for key in OFF_HEAP_STATE:
+        plain.conf.unset(key)
+    edges = arriving_rows(plain, table_path(awkward_dir, "graph_edges"), "graph_edges")
+    stream = PairLabels(plain, output).start(replace(stored_graph(plain, awkward_dir), edges=edges))
+    stream.awaitTermination()
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert not any(plain.conf.get(key, None) for key in OFF_HEAP_STATE)
+
+
 def test_pair_labels(spark, awkward_dir, inbox, output, run_with_a_crash):
     edges = arriving_rows(spark, str(inbox), "graph_edges")
     graph = replace(stored_graph(spark, awkward_dir), edges=edges)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiloom.catalog import END_IDS, PAIR
-from lexiloom.execution.joins import Lookup, lookup_ends
+from lexiloom.execution.joins import Lookup, lookup, lookup_ends
 from lexiloom.execution.snapshots import Snapshot, materialize
 from lexiloom.functions.columns import as_rows
+from lexiloom.graph.components import connected_components
 
-_PASSES_PER_SNAPSHOT = 3
+_PASSES_PER_CASCADE = 6
 
 
 def core_numbers(pairs: DataFrame) -> DataFrame:
@@ -17,7 +18,8 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     The core number is the largest k for which the word lies in a set of words that each have k
     partners in the set. Starting from the partner counts, every word repeatedly takes the h-index
     of its partners' values, which falls to the core number (Lü, Zhou, Zhang and Stanley, 2016).
-    All values of k settle at once, where peeling would take them one after another.
+    All values of k settle at once, where peeling would take them one after another. A pass asks
+    only the partners of words that just fell, and every few passes whole chains fall together.
     """
     ordered = pairs.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR)
     links = materialize(ordered.where("source_name != destination_name").distinct())
@@ -29,21 +31,53 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
         [{"id": source, "partner": destination}, {"id": destination, "partner": source}]
     )
     arcs = materialize(lookup_ends(links, words.drop("count"), "name").select(both_ways))
-    ask_partners = Lookup(arcs, words, "partner")
-
-    state = Snapshot(words.selectExpr("id", "count AS bound"), sum=F.sum("bound"))
-    previous_sum = None
-    # Bounds never rise, so an unchanged sum means that all of them have settled.
-    while state.metrics["sum"] != previous_sum:
-        bounds, previous_sum = state.frame, state.metrics["sum"]
-        for _ in range(_PASSES_PER_SNAPSHOT):
-            bounds = _h_index(ask_partners.join(bounds.toDF("partner", "bound")))
-        state = state.replace(bounds, sum=F.sum("bound"))
+
+    def advance(state: Snapshot, ceilings: DataFrame) -> Snapshot:
+        lowered = state.frame.join(ceilings, "id", "left").selectExpr(
+            "id", "least(bound, ceiling) AS bound", "if(ceiling < bound, bound, NULL) AS fell_from"
+        )
+        return state.replace(lowered, highest_fall=F.max("fell_from"))
+
+    start = words.selectExpr("id", "count AS bound", "count AS fell_from")
+    state, passes = Snapshot(start, highest_fall=F.max("fell_from")), 0
+    while state.metrics["highest_fall"]:
+        passes += 1
+        ceilings = _h_index(_ask_around_falls(arcs, state.frame))
+        if passes % _PASSES_PER_CASCADE == 0:
+            doomed = _cascade(arcs, state.frame, state.metrics["highest_fall"])
+            ceilings = ceilings.union(doomed).groupBy("id").agg(F.min("ceiling").alias("ceiling"))
+        state = advance(state, ceilings)
     return words.join(state.frame, "id").selectExpr(
         "name AS word", "count AS partners", "int(bound) AS core_number"
     )
 
 
+def _ask_around_falls(arcs: DataFrame, state: DataFrame) -> DataFrame:
+    """Return ``(id, bound)``: all partners' bounds, for the words of which a partner has fallen."""
+    fallen = state.where("fell_from IS NOT NULL").selectExpr("id AS partner")
+    stale = materialize(lookup(arcs, fallen, "partner", "left_semi").select("id").distinct())
+    asking = lookup(arcs, stale, "id", "left_semi")
+    return Lookup(asking, state, "partner", arcs).join(state.selectExpr("id AS partner", "bound"))
+
+
+def _cascade(arcs: DataFrame, state: DataFrame, highest_fall: int) -> DataFrame:
+    """Return ``(id, ceiling)`` for the words that would fall one after another, along a chain.
+
+    A word with bound k needs k partners whose bounds are as high. If it has none to spare, it falls
+    with any of them. So in a connected set of such words with one bound, all fall if one is short.
+    """
+    ends = lookup_ends(arcs.toDF(*END_IDS), state, "id")
+    supports = F.col("destination_bound") >= F.col("source_bound")
+    backing = ends.where(F.col("source_bound") <= highest_fall).groupBy("source_id", "source_bound")
+    counted = backing.agg(F.count_if(supports)).toDF("node_id", "bound", "support")
+    tight = materialize(counted.where("bound > 1 AND support <= bound"))
+    level = ends.where("source_bound = destination_bound").select(*END_IDS)
+    chains = materialize(connected_components(tight, level).join(tight, "node_id"))
+    broken = chains.where("support < bound").select("component_id").distinct()
+    doomed = lookup(chains, broken, "component_id", "left_semi")
+    return doomed.selectExpr("node_id AS id", "bound - 1 AS ceiling")
+
+
 def _h_index(answers: DataFrame) -> DataFrame:
     """Find, per word, the largest h such that h of its partners have a bound of at least h.
 
@@ -54,4 +88,4 @@ def _h_index(answers: DataFrame) -> DataFrame:
     from_the_top = Window.partitionBy("id").orderBy(F.desc("bound"))
     at_least = F.sum("count").over(from_the_top.rowsBetween(Window.unboundedPreceding, 0))
     reached = histogram.select("id", F.least("bound", at_least).alias("bound"))
-    return reached.groupBy("id").agg(F.max("bound").alias("bound"))
+    return reached.groupBy("id").agg(F.max("bound").alias("ceiling"))

@@ -130,21 +130,48 @@ def _relax_and_jump(arcs: DataFrame) -> DataFrame:
     )
 
 
-def common_hypernyms(pairs: DataFrame, nodes: DataFrame, ancestors: DataFrame) -> DataFrame:
+def ancestors_of(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Search upwards from ``(name, node_id)`` rows; return ``(name, ancestor_id, hops)``.
+
+    A name's own nodes are at 0 hops. Only rows that a pass has found or shortened go on, along the
+    links and along jumps of 2, 4, 8, ... links through each node's first parent. So a chain takes
+    logarithmically many passes, and nodes that no name reaches get no list of ancestors.
+    """
+    steps = Snapshot(links.toDF("via_id", "ancestor_id").withColumn("hops", F.lit(1)))
+    first_parents = steps.frame.groupBy("via_id").agg(F.min("ancestor_id").alias("ancestor_id"))
+    jumps, jump_hops, moves = Snapshot(first_parents), 1, steps.frame
+    own = starts.selectExpr("name", "node_id AS ancestor_id", "0 AS hops", "true AS fresh")
+    state = Snapshot(own, fresh=F.count("*"))
+    while state.metrics["fresh"]:
+        frontier = state.frame.where("fresh").drop("fresh").toDF("name", "via_id", "before")
+        offers = expand(frontier, moves, "via_id").selectExpr(
+            "name", "ancestor_id", "before + hops AS offered"
+        )
+        best = (
+            offers.unionByName(state.frame, allowMissingColumns=True)
+            .groupBy("name", "ancestor_id")
+            .agg(F.min("hops").alias("known"), F.min(F.least("hops", "offered")).alias("hops"))
+        )
+        marked = best.selectExpr("name", "ancestor_id", "hops", "NOT hops <=> known AS fresh")
+        state = state.replace(marked, fresh=F.count_if("fresh"))
+        if state.metrics["fresh"] and jumps.rows and 2 * jump_hops <= steps.rows:
+            twice = lookup(jumps.frame.toDF("start_id", "via_id"), jumps.frame, "via_id")
+            jumps = Snapshot(twice.selectExpr("start_id AS via_id", "ancestor_id"))
+            jump_hops *= 2
+            moves = moves.union(jumps.frame.withColumn("hops", F.lit(jump_hops)))
+    return state.frame.drop("fresh")
+
+
+def common_hypernyms(pairs: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each distinct name pair the node that both names reach in the fewest hops together.
 
-    ``ancestors`` is the ``closure``. A name stands for all nodes that bear it. The lowest id wins
-    a tie, and a pair without a shared hypernym gets nulls. Each pair walks the shorter of its two
-    ancestor lists and probes the other.
+    A name stands for all nodes that bear it. The lowest id wins a tie, and a pair without a shared
+    hypernym gets nulls. Each pair walks the shorter of its two ancestor lists and probes the other.
     """
     pairs = materialize(pairs.select(*PAIR).dropna().distinct())
     names = pairs.select(F.explode(F.array(*PAIR)).alias("name")).distinct()
     bearers = lookup(nodes.selectExpr("node_name AS name", "node_id"), names, "name", "left_semi")
-    own = bearers.selectExpr("name", "node_id AS ancestor_id", "0 AS hops")
-    above = expand(bearers, ancestors, "node_id").select(*own.columns)
-    reached = materialize(
-        own.union(above).groupBy("name", "ancestor_id").agg(F.min("hops").alias("hops"))
-    )
+    reached = ancestors_of(bearers, links)
 
     swap = F.col("source_count") > F.col("destination_count")
     source, destination = map(F.col, PAIR)

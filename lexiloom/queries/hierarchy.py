@@ -93,7 +93,7 @@ SELECT node_id, group_id, group_size, group_links FROM members JOIN inside USING
 def pair_common_hypernym(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each dataset pair its nearest shared hypernym and both words' distances to it."""
     pairs, nodes = stored_pairs(spark, data_dir), stored_nodes(spark, data_dir)
-    return hierarchy.common_hypernyms(pairs, nodes, isa_closure(spark, data_dir))
+    return hierarchy.common_hypernyms(pairs, nodes, _links(spark, data_dir))
 
 
 COMMON_HYPERNYM_SQL = f"""

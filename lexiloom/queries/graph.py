@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexiloom.catalog import SEMANTIC_CODES
 from lexiloom.graph import curation, profile, sketches
+from lexiloom.graph.chain_rules import chain_rules
 from lexiloom.graph.components import connected_components
 from lexiloom.graph.cores import core_numbers
 from lexiloom.graph.pagerank import pagerank
@@ -175,6 +176,30 @@ FROM support ANTI JOIN graph_edges USING (source_id, destination_id, type_code)
 """
 
 
+def relation_chain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover which chains of two relations imply a third, and how reliably."""
+    return chain_rules(stored_edges(spark, data_dir))
+
+
+CHAIN_RULES_SQL = f"""
+WITH links AS (
+    SELECT DISTINCT source_id AS x, destination_id AS z, type_code AS implied_code FROM graph_edges
+    WHERE {IS_SEMANTIC} AND weight > 50 AND source_id <> destination_id
+),
+chains AS (
+    SELECT *, count(*) OVER (PARTITION BY first_code, second_code) AS chained_pairs
+    FROM (
+        SELECT DISTINCT a.implied_code AS first_code, b.implied_code AS second_code, a.x, b.z
+        FROM links a JOIN links b ON b.x = a.z WHERE a.x <> b.z
+    )
+)
+SELECT first_code, second_code, implied_code, chained_pairs, count(*) AS confirmed_pairs,
+       count(*) / chained_pairs AS confidence, count(*) / any_value(all_links) AS coverage
+FROM chains JOIN (SELECT *, count(*) OVER (PARTITION BY implied_code) AS all_links FROM links)
+USING (x, z) GROUP BY first_code, second_code, implied_code, chained_pairs
+"""
+
+
 def semantic_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the graph into connected regions, showing islands cut off from the main network."""
     edges = semantic_edges(stored_edges(spark, data_dir))

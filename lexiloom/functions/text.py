@@ -3,6 +3,7 @@
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,12 +32,16 @@ def unquote(value: Column) -> Column:
 def fold(text: Column) -> Column:
     """Strip ASCII spaces, compose to Unicode NFC and lower-case, keeping the accents.
 
-    Spark SQL has no Unicode normalisation, so this runs in Python on Arrow batches.
+    Spark SQL has no Unicode normalisation. Plain Latin text needs none; only the rest is handed to
+    Python, on Arrow batches.
     """
 
     @F.arrow_udf("string")
     def compose_and_lower(texts: pa.Array) -> pa.Array:
-        folded = [each and unicodedata.normalize("NFC", each).lower() for each in texts.to_pylist()]
-        return pa.array(folded, texts.type)
+        given = texts.drop_null().to_pylist()
+        folded = [unicodedata.normalize("NFC", each).lower() for each in given]
+        return pc.replace_with_mask(texts, texts.is_valid(), pa.array(folded, texts.type))
 
-    return compose_and_lower(F.trim(text))
+    trimmed = F.trim(text)
+    beyond_latin = F.when(trimmed.rlike(r"[^\x00-\xff]"), trimmed)
+    return F.coalesce(compose_and_lower(beyond_latin), F.lower(trimmed))

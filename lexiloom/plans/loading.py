@@ -7,7 +7,6 @@ lines go to ``<output>/quarantine`` with their line numbers or, with ``strict``,
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexiloom.catalog import PROFILED_RELATIONS, VECTOR_WIDTH
 from lexiloom.execution.folders import require_new
@@ -15,13 +14,13 @@ from lexiloom.execution.partitions import spread
 from lexiloom.execution.threads import map_concurrently
 from lexiloom.functions.labels import label_count
 from lexiloom.plans.results import JobResult, quarantine_path
-from lexiloom.sources.dump import EDGE, KINDS, NODE, RELATION_TYPE, TABLE_SHAPES, latest, parse_dump
+from lexiloom.sources.dump import EDGE, KINDS, NODE, RELATION_TYPE, TABLE_SHAPES, parse_dump
 from lexiloom.sources.feature_files import parse_feature_lines, scan_feature_lines
 from lexiloom.sources.lines import scan_lines
 from lexiloom.sources.quarantine import Screened
 from lexiloom.sources.splits import SplitPaths
 from lexiloom.sources.tables import table_path, write_table
-from lexiloom.sources.word_vectors import ingest_vocabulary, parse_word_vectors
+from lexiloom.sources.word_vectors import ingest_vocabulary, parse_word_vectors, without_superseded
 
 TABLE_NAMES = {RELATION_TYPE: "relation_types", NODE: "graph_nodes", EDGE: "graph_edges"}
 
@@ -39,10 +38,9 @@ def screen_word_vectors(
 ) -> JobResult:
     """Parse a word-vector file in one pass, into a stored ``(word, vector, line_no)`` table."""
     parsed = parse_word_vectors(spread(scan_lines(spark, vectors)), width)
-    # Each bad line is a key of its own, so that it neither replaces a good line nor gets lost.
-    keyed = parsed.withColumn("bad_line", F.when(F.isnotnull("reason"), F.col("line_no")))
-    lines = Screened(latest(keyed, "word", "bad_line"), quarantine_path(output, "vectors"), strict)
-    return JobResult(lines.accepted().select("word", "vector", "line_no"), lines.rejected)
+    lines = Screened(parsed, quarantine_path(output, "vectors"), strict)
+    words = without_superseded(lines.accepted().select("word", "vector", "line_no"))
+    return JobResult(words, lines.rejected)
 
 
 def load_dump(

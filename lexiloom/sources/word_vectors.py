@@ -2,14 +2,18 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloom.catalog import VECTOR_WIDTH
+from lexiloom.execution.folders import require_new
+from lexiloom.execution.joins import lookup
+from lexiloom.execution.literals import literal_table
+from lexiloom.execution.snapshots import Snapshot, materialize
 from lexiloom.functions.columns import evaluated_once
 from lexiloom.functions.text import INTEGER, NUMBER, matches
 from lexiloom.functions.vectors import is_complete
-from lexiloom.sources.dump import latest
+from lexiloom.sources.lines import scan_lines
 from lexiloom.sources.quarantine import OnMalformed, well_formed
 
 
@@ -26,6 +30,12 @@ def ingest_vocabulary(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_words(spark: SparkSession, path: str) -> DataFrame:
+    """List the distinct words of a vector file in one pass, without numbering its lines."""
+    words = _with_word(scan_lines(spark, path, numbered=False))
+    return words.where(F.col("word") != "").select("word").distinct()
+
+
 def parse_word_vectors(lines: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """Parse every line but the headers into ``(line_no, word, vector, line, reason)``.
 
@@ -48,9 +58,32 @@ def parse_word_vectors(lines: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame
 def ingest_word_vectors(
     lines: DataFrame, width: int = VECTOR_WIDTH, on_malformed: OnMalformed = "fail"
 ) -> DataFrame:
-    """Read ``(word, vector, line_no)``; the last well-formed line of a word holds."""
+    """Parse and store ``(word, vector, line_no)``; the last well-formed line of a word holds."""
     parsed = well_formed(parse_word_vectors(lines, width), on_malformed)
-    return latest(parsed.select("word", "vector", "line_no"), "word")
+    return without_superseded(materialize(parsed.select("word", "vector", "line_no")))
+
+
+def without_superseded(stored: DataFrame) -> DataFrame:
+    """Keep each word's last line. The others are found by their numbers, so no vector is sorted."""
+    numbers = stored.select("word", "line_no")
+    repeated = numbers.groupBy("word").agg(F.max("line_no").alias("last"), F.count("*").alias("n"))
+    earlier = lookup(numbers, repeated.where("n > 1"), "word").where("line_no < last")
+    superseded = Snapshot(earlier.select("line_no"))
+    if not superseded.rows:
+        return stored
+    return lookup(stored, superseded.frame, "line_no", "left_anti").select(*stored.columns)
+
+
+def write_word_vectors(vectors: DataFrame, path: str, width: int = VECTOR_WIDTH) -> None:
+    """Write a stored ``(word, vector)`` table as a new folder of text files, losing no digit.
+
+    The first file holds the header, so that the files in name order are one vector file.
+    """
+    spark = vectors.sparkSession
+    require_new(spark, path)
+    header = literal_table(spark, [[f"{vectors.count()} {width}"]], "line string")
+    lines = vectors.select(F.concat_ws(" ", "word", F.col("vector").cast("array<string>")))
+    header.union(lines).write.text(path)
 
 
 def _with_word(lines: DataFrame) -> DataFrame:

@@ -6,14 +6,19 @@ import numpy as np
 import pytest
 
 from lexiloom.execution.literals import literal_table
+from lexiloom.models import search
 from lexiloom.models.clusters import cluster_words
 from lexiloom.models.neighbours import nearest_words
 from lexiloom.models.projection import explained_variance, reduce_vectors
 from lexiloom.models.search import SearchSettings
-from lexiloom.models.word_index import build_index
-from lexiloom.plans.features import REDUCED_VIEW
+from lexiloom.models.word_index import best_targets, build_index
+from lexiloom.plans.features import REDUCED_VIEW, retrofit_word_vectors
 from lexiloom.queries import vectors as queries
+from lexiloom.queries.inputs import PAIR_LABELS_CTE
 from lexiloom.queries.loading import WORD_VECTORS_SQL
+from lexiloom.sources.lines import scan_lines
+from lexiloom.sources.tables import table_path
+from lexiloom.sources.word_vectors import ingest_word_vectors
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
 
 
@@ -71,6 +76,34 @@ def test_explained_variance(spark, small_dir):
     assert_rows(queries.vector_explained_variance(spark, small_dir), expected)
 
 
+def test_retrofitted_vectors_solve_their_equations_and_can_be_read_back(spark, small_dir, output):
+    vectors = read_vectors(small_dir)
+    place, originals = {word: n for n, word in enumerate(vectors)}, np.array([*vectors.values()])
+    linked = np.zeros((len(place), len(place)))
+    sql = f"WITH {PAIR_LABELS_CTE} FROM pair_labels WHERE split = 'train' AND class = 1"
+    for _, a, b, *_ in run_sql(small_dir, sql)[1]:
+        if a != b and {a, b} <= place.keys():
+            linked[place[a], place[b]] = linked[place[b], place[a]] = 1
+    partners = linked.sum(axis=1)
+    means = linked / np.maximum(partners, 1)[:, None] + np.diag(partners == 0)
+    solved = originals
+    for _ in range(60):
+        solved = (originals + means @ solved) / 2
+
+    inputs = (table_path(small_dir, table) for table in ("pair_rows", "vector_lines"))
+    rows = retrofit_word_vectors(spark, *inputs, output).rows.collect()
+    rows.sort(key=lambda row: place[row.word])
+    assert [row.partners for row in rows] == partners.tolist()
+    np.testing.assert_allclose([row.vector for row in rows], solved, atol=1e-9, rtol=0)
+    shifts = np.linalg.norm(solved - originals, axis=1)
+    np.testing.assert_allclose([row.shift for row in rows], shifts, atol=1e-9, rtol=0)
+
+    lines = scan_lines(spark, f"{output}/vectors")
+    assert lines.where("line_no = 1").first().line == f"{len(rows)} 300"
+    read_back = ingest_word_vectors(lines).select("word", "vector").collect()
+    assert dict(read_back) == {row.word: row.vector for row in rows}
+
+
 def test_vectors_without_variance(spark):
     one = vector_table(spark, {"un": np.ones(300)})
     assert explained_variance(one).collect() == []
@@ -136,11 +169,20 @@ def test_nearest_words_of_the_stored_vectors(spark, small_dir):
     assert checked_recall(rows, read_vectors(small_dir), 10) >= 0.9
 
 
-def test_the_beam_widens_until_structureless_vectors_reach_the_recall(spark):
+def test_the_beam_widens_over_new_cells_until_noise_reaches_the_recall(spark, monkeypatch):
+    walks = []
+
+    def note_visits(visits, *arguments):
+        if dict(visits.dtypes)["cell"] == "string":
+            walks.append(visits.select("word", "cell").collect())
+        return best_targets(visits, *arguments)
+
+    monkeypatch.setattr(search, "best_targets", note_visits)
     noise = np.random.default_rng(1).normal(size=(1500, 24))
     vectors = {f"w{i}": vector for i, vector in enumerate(noise)}
     found = nearest_words(vector_table(spark, vectors), SearchSettings(k=10, beam=8), leaf_size=40)
     assert checked_recall(found.collect(), vectors, 10) >= 0.85
+    assert len(walks) > 1 and len(set().union(*walks)) == sum(map(len, walks))
 
 
 def test_fewer_words_than_neighbours(spark):
@@ -166,6 +208,7 @@ def test_index_cells_stay_bounded_when_a_third_of_the_vectors_are_equal(spark):
         queries.vector_explained_variance,
         queries.approx_nearest_words,
         queries.word_clusters,
+        queries.retrofit_word_vectors,
     ],
 )
 def test_no_vectors_give_no_rows(spark, empty_dir, query):

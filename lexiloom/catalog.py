@@ -89,6 +89,8 @@ REDUCED_WIDTH = 20
 
 TRAIN, TEST = SPLITS = ("train", "test")
 TRAIN_SHARE = 0.8
+# Pairs need both words on one side, so this share of the words keeps the pairs near 80 to 20.
+TRAIN_WORD_SHARE = 2 / 3
 SEED = 1
 
 # The two ends of an edge or word pair, and the columns that describe them.

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiloom import catalog
-from lexiloom.catalog import PAIR, TEST, TRAIN
+from lexiloom.catalog import ENDS, PAIR, TEST, TRAIN
 from lexiloom.execution.joins import lookup
 from lexiloom.execution.snapshots import Snapshot
 from lexiloom.functions.columns import holds, named, share_within, uniform_draw
 from lexiloom.functions.labels import label_class, label_column
 
+LOST = "lost"
+
 
 def store_with_relations(
     triples: DataFrame, keep: Sequence[str] = ()
@@ -75,14 +77,16 @@ def label_by_weight(
     triples: DataFrame,
     relations: Sequence[str] = catalog.MODELLED_RELATIONS,
     above: float = catalog.RELIABLE_WEIGHT,
+    absent: int | None = 0,
 ) -> DataFrame:
     """Label a pair 1 for each relation that has an edge above the bound, and 0 for the others.
 
-    Pairs with weak edges only stay, as the dataset's negative examples.
+    Pairs with weak edges only stay, as the dataset's negative examples. A relation of which a pair
+    has no edge at all is labelled ``absent``.
     """
-    reliable = holds(F.col("weight") > above)
+    reliable = holds(F.col("weight") > above).cast("int")
     labels = [
-        F.max((reliable & (F.col("relation_name") == relation)).cast("int")).alias(column)
+        F.max(F.when(F.col("relation_name") == relation, reliable).otherwise(absent)).alias(column)
         for relation, column in relation_columns(relations).items()
     ]
     return triples.groupBy(*PAIR).agg(*labels)
@@ -123,6 +127,21 @@ def split_train_test(
     raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
 
 
+def split_by_word(
+    pairs: DataFrame, word_share: float = catalog.TRAIN_WORD_SHARE, seed: int = catalog.SEED
+) -> DataFrame:
+    """Give each word a side, and set ``split`` to a pair's side, or to ``lost`` if it has two.
+
+    A word's ``source_side`` or ``destination_side`` depends on the seed and the word alone, with
+    null as a word of its own. So train and test share no word, and nothing is shuffled.
+    """
+    for end, name in zip(ENDS, PAIR):
+        sided = split_train_test(pairs, word_share, seed, by=[name])
+        pairs = sided.withColumn(f"{end}_side", F.col("split"))
+    agreed = F.col("source_side") == F.col("destination_side")
+    return pairs.withColumn("split", F.when(agreed, F.col("source_side")).otherwise(LOST))
+
+
 def binarize_labels(
     pairs: DataFrame, relations: Sequence[str] = catalog.MODELLED_RELATIONS, only: int | None = None
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from lexiloom.functions.labels import plain_name
 from lexiloom.operators import pairs
 from lexiloom.operators.triples import Selection
 from lexiloom.plans.dataset import build_dataset, build_published_dataset, resplit_dataset
-from lexiloom.queries.inputs import DUMP_TRIPLES_CTE, TRIPLES_CTE, stored_triples
+from lexiloom.plans.revisions import refresh_dataset, resplit_by_word
+from lexiloom.queries.inputs import DUMP_TRIPLES_CTE, PAIR_LABELS_CTE, TRIPLES_CTE, stored_triples
 from lexiloom.sources.tables import table_path, write_table
 
 _ALL_RELATIONS = sorted(SEMANTIC_RELATIONS.values())
@@ -147,3 +148,42 @@ def split_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "resplit")
     resplit = resplit_dataset(spark, table_path(data_dir, "pair_rows"), output).rows
     return resplit.select("row_no", *PAIR, F.col("split").alias("new_split"))
+
+
+def split_by_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the pair dataset so that train and test share no word, and show the rows lost to it."""
+    output = scratch_path(spark, "sides")
+    rows = resplit_by_word(spark, table_path(data_dir, "pair_rows"), output).rows
+    return rows.selectExpr("row_no", *PAIR, "source_side", "destination_side", "split AS new_split")
+
+
+def refresh_dataset_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the pair dataset from the newer dump, and name the labels that changed."""
+    old, output = table_path(data_dir, "pair_rows"), scratch_path(spark, "refreshed")
+    rows = refresh_dataset(spark, old, *_text_inputs(data_dir), output).rows
+    return rows.withColumn("changed", F.col("changes.relation")).drop("changes")
+
+
+# This states all columns but the split, which is pseudo-random for new pairs.
+REFRESHED_DATASET_SQL = f"""
+WITH {DUMP_TRIPLES_CTE}, {PAIR_LABELS_CTE},
+old_labels AS (
+    SELECT source_name, destination_name, relation, max(split) AS old_split, max(class) AS old_label
+    FROM pair_labels WHERE source_name <> '' AND destination_name <> '' GROUP BY ALL
+),
+dump_labels AS (
+    SELECT source_name, destination_name, relation,
+           max((weight > 50)::INT) FILTER (relation_name = relation) AS dump_label
+    FROM (SELECT *, unnest({list(MODELLED_RELATIONS)}) AS relation FROM named_edges)
+    WHERE relation_name IN {MODELLED_RELATIONS} GROUP BY ALL
+),
+cells AS (
+    SELECT *, coalesce(dump_label, if(old_split IS NULL, 0, old_label)) AS label
+    FROM old_labels FULL JOIN dump_labels USING (source_name, destination_name, relation)
+)
+SELECT source_name, destination_name, old_split,
+       {", ".join(f"max(label) FILTER (relation = '{r}') AS {r}" for r in MODELLED_RELATIONS)},
+       coalesce(list(relation ORDER BY relation)
+           FILTER (old_split IS NOT NULL AND label IS DISTINCT FROM old_label), []) AS changed
+FROM cells GROUP BY source_name, destination_name, old_split
+"""

@@ -89,6 +89,20 @@ def span_hashes(data: bytes, starts: np.ndarray, stops: np.ndarray, seed: int =
     return np.fromiter(map(xxh64_intdigest, spans, repeat(seed)), np.uint64, len(starts))
 
 
+def stir(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of 64-bit integers, as one step of a hash."""
+    product = values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (product ^ (product >> 32)).view(np.int64)
+
+
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """Hash every ``width`` consecutive values."""
+    hashes = np.ones(max(len(values) - width + 1, 0), np.int64)
+    for offset in range(width):
+        hashes = stir(hashes + values[offset : offset + len(hashes)])
+    return hashes
+
+
 def as_strings(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
     """Cut bytes into an Arrow array at ``bounds``."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
@@ -127,6 +141,15 @@ class Words:
         """Give equal words, and only those, equal numbers."""
         return dense_ids(as_strings(self._spaced, self._starts))[0]
 
+    def sketches(self) -> np.ndarray:
+        """Give equal words equal numbers, in any batch, from their length and their two ends."""
+        lengths = np.diff(self._starts)
+        padded = np.append(self._spaced, np.zeros(8, np.uint8))
+        eights = np.ndarray(len(self._spaced), np.int64, padded, strides=1)
+        head = eights[self._starts[:-1]] << 8 * np.maximum(8 - lengths, 0)
+        tail = eights[np.maximum(self._starts[1:] - 8, 0)] * (lengths > 8)
+        return stir(stir(head) + tail) + lengths
+
     def hashes(self, first: np.ndarray, length: np.ndarray | int, seed: int = 0) -> np.ndarray:
         """Hash the phrases of ``length`` words from each ``first`` on, joined by spaces."""
         stops = self._starts[first + length] - 1

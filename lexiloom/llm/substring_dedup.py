@@ -6,7 +6,7 @@ would be quadratic, and nearly always in vain. So the corpus is cut into overlap
 which all windows have the same smallest phrase hash, their *route*, and a block is all passages of
 some routes. Equal windows have equal routes, so no other block can give a passage a long factor.
 
-Only hashes are shuffled to learn which routes occur twice, and only those passages' words follow.
+Only hashes are shuffled to learn which routes documents share, and only their words follow.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiloom.llm.arrays import (
-    SLICE_BYTES,
     Words,
     bounds_of,
     covered,
@@ -30,6 +29,7 @@ from lexiloom.llm.arrays import (
     sliding_min,
     text_bytes,
     text_slices,
+    window_hashes,
 )
 from lexiloom.llm.documents import unpack_rows
 
@@ -43,8 +43,11 @@ _LAST_RANK = 2**63 - 1
 _DOC = ["rank", "text_hash"]
 _SPANS = "rank bigint, text_hash bigint, first int, length int"
 _PASSAGES = f"{_SPANS}, route bigint, words string"
+_ANNOUNCEMENTS = "rank long, text_hash long, number int, route long, shared boolean, repeat int"
+# Fewer bits shuffle better; two phrases with one route cost a needless parse and nothing else.
+_UNUSED_ROUTE_BITS = 16
+_REPEATS_IN_BATCH = 64
 _COMPARED_AT_ONCE = np.arange(24)
-_WINDOW_BASE = np.int64(0x2545F4914F6CDD1D)
 
 
 def remove_repeated_substrings(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -59,33 +62,37 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    # Keys that cannot be null add no filter, so both joins below share one shuffle of the texts.
-    texts = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)).alias("rank"),
-        F.xxhash64("text").alias("text_hash"),
-        F.struct("*").alias("row"),
-    )
-    spans = duplicate_spans(texts.select(*_DOC, "row.text"), window)
+    texts = _keyed(docs)
+    spans = _duplicate_spans(texts, _Router(window).without_crowds(docs))
     gathered = spans.groupBy(*_DOC).agg(F.collect_set(F.struct("first", "length")).alias("spans"))
     cut = texts.join(gathered, _DOC, "left").select("row", _cut("row.text", "spans").alias("cut"))
     names = ("text", "n_words", "n_removed", "removed_spans")
     return unpack_rows(cut, **{name: F.col("cut")[name] for name in names})
 
 
-def duplicate_spans(texts: DataFrame, window: int) -> DataFrame:
-    """Factor ``(rank, text_hash, text)`` rows into ``(rank, text_hash, first, length)`` spans."""
-    router = _Router(window).without_crowds(texts)
-    routed = texts.mapInArrow(router.announce, f"{_SPANS}, route bigint, repeat int")
-    meetings = F.count("*").over(Window.partitionBy("route", "repeat"))
-    shared = routed.withColumn("meetings", meetings).where("meetings > 1 OR repeat > 0")
-    wanted = shared.groupBy(*_DOC).agg(
-        F.collect_set(F.struct("first", "length", "route")).alias("passages")
-    )
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Return ``(rank, text_hash, row)``. Unless ids repeat, the hash is 0 and weighs nothing.
+
+    Keys that cannot be null add no filter to a join, so both joins share one shuffle of the rows.
+    """
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)).alias("rank")
+    unique = docs.groupBy(rank).count().where("count > 1").isEmpty()
+    text_hash = F.xxhash64("text").bitwiseAND(0 if unique else -1)
+    return docs.select(rank, text_hash.alias("text_hash"), F.struct("*").alias("row"))
+
+
+def _duplicate_spans(texts: DataFrame, router: "_Router") -> DataFrame:
+    """Factor keyed rows into ``(rank, text_hash, first, length)`` spans."""
+    routed = texts.select(*_DOC, "row.text").mapInArrow(router.announce, _ANNOUNCEMENTS)
+    meeting = Window.partitionBy("route", "repeat")
+    ranks_differ = F.min("rank").over(meeting) < F.max("rank").over(meeting)
+    shared = routed.withColumn("shared", F.max("shared").over(meeting) | ranks_differ)
+    wanted = shared.where("shared").groupBy(*_DOC).agg(F.collect_set("number").alias("numbers"))
 
     def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _whole_routes(batches):
             yield block.filter(block["words"].is_null()).drop_columns(["route", "words"])
-            yield _factor_spans(block.filter(block["words"].is_valid()), window)
+            yield _factor_spans(block.filter(block["words"].is_valid()), router.window)
 
     return (
         texts.join(wanted, _DOC)
@@ -107,10 +114,11 @@ class _Router:
         """Return a router that splits the routes of stock phrases, which would fill one block."""
 
         def wordings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, words in _tokenized(batches):
-                _, first, length, route = self.passages(words)
-                wording = words.hashes(first, length).view(np.int64)
-                yield pa.record_batch({"route": route, "wording": wording})
+            for batch in batches:
+                for _, words in _tokenized(batch, batch["text"]):
+                    _, first, length, route = self.passages(words)
+                    wording = words.hashes(first, length).view(np.int64)
+                    yield pa.record_batch({"route": route, "wording": wording})
 
         sample = texts.select("text").sample(SAMPLE_FRACTION, seed=0)
         counts = sample.mapInArrow(wordings, "route bigint, wording bigint").distinct()
@@ -121,64 +129,70 @@ class _Router:
     def passages(self, words: Words) -> tuple[np.ndarray, ...]:
         """Return the text, first word, number of words and route of every passage."""
         phrase = max(1, self.window * 2 // 5)
-        every = np.arange(max(words.bounds[-1] - phrase + 1, 0))
-        minima = sliding_min(words.hashes(every, phrase), self.window - phrase + 1)
+        minima = sliding_min(window_hashes(words.sketches(), phrase), self.window - phrase + 1)
         counts = np.maximum(words.counts - self.window + 1, 0)
         starts, owners = ranges(words.bounds[:-1], counts), owners_of(counts)
-        routes = minima[starts].view(np.int64)
+        routes = minima[starts] << _UNUSED_ROUTE_BITS
         split = pc.is_in(routes, pa.array(self.crowded)).to_numpy(zero_copy_only=False)
         routes[split] = words.hashes(starts[split], self.window).view(np.int64)
         first, windows = runs(routes, owners)
         return owners[first], starts[first], windows + self.window - 1, routes[first]
 
     def announce(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """List all passages, without their words.
+        """List the route of every passage, and its ``number`` within its text.
 
-        Of a route that repeats in a batch, two passages are enough to tell the other batches. The
-        rest get a ``repeat`` number above 0, which spreads them over the tasks.
+        Where a batch sees for itself that a route is ``shared``, one passage is enough to tell the
+        other batches. The rest get a ``repeat`` above 0, which spreads them over the tasks.
         """
-        for batch in batches:
+        for batch in filter(len, batches):
             listed = []
-            for rows, words in _tokenized([batch]):
-                owners, first, length, route = self.passages(words)
-                spans = _spans(rows, owners, first - words.bounds[owners], length)
-                listed.append(spans.append_column("route", pa.array(route)))
-            if listed:
-                passages = pa.concat_batches(listed)
-                routes = passages["route"].to_numpy()
-                order, repeat = np.argsort(routes), np.empty(len(routes), np.int32)
-                repeat[order] = np.maximum(ranges(-1, runs(routes[order])[1]), 0)
-                yield passages.append_column("repeat", pa.array(repeat))
+            for rows, words in _tokenized(batch, batch["text"]):
+                owners, _, _, routes = self.passages(words)
+                numbers = ranges(0, np.bincount(owners)).astype(np.int32)
+                listed.append(_with(rows.select(_DOC).take(owners), number=numbers, route=routes))
+            passages = pa.concat_batches(listed)
+            order = np.argsort(passages["route"].to_numpy())
+            routes, ranks = (passages[name].to_numpy()[order] for name in ("route", "rank"))
+            starts, counts = runs(routes)
+            ranks_differ = np.minimum.reduceat(ranks, starts) < np.maximum.reduceat(ranks, starts)
+            shared, repeat = np.empty(len(order), bool), np.empty(len(order), np.int32)
+            shared[order] = np.repeat(ranks_differ | (counts > _REPEATS_IN_BATCH), counts)
+            repeat[order] = ranges(0, counts)
+            yield _with(passages, shared=shared, repeat=repeat * shared)
 
     def extract(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut out each text's wanted ``passages``, and parse them against each other first.
+        """Cut out the passages with the wanted ``numbers``, and parse them against each other.
 
         A passage that is a single factor is settled, and no other needs it as a reference. It
         travels on without its words, by a route of its own, so that copies never meet in one task.
         """
-        for rows, words in _tokenized(batches, 4 * SLICE_BYTES):
-            owners = owners_of(rows["passages"].value_lengths().to_numpy())
-            first, length, route = (x.to_numpy() for x in rows["passages"].flatten().flatten())
-            spans = _spans(rows, owners, first, length)
-            phrases = words.phrases(words.bounds[owners] + first, length)
-            parsed, _, matched = _factor(Words(phrases), spans["rank"].to_numpy(), self.window)
-            settled = np.zeros(len(spans), bool)
-            settled[parsed[matched == length[parsed]]] = True
-            route = np.where(settled, route ^ spans["rank"].to_numpy(), route)
-            unsettled = pc.if_else(settled, None, phrases)
-            yield spans.append_column("route", pa.array(route)).append_column("words", unsettled)
-
-
-def _tokenized(batches, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for batch in batches:
-        for part in text_slices(batch["text"], limit):
-            yield batch[part], Words(batch["text"][part])
+        for batch in batches:
+            for rows, words in _tokenized(batch, batch["row"].field("text")):
+                passages = np.stack(self.passages(words))
+                owners = owners_of(rows["numbers"].value_lengths().to_numpy())
+                wanted = np.searchsorted(passages[0], owners) + rows["numbers"].flatten().to_numpy()
+                _, first, length, route = passages[:, wanted]
+                spans = _spans(rows, owners, first - words.bounds[owners], length)
+                phrases, ranks = words.phrases(first, length), spans["rank"].to_numpy()
+                parsed, _, matched = _factor(Words(phrases), ranks, self.window)
+                settled = np.zeros(len(spans), bool)
+                settled[parsed[matched == length[parsed]]] = True
+                route = np.where(settled, ranks ^ spans["text_hash"].to_numpy(), route)
+                yield _with(spans, route=route, words=pc.if_else(settled, None, phrases))
+
+
+def _tokenized(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for part in text_slices(texts):
+        yield batch[part], Words(texts[part])
+
+
+def _with(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | columns)
 
 
 def _spans(rows: pa.RecordBatch, owners, first, length) -> pa.RecordBatch:
-    spans = rows.select(_DOC).take(owners)
-    spans = spans.append_column("first", pa.array(first.astype(np.int32)))
-    return spans.append_column("length", pa.array(length.astype(np.int32)))
+    keys = rows.select(_DOC).take(owners)
+    return _with(keys, first=first.astype(np.int32), length=length.astype(np.int32))
 
 
 def _whole_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,10 +224,7 @@ def _factor(words: Words, ranks: np.ndarray, window: int) -> np.ndarray:
     ids, owners = words.ids(), owners_of(words.counts)
     by_rank = np.argsort(ranks, kind="stable")
     starts = ranges(words.bounds[by_rank], np.maximum(words.counts[by_rank] - window + 1, 0))
-    keys = np.zeros(len(starts), np.int64)
-    for offset in range(window):
-        keys = (keys ^ (keys >> 32)) * _WINDOW_BASE + ids[starts + offset]
-    entries, _ = dense_ids(keys)
+    entries, _ = dense_ids(window_hashes(ids, window)[starts])
     references = np.arange(len(ids))
     references[starts] = starts[np.unique(entries, return_index=True)[1][entries]]
     openings = np.append(np.flatnonzero(ranks[owners[references]] < ranks[owners]), len(ids))

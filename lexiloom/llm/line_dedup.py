@@ -10,7 +10,7 @@ DataFrame functions; only the last join moves text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiloom.execution.joins import lookup
+from lexiloom.execution.joins import Lookup, lookup
 from lexiloom.execution.snapshots import Snapshot
 from lexiloom.llm.documents import document_key, keyed_rows, text_or_empty, unpack_rows
 
@@ -43,7 +43,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram_lines: int = 2
     later = lookup(runs.frame, earliest, match).where(place > F.col("earliest"))
     cuts = F.sort_array(F.collect_set(F.struct("first", "last"))).alias("cuts")
     deletions = runs.replace(later.groupBy("doc").agg(cuts)).frame
-    return _delete(lookup(keyed_rows(docs), deletions, "doc", "left"))
+    return _delete(Lookup(keyed_rows(docs), deletions, "doc", grows=True).join(deletions, "left"))
 
 
 def _winnow(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:

@@ -82,14 +82,13 @@ def format_conversations(
         text_or_empty().alias("text"),
     )
     entries = _with_parts(turns.select("conv_id", entry.alias("entry")), part_chars, part_turns)
-    collected = entries.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list("entry")).alias("turns")
-    )
+    keys = [column for column in ("conv_id", "part") if column in entries.columns]
+    collected = entries.groupBy(*keys).agg(F.sort_array(F.collect_list("entry")).alias("turns"))
     messages = collected.withColumn("messages", _merge_roles(F.col("turns")))
     pieces = messages.withColumn("pieces", _pieces(F.col("messages"), template, trained_role))
     return pieces.select(
         "conv_id",
-        "part",
+        "part" if "part" in keys else F.lit(0).cast("long").alias("part"),
         F.array_join("pieces.text", "").alias("text"),
         _trained_spans(F.col("pieces")).alias("loss_spans"),
     )
@@ -122,19 +121,18 @@ def masked_texts(
 
 
 def _with_parts(entries: DataFrame, part_chars: int, part_turns: int) -> DataFrame:
-    """Number the parts of conversations, without gathering a long one in a single task."""
+    """Add ``part`` if any conversation needs several, without gathering one in a single task."""
     load = F.greatest(F.length("entry.text"), F.lit(-(-part_chars // part_turns)))
     keyed = entries.withColumn("key", F.struct("conv_id"))
     loads = keyed.groupBy("key").agg(F.sum(load).alias("load"))
     overlong = Snapshot(loads.where(F.col("load") > part_chars).select("key"))
-    whole = F.lit(0).cast("long")
     if not overlong.rows:
-        return entries.withColumn("part", whole)
+        return entries
     by_length = Lookup(keyed, overlong.frame, "key")
     long, short = (by_length.join(overlong.frame, how) for how in ("left_semi", "left_anti"))
     placed = with_total_before(long, "part", load, ["entry"], within=["conv_id"])
     parted = placed.withColumn("part", F.floor(F.col("part") / part_chars))
-    return short.withColumn("part", whole).unionByName(parted)
+    return short.withColumn("part", F.lit(0)).unionByName(parted)
 
 
 def _merge_roles(turns: Column) -> Column:

@@ -24,6 +24,10 @@ class Fitting:
     concurrent_fits: int = 10
 
 
+# For reports on the training rows themselves, with models whose size does not follow their data.
+ALL_ROWS = Fitting(max_train_rows=0)
+
+
 @dataclass(frozen=True)
 class RandomForest:
     """A forest of deep trees."""

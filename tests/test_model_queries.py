@@ -37,7 +37,7 @@ def shared_fits(earlier_fits, monkeypatch):
     """Fit each model once, for all the tests whose queries train on the stored feature rows."""
     fit = classifiers.fit_classifiers
 
-    def fit_once(train, relations=MODELLED_RELATIONS, learners=(), *_):
+    def fit_once(train, relations=MODELLED_RELATIONS, learners=(), fitting=None):
         wanted = [(learner, relation) for learner in learners for relation in relations]
         if new := list({learner for learner, r in wanted if (learner, r) not in earlier_fits}):
             keys = [(learner, relation) for learner in new for relation in relations]

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from lexiloom.execution.folders import Scratch, child, exists, shared_folder
 from lexiloom.execution.partitions import row_bytes
+from lexiloom.execution.session import default_settings
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _temporary: ContextVar[list["Snapshot"] | None] = ContextVar("temporary_snapshots", default=None)
 _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -65,6 +68,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Snapshot(frame).frame
 
 
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """Compute the small result of large shuffles, and free their disk space at once.
+
+    Spark otherwise keeps shuffle files until a garbage collection happens to notice them.
+    """
+    with default_settings(frame.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        return materialize(frame)
+
+
 def measured_bytes(frame: DataFrame) -> int:
     """Return a table's size in memory. A snapshot's is known; any other table is read once."""
     if frame not in _measured:

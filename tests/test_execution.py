@@ -1,5 +1,6 @@
 """Joins under skew, snapshots and the shared folder."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,7 +13,13 @@ from lexiloom.execution import folders
 from lexiloom.execution.joins import expand, fits_broadcast, lookup
 from lexiloom.execution.partitions import estimated_bytes, has_stable_order, spread
 from lexiloom.execution.running import with_total_before
-from lexiloom.execution.snapshots import Snapshot, materialize, measured_bytes, temporary_snapshots
+from lexiloom.execution.snapshots import (
+    Snapshot,
+    materialize,
+    materialize_and_release,
+    measured_bytes,
+    temporary_snapshots,
+)
 from lexiloom.execution.threads import map_concurrently
 from lexiloom.sources.tables import write_table
 from lexiloom.sources.versions import VersionedFolder
@@ -111,6 +118,19 @@ def test_snapshots_lie_in_the_shared_folder_and_measure_their_rows(spark):
     assert all(urlparse(file).path.startswith(shared) for file in snapshot.frame.inputFiles())
 
 
+def test_a_released_result_leaves_no_shuffle_behind(spark):
+    def shuffle_files():
+        roots = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+        return {path for folder in roots for path in Path(folder).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    counts = materialize_and_release(skewed(spark, 3000).distinct().groupBy("key").count())
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before and len(counts.collect()) == 997
+
+
 def test_only_temporary_snapshots_are_discarded(spark):
     lasting = materialize(spark.range(3))
     with temporary_snapshots():

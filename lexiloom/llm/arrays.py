@@ -5,7 +5,6 @@ Tasks work through a batch in slices, so their memory follows the longest single
 
 from collections.abc import Callable, Iterator
 from itertools import repeat
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -162,32 +161,30 @@ class Words:
         return pa.array(list(pieces), pa.binary()).view(pa.string())
 
 
-class Folded(NamedTuple):
+class Folded:
     """Lower-case code points of some texts, with one space around every word.
 
-    Text ``t`` lies between ``bounds[t]`` and ``bounds[t + 1]``. ``origins`` tells where in its own
-    text each code point stood.
+    Every run of characters that are not ``in_word`` becomes a space. Text ``t`` lies in ``codes``
+    between ``bounds[t]`` and ``bounds[t + 1]``.
     """
 
-    codes: np.ndarray
-    bounds: np.ndarray
-    origins: np.ndarray
-
-
-def fold(texts: pa.Array, in_word: Callable[[str], bool]) -> Folded:
-    """Lower-case texts, and turn every run of characters that are not ``in_word`` into a space."""
-    padded = [f" {text.decode(errors='replace')} " for text in text_bytes(texts)]
-    starts = bounds_of(np.fromiter(map(len, padded), np.int64))
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.int32)
-    seen = np.bincount(codes)
-    table = np.full(len(seen), SPACE, np.int32)
-    for code in np.flatnonzero(seen):
-        if in_word(chr(code)):
-            table[code] = ord(min(chr(code).casefold(), chr(code).lower(), key=len)[0])
-    codes = table.take(codes)
-    blank = codes == SPACE
-    keep = ~(blank & np.roll(blank, 1))
-    keep[starts[:-1]] = True
-    kept = np.flatnonzero(keep)
-    bounds = np.searchsorted(kept, starts)
-    return Folded(codes.take(kept), bounds, kept - np.repeat(starts[:-1] + 1, np.diff(bounds)))
+    def __init__(self, texts: pa.Array, in_word: Callable[[str], bool]):
+        padded = [f" {text.decode(errors='replace')} " for text in text_bytes(texts)]
+        self._starts = bounds_of(np.fromiter(map(len, padded), np.int64))
+        codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.int32)
+        seen = np.bincount(codes)
+        table = np.full(len(seen), SPACE, np.int32)
+        for character in filter(in_word, map(chr, np.flatnonzero(seen))):
+            # One character must stay one, so "ß" is not folded to "ss".
+            table[ord(character)] = ord(min(character.casefold(), character.lower(), key=len)[0])
+        codes = table[codes]
+        blank = codes == SPACE
+        self._kept = ~(blank & np.roll(blank, 1))
+        self._kept[self._starts[:-1]] = True
+        self.codes = codes[self._kept]
+        self.bounds = self._starts - np.searchsorted(np.flatnonzero(~self._kept), self._starts)
+
+    def origins(self, text: int, positions: list[int]) -> list[int]:
+        """Tell where in its original text each of these positions in ``codes`` stood."""
+        kept = np.flatnonzero(self._kept[self._starts[text] : self._starts[text + 1]])
+        return (kept[np.subtract(positions, self.bounds[text])] - 1).tolist()

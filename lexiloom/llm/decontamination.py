@@ -9,7 +9,7 @@ then the whole item. No match within the budget is missed.
 import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -21,7 +21,7 @@ from lexiloom.execution.joins import lookup
 from lexiloom.execution.running import with_total_before
 from lexiloom.execution.snapshots import Snapshot, materialize
 from lexiloom.functions.columns import total
-from lexiloom.llm.arrays import Folded, bounds_of, fold, ranges, slices, text_slices
+from lexiloom.llm.arrays import Folded, bounds_of, ranges, slices, text_slices
 from lexiloom.llm.documents import document_key, keyed_rows, unpack_rows
 
 _FIELDS = ("distance", "item_id", "start", "length")
@@ -49,7 +49,8 @@ def find_contamination(
 
     Null items, and those under ``min_chars``, which chance would match, are not searched for. A
     null or empty text has no matches. Ids may be null or repeat; a repeated item counts once. With
-    no items nothing matches, and no documents give no rows.
+    no items nothing matches, and no documents give no rows. Texts and items may have any length,
+    and other columns pass through.
     """
     if not 0 <= error_rate < 0.5 or min_chars < 1:
         raise ValueError("error_rate must be at least 0 and below 0.5, and min_chars positive")
@@ -93,7 +94,7 @@ def _search(block: DataFrame, error_rate: float, min_chars: int) -> Column:
     def matches(texts: pa.Array) -> pa.Array:
         found = [set() for _ in range(len(texts))]
         for part in text_slices(texts):
-            for row, match in index.search(fold(texts[part], str.isalnum)):
+            for row, match in index.search(Folded(texts[part], str.isalnum)):
                 found[part.start + row].add(match)
         in_order = [sorted(row, key=lambda m: (m[0], m[1] is not None, *m[1:])) for row in found]
         return pa.array(in_order, pa.list_(pa.struct({name: pa.int64() for name in _FIELDS})))
@@ -109,8 +110,8 @@ class _PieceIndex:
     """
 
     def __init__(self, ids: list, texts: pa.Array, error_rate: float, min_chars: int):
-        codes, bounds, _ = fold(texts, str.isalnum)
-        wordings = (_as_text(codes[a:b]).strip(" ") for a, b in zip(bounds, bounds[1:]))
+        folded = Folded(texts, str.isalnum)
+        wordings = (_as_text(folded.codes[a:b]).strip(" ") for a, b in pairwise(folded.bounds))
         self._items = [
             (item_id, wording, int(error_rate * len(wording)))
             for item_id, wording in zip(ids, wordings)
@@ -150,9 +151,10 @@ class _PieceIndex:
         for (row, item), (distance, start, end) in best.items():
             item_id, wording, budget = self._items[item]
             tail = joined[max(start, end - len(wording) - budget) : end]
-            first = texts.origins[end - _closest(wording[::-1], tail[::-1])[1]].clip(0)
-            last = texts.origins[end - 1] - (joined[end - 1] == " ")
-            yield row, (distance, item_id, int(first), int(last + 1 - first))
+            length = _closest(wording[::-1], tail[::-1])[1]
+            first, last = texts.origins(row, [end - length, end - 1])
+            first, stop = max(first, 0), last + (joined[end - 1] != " ")
+            yield row, (distance, item_id, first, stop - first)
 
     def _candidate_windows(self, joined: str, texts: Folded) -> list[list[int]]:
         """Return ``[text, item, start, stop]`` where an item may lie, with overlaps merged."""

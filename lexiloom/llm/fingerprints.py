@@ -101,7 +101,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 def fingerprint_documents(docs: DataFrame, rarity: np.ndarray | None = None) -> DataFrame:
     """Add every row's ``digest`` as ``fingerprint``, with ranks learned from ``docs`` by default.
 
-    Ids are not read, so they may be null or repeat. No text is shuffled.
+    Ids are not read, so they may be null or repeat, and no text is shuffled. A null text is empty,
+    and a very long one gets a long chain. Of windows with equal ranks the first wins. Other columns
+    pass through, and an empty table stays empty.
     """
     ranks = learn_rarity(docs) if rarity is None else rarity
     return docs.withColumn("fingerprint", digest("text", ranks))

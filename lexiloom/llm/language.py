@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lexiloom.execution.literals import literal_table
 from lexiloom.execution.partitions import shuffle_partitions
 from lexiloom.functions.columns import uniform_draw
-from lexiloom.llm.arrays import dense_ids, fold, owners_of, text_slices
+from lexiloom.llm.arrays import Folded, dense_ids, owners_of, text_slices
 
 UNDETERMINED = "und"
 # Prototypes are sent to every executor: 32 MB at this many languages and the default width.
@@ -48,8 +48,8 @@ class ProfileSpace:
 
     def profiles(self, texts: pa.Array) -> np.ndarray:
         """Return one profile of unit length per text; all zeros for a text without n-grams."""
-        codes, bounds, _ = fold(texts, _is_letter_or_mark)
-        owners = owners_of(np.diff(bounds))
+        folded = Folded(texts, _is_letter_or_mark)
+        codes, owners = folded.codes, owners_of(np.diff(folded.bounds))
         bundles = np.zeros((len(texts), self.dimensions))
         for start in range(0, len(codes) - self.ngram + 1, _SLICE):
             part = slice(start, start + _SLICE + self.ngram - 1)
@@ -148,7 +148,8 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
     was learned. Ties go to the first language in code point order. Each row is judged on its own,
-    so ids may be null or repeat; nothing is shuffled, and an empty table stays empty.
+    so ids may be null or repeat, and nothing is shuffled. Texts of any length are read whole, other
+    columns pass through, and an empty table stays empty.
     """
     verdict = _verdict(prototypes)
     return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})

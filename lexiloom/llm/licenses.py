@@ -63,7 +63,8 @@ def scan_licenses(
     A sentence with winners but none confirmed keeps its closest as an unconfirmed notice.
 
     Null and empty texts have neither licenses nor notices. Ties go to the earlier template. Every
-    row is judged on its own, without a shuffle, so ids may be null or repeat.
+    row is judged on its own, without a shuffle, so ids may be null or repeat. Texts of any length
+    are scanned whole, other columns pass through, and an empty table stays empty.
     """
     templates = tuple(templates)
     if not all(_words(wording) for _, wording in templates):

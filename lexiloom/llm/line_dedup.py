@@ -28,7 +28,8 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram_lines: int = 2
     Every row is returned, with what is left of its ``text``, ``n_lines``, ``n_removed`` and the
     ``removed_runs`` as ``(start, length)`` in lines from 0. A null text stays null and has no
     lines. A null id comes last. Rows with the same id and text are one document and are treated
-    alike; other texts under one id are ordered by their hashes. An empty table stays empty.
+    alike; other texts under one id are ordered by their hashes. Texts of any length are read whole,
+    other columns pass through, and an empty table stays empty.
     """
     if not 1 <= gram_lines <= min_run:
         raise ValueError("gram_lines must be from 1 to min_run")

@@ -76,7 +76,8 @@ def plan_mix(
     Null is a source like any other. A source without a positive weight gives nothing, and weights
     that are listed twice add up. A text that is null or has no word has size 0 and is never taken.
     Repeated rows and rows without an id are documents of their own. The plan depends on the rows
-    and the seed, not on their order or partitioning; an empty table gives an empty plan.
+    and the seed, not on their order or partitioning; an empty table gives an empty plan. A long
+    text runs through many blocks, and other columns are ignored.
     """
     if budget < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("budget must not be negative; max_epochs and block_words must be positive")

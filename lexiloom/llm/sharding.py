@@ -38,7 +38,8 @@ def assign_shards(
     By default equal texts form a group, null being empty, and ``size`` is ``stored_bytes``. Shards
     differ by no more than the largest group or, if that is more, a bin. Repeated rows all count, a
     null size counts as 0, and groups of one size are taken in the order of their hashes, so reruns
-    agree. With fewer groups than shards, or an empty table, the last shards stay empty.
+    agree. With fewer groups than shards, or an empty table, the last shards stay empty. A group
+    or text that is larger than a shard's share gets one to itself. Other columns pass through.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -70,7 +71,7 @@ def _schedule(sized: DataFrame, shards: int) -> DataFrame:
     lane_items = ITEMS_PER_SHARD * shards
     lanes = math.ceil(items.rows / lane_items)
     if lanes <= 1:
-        return items.replace(_pack(items.frame, 1, shards).select("item", "bin")).frame
+        return items.replace(_pack(items.frame, 1, shards).selectExpr("item", "bin AS shard")).frame
     packed = items.replace(_pack(items.frame, lanes, max(shards, lane_items // lanes))).frame
     bins = _schedule(packed.select(F.col("bin").alias("item"), "size"), shards)
     return lookup(packed, bins.toDF("bin", "shard"), "bin").select("item", "shard")

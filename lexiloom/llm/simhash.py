@@ -23,6 +23,8 @@ from lexiloom.llm.documents import document_key, keyed_rows, unpack_rows
 
 BITS = 64
 HASH_SEED = 42
+# Beyond this, tables number in the thousands, and a large corpus links up by chance alone.
+MAX_DISTANCE = 8
 # Buckets up to the first size are self-joined, and those up to the second searched by one task.
 JOINED_BUCKET = 16
 SEARCHED_BUCKET = 1 << 15
@@ -64,7 +66,8 @@ def near_duplicate_groups(
     Fingerprints are linked at ``max_distance`` differing bits or fewer, and ``component_id`` is the
     smallest id that links lead to. Texts without a word have fingerprint 0 and link like any other.
     Repeated rows are all returned, and rows that share only an id are judged each by its own text.
-    A null id names a group only if it has no other. An empty table gives an empty result.
+    A null id names a group only if it has no other. Texts of any length are hashed whole, other
+    columns are ignored, and an empty table gives an empty result.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "doc.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
@@ -115,8 +118,8 @@ def close_links(fingerprints: DataFrame, count: int, max_distance: int) -> DataF
 
 def table_masks(count: int, max_distance: int) -> list[int]:
     """Return the key bits of every table, for the fewest blocks that give ``count`` keys."""
-    if not 0 <= max_distance < BITS // 4:
-        raise ValueError(f"max_distance must be from 0 to {BITS // 4 - 1}")
+    if not 0 <= max_distance <= MAX_DISTANCE:
+        raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     blocks = max_distance + 1
     while 2 ** (BITS * (blocks - max_distance) / blocks) < count:
         blocks += 1

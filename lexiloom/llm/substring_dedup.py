@@ -26,6 +26,7 @@ from lexiloom.llm.arrays import (
     owners_of,
     ranges,
     runs,
+    slices,
     sliding_min,
     text_bytes,
     text_slices,
@@ -44,9 +45,15 @@ _DOC = ["rank", "text_hash"]
 _SPANS = "rank bigint, text_hash bigint, first int, length int"
 _PASSAGES = f"{_SPANS}, route bigint, words string"
 _ANNOUNCEMENTS = "rank long, text_hash long, number int, route long, shared boolean, repeat int"
+_CUT = (
+    "text string, n_words long, n_removed long, "
+    "removed_spans array<struct<start: long, length: long>>"
+)
 # Fewer bits shuffle better; two phrases with one route cost a needless parse and nothing else.
 _UNUSED_ROUTE_BITS = 16
+# A route that fills a batch counts as shared even within one document, so that it is spread out.
 _REPEATS_IN_BATCH = 64
+_BLOCK_WORDS = 1 << 19
 _COMPARED_AT_ONCE = np.arange(24)
 
 
@@ -58,7 +65,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 13) -> DataFrame:
     ``n_words``, ``n_removed`` and the ``removed_spans`` as ``(start, length)`` in words from 0.
 
     A null text stays null and has no words. Repeats within a document stay, and so do those among
-    rows with one id. A null id counts as the largest. An empty table stays empty.
+    rows with one id. A null id counts as the largest. Texts of any length are parsed whole, other
+    columns pass through, and an empty table stays empty.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -161,24 +169,28 @@ class _Router:
             yield _with(passages, shared=shared, repeat=repeat * shared)
 
     def extract(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut out the passages with the wanted ``numbers``, and parse them against each other.
-
-        A passage that is a single factor is settled, and no other needs it as a reference. It
-        travels on without its words, by a route of its own, so that copies never meet in one task.
-        """
+        """Cut out each text's passages that have the wanted ``numbers``."""
         for batch in batches:
             for rows, words in _tokenized(batch, batch["row"].field("text")):
                 passages = np.stack(self.passages(words))
                 owners = owners_of(rows["numbers"].value_lengths().to_numpy())
                 wanted = np.searchsorted(passages[0], owners) + rows["numbers"].flatten().to_numpy()
-                _, first, length, route = passages[:, wanted]
-                spans = _spans(rows, owners, first - words.bounds[owners], length)
-                phrases, ranks = words.phrases(first, length), spans["rank"].to_numpy()
-                parsed, _, matched = _factor(Words(phrases), ranks, self.window)
-                settled = np.zeros(len(spans), bool)
-                settled[parsed[matched == length[parsed]]] = True
-                route = np.where(settled, ranks ^ spans["text_hash"].to_numpy(), route)
-                yield _with(spans, route=route, words=pc.if_else(settled, None, phrases))
+                for part in slices(passages[2, wanted], _BLOCK_WORDS):
+                    yield self._settle(rows, words, *passages[:, wanted[part]])
+
+    def _settle(self, rows: pa.RecordBatch, words: Words, owners, first, length, route):
+        """Parse passages against each other, before they are sent to their blocks.
+
+        A passage that is a single factor is settled, and no other needs it as a reference. It
+        travels on without its words, by a route of its own, so that copies never meet in one task.
+        """
+        spans = _spans(rows, owners, first - words.bounds[owners], length)
+        phrases, ranks = words.phrases(first, length), spans["rank"].to_numpy()
+        parsed, _, matched = _factor(Words(phrases), ranks, self.window)
+        settled = np.zeros(len(spans), bool)
+        settled[parsed[matched == length[parsed]]] = True
+        route = np.where(settled, ranks ^ spans["text_hash"].to_numpy(), route)
+        return _with(spans, route=route, words=pc.if_else(settled, None, phrases))
 
 
 def _tokenized(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -257,37 +269,40 @@ def _common_length(ids: np.ndarray, left: np.ndarray, right: np.ndarray, room: n
 
 def _cut(text: str, spans: str) -> Column:
     """Merge each text's overlapping spans, and take their words out."""
-    result = "text string, n_words long, n_removed long, removed_spans array<struct<{}>>"
-
-    def cut_slice(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        words = Words(texts)
-        first, length = (column.to_numpy() for column in spans.flatten().flatten())
-        first = first + np.repeat(words.bounds[:-1], spans.value_lengths().fill_null(0))
-        removed, owners = covered(first, first + length, words.bounds[-1]), owners_of(words.counts)
-        first, length = runs(removed, owners)
-        first, length = first[removed[first]], length[removed[first]]
-        rows, offsets = owners[first], words.offsets
-
-        kept, pieces, done = text_bytes(texts), {}, {}
-        for row, start, stop in zip(rows.tolist(), first.tolist(), (first + length).tolist()):
-            pieces.setdefault(row, []).append(kept[row][done.get(row, 0) : offsets[start]])
-            done[row] = offsets[stop] if stop < words.bounds[row + 1] else len(kept[row])
-        for row, parts in pieces.items():
-            kept[row] = b"".join([*parts, kept[row][done[row] :]])
-
-        merged = pa.record_batch({"start": first - words.bounds[rows], "length": length})
-        columns = {
-            "text": pc.if_else(texts.is_valid(), pa.array(kept).view(pa.string()), None),
-            "n_words": words.counts,
-            "n_removed": np.bincount(owners[removed], minlength=len(texts)),
-            "removed_spans": pa.ListArray.from_arrays(
-                bounds_of(np.bincount(rows, minlength=len(texts))), merged.to_struct_array()
-            ),
-        }
-        return pa.record_batch(columns).to_struct_array()
-
-    @F.arrow_udf(result.format("start: long, length: long"))
+
+    @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.concat_arrays([cut_slice(texts[x], spans[x]) for x in text_slices(texts)])
+        return pa.concat_arrays([_cut_slice(texts[x], spans[x]) for x in text_slices(texts)])
 
     return cut(text, spans)
+
+
+def _cut_slice(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    words = Words(texts)
+    first, length = (column.to_numpy() for column in spans.flatten().flatten())
+    first = first + np.repeat(words.bounds[:-1], spans.value_lengths().fill_null(0))
+    removed, owners = covered(first, first + length, words.bounds[-1]), owners_of(words.counts)
+    first, length = runs(removed, owners)
+    first, length = first[removed[first]], length[removed[first]]
+    rows = owners[first]
+    merged = pa.record_batch({"start": first - words.bounds[rows], "length": length})
+    columns = {
+        "text": _without(texts, words, rows, first, first + length),
+        "n_words": words.counts,
+        "n_removed": np.bincount(owners[removed], minlength=len(texts)),
+        "removed_spans": pa.ListArray.from_arrays(
+            bounds_of(np.bincount(rows, minlength=len(texts))), merged.to_struct_array()
+        ),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _without(texts: pa.Array, words: Words, rows, starts, stops) -> pa.Array:
+    """Take sorted, disjoint runs of words out of the texts in ``rows``."""
+    kept, offsets, pieces, done = text_bytes(texts), words.offsets, {}, {}
+    for row, start, stop in zip(rows.tolist(), starts.tolist(), stops.tolist()):
+        pieces.setdefault(row, []).append(kept[row][done.get(row, 0) : offsets[start]])
+        done[row] = offsets[stop] if stop < words.bounds[row + 1] else len(kept[row])
+    for row, parts in pieces.items():
+        kept[row] = b"".join([*parts, kept[row][done[row] :]])
+    return pc.if_else(texts.is_valid(), pa.array(kept).view(pa.string()), None)

@@ -6,17 +6,20 @@ columns that they were given. Null ids, sources and labels, repeated rows, extra
 tables pass through every stage; each operator's docstring says how.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lexiloom.execution.folders import Scratch
+from lexiloom.execution.folders import Scratch, require_new
 from lexiloom.execution.partitions import spread
+from lexiloom.execution.session import get_session
 from lexiloom.execution.snapshots import temporary_snapshots
 from lexiloom.llm.decontamination import drop_contaminated
 from lexiloom.llm.documents import read_corpus_table
 from lexiloom.llm.language import keep_known_languages, learn_prototypes
 from lexiloom.llm.mixing import mixed_documents
 from lexiloom.llm.queries import SHARDS, standard_mix
-from lexiloom.llm.sharding import assign_shards
+from lexiloom.llm.sharding import assign_shards, write_shards
 from lexiloom.llm.simhash import drop_near_duplicates
 from lexiloom.sources.tables import write_table
 
@@ -69,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = output
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run all stages over a data folder, and write the result as one Parquet folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    arguments = parser.parse_args(argv)
+    spark = get_session()
+    require_new(spark, arguments.output)
+    write_shards(run(spark, arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

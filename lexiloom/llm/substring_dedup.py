@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexiloom.execution.snapshots import materialize_and_release
 from lexiloom.llm.arrays import (
     Words,
     bounds_of,
@@ -103,7 +104,7 @@ def _duplicate_spans(texts: DataFrame, router: "_Router") -> DataFrame:
             yield _factor_spans(block.filter(block["words"].is_valid()), router.window)
 
     return (
-        texts.join(wanted, _DOC)
+        texts.join(materialize_and_release(wanted).hint("merge"), _DOC)
         .mapInArrow(router.extract, _PASSAGES)
         .repartition("route")
         .sortWithinPartitions("route")

@@ -36,7 +36,9 @@ def document_key() -> Column:
 def keyed_rows(docs: DataFrame, key: Column | None = None) -> DataFrame:
     """Return ``(doc, row)``. Inside ``row``, the caller's columns cannot clash with others."""
     key = document_key() if key is None else key
-    return docs.select(key.alias("doc"), F.struct("*").alias("row"))
+    # A stored key comes back with nullable fields. A join that had to cast would shuffle anew.
+    ((_, stored_type),) = docs.select(key).dtypes
+    return docs.select(key.cast(stored_type).alias("doc"), F.struct("*").alias("row"))
 
 
 def unpack_rows(packed: DataFrame, **columns: Column) -> DataFrame:

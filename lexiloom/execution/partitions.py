@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
-from lexiloom.functions.columns import named
+from lexiloom.functions.columns import quoted
 
 # Less input than this is not worth a task of its own.
 _LEAST_TASK_BYTES = 128 * 1024
 # Every value takes a slot in its row or array; one of variable length takes its content as well.
-_SLOT_BYTES = 8
+_SLOT_BYTES = "8L"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,24 +19,21 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def row_bytes(rows: DataFrame) -> Column:
     """Measure how much memory each row takes, however well its file was compressed."""
-    sizes = [_value_bytes(named(field.name), field.dataType) for field in rows.schema]
-    return F.lit(sum(sizes, _SLOT_BYTES)).cast("long")
+    sizes = [_value_bytes(quoted(field.name), field.dataType) for field in rows.schema]
+    return F.expr(" + ".join([_SLOT_BYTES, *sizes]))
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column | int:
+def _value_bytes(value: str, kind: DataType) -> str:
+    """State a value's size in SQL. Unless that mentions the value, its type alone decides."""
     if isinstance(kind, StructType):
-        return sum((_value_bytes(value[f.name], f.dataType) for f in kind), _SLOT_BYTES)
-    if isinstance(kind, (StringType, BinaryType)):
-        content = F.octet_length(value)
-    elif isinstance(kind, AtomicType):
+        fields = [_value_bytes(f"{value}.{quoted(f.name)}", f.dataType) for f in kind]
+        return " + ".join([_SLOT_BYTES, *fields])
+    if isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType)):
         return _SLOT_BYTES
-    elif isinstance(kind, ArrayType) and isinstance(
-        each := _value_bytes(F.get(value, 0), kind.elementType), int
-    ):
-        content = F.array_size(value).cast("long") * each
-    else:
-        content = F.octet_length(value.cast("string"))
-    return F.coalesce(content.cast("long"), F.lit(0)) + _SLOT_BYTES
+    content = f"octet_length(CAST({value} AS STRING))"
+    if isinstance(kind, ArrayType) and value not in (each := _value_bytes(value, kind.elementType)):
+        content = f"array_size({value}) * ({each})"
+    return f"{_SLOT_BYTES} + coalesce({content}, 0)"
 
 
 def has_stable_order(rows: DataFrame) -> bool:

@@ -93,8 +93,8 @@ def checkpointed(frame: DataFrame) -> Iterator[DataFrame]:
     try:
         yield stored
     finally:
-        rows = stored._jdf.queryExecution().logical().rdd()
-        spark.sparkContext._jsc.sc().cleaner().get().doCleanCheckpoint(rows.id())
+        if (cleaner := spark.sparkContext._jsc.sc().cleaner()).isDefined():
+            cleaner.get().doCleanCheckpoint(stored._jdf.queryExecution().logical().rdd().id())
 
 
 @contextmanager

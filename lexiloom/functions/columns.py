@@ -7,9 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """Spell, for SQL, a name that comes from data and may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """Refer to a column whose name comes from data and may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """Refer to a column whose name comes from data."""
+    return F.col(quoted(name))
 
 
 def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:

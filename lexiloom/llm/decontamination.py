@@ -49,8 +49,8 @@ def find_contamination(
 
     Null items, and those under ``min_chars``, which chance would match, are not searched for. A
     null or empty text has no matches. Ids may be null or repeat; a repeated item counts once. With
-    no items nothing matches, and no documents give no rows. Texts and items may have any length,
-    and other columns pass through.
+    no items nothing matches, and no documents give no rows. Other columns pass through. Texts of
+    any length are searched whole; verifying an item costs the square of its length.
     """
     if not 0 <= error_rate < 0.5 or min_chars < 1:
         raise ValueError("error_rate must be at least 0 and below 0.5, and min_chars positive")

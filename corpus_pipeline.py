@@ -2,8 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents`` and
 ``benchmark`` tables, and works on all that the stage before it kept. All but the last return the
-columns that they were given. Null ids, sources and labels, repeated rows, extra columns and empty
-tables pass through every stage; each operator's docstring says how.
+columns that they were given. Every stage accepts nulls in any column, empty and very long texts,
+ties, repeated rows, extra columns and empty tables; its operator's docstring says what they give.
 """
 
 import argparse

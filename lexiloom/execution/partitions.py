@@ -10,6 +10,7 @@ from lexiloom.functions.columns import quoted
 _LEAST_TASK_BYTES = 128 * 1024
 # Every value takes a slot in its row or array; one of variable length takes its content as well.
 _SLOT_BYTES = "8L"
+_ORDERED_SOURCES = ("FileSourceScanExec", "RangeExec")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -41,8 +42,15 @@ def has_stable_order(rows: DataFrame) -> bool:
 
     After a shuffle, or from other sources, a task gets the same rows in an unpredictable order.
     """
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return "Exchange" not in plan and plan.count("Scan") == plan.count("FileScan")
+
+    def is_stable(step) -> bool:
+        kind, inputs = step.getClass().getSimpleName(), step.children()
+        if inputs.isEmpty():
+            return kind in _ORDERED_SOURCES
+        earlier = map(inputs.apply, range(inputs.size()))
+        return "Exchange" not in kind and all(map(is_stable, earlier))
+
+    return is_stable(rows._jdf.queryExecution().executedPlan())
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -165,3 +165,16 @@ def test_an_unfinished_version_is_skipped_and_left_alone(spark, output):
     with versions.new_version() as third:
         Path(third).mkdir()
     assert versions.current() == third and Path(stopped).exists()
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_only_rows_straight_from_files_have_a_stable_order(spark, setting, adaptive):
+    stored = materialize(spark.range(9).toDF("StackExchange"))
+    # Clusters shorten the printed plans to save memory, which must not hide a shuffle.
+    with (
+        setting("spark.sql.adaptive.enabled", adaptive),
+        setting("spark.sql.maxPlanStringLength", "0"),
+    ):
+        assert not has_stable_order(stored.distinct())
+        assert not has_stable_order(stored.union(stored.repartition(2)))
+    assert has_stable_order(stored.where("StackExchange > 1").union(stored))

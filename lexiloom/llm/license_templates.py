@@ -1,14 +1,21 @@
-"""The customary wording of license notices, by SPDX identifier where there is one.
+"""The customary wording of licenses and their notices, by SPDX identifier where there is one.
 
-A template is one sentence, or the telling part of one. A license may have several.
+A template is a whole license text, one sentence, or the telling part of one. A license may have
+several.
 """
 
 # Words of which every notice holds at least one.
 CUES = ("licen", "reserved", "permission", "public domain", "cc by", "cc-by", "cc0", "gpl")
 
 # Spellings that mean the same, and words that a notice may add or leave out freely.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "noncommercial": "non commercial"}
-FILLERS = frozenset("a an the of terms version v international".split())
+SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "noderivs": "noderivatives",
+    "noncommercial": "non commercial",
+    "noninfringement": "non infringement",
+}
+FILLERS = frozenset("a an the of terms version v international unported".split())
 
 # Words that turn a notice round, and words that, like numbers, name another license.
 NEGATIONS = frozenset("not no non never nor neither without formerly".split())
@@ -34,7 +41,62 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# The paragraphs of the short permissive licenses, which files usually quote in full.
+_MIT_GRANT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software.
+"""
+_JSON_CONDITION = """
+The Software shall be used for Good, not Evil.
+"""
+_MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+_BSD_GRANT = """
+Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution.
+"""
+_BSD_ENDORSEMENT = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.
+"""
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+LICENSE_TEXTS = {
+    "MIT": _MIT_GRANT + _MIT_DISCLAIMER,
+    "JSON": _MIT_GRANT + _JSON_CONDITION + _MIT_DISCLAIMER,
+    "BSD-2-Clause": _BSD_GRANT + _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_GRANT + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
+}
+
 TEMPLATES = (
+    *LICENSE_TEXTS.items(),
     ("all-rights-reserved", "All rights reserved"),
     ("MIT", "under the MIT License"),
     ("MIT", "SPDX-License-Identifier: MIT"),
@@ -71,8 +133,9 @@ TEMPLATES = (
     ),
     *((name, f"under the {title}") for name, (title, _) in _GNU.items()),
     *(
-        (f"CC-{code}-4.0", notice)
+        (f"CC-{code}-{version}", notice)
         for code, title in _CREATIVE_COMMONS.items()
-        for notice in (f"under CC {code} 4.0", f"Creative Commons {title} 4.0 License")
+        for version in ("4.0", "3.0")
+        for notice in (f"under CC {code} {version}", f"Creative Commons {title} {version} License")
     ),
 )

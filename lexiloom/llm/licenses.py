@@ -3,12 +3,13 @@
 Spark cuts out the sentences that hold a cue word. Each is compressed with every template as a raw
 zstandard dictionary: a template that the sentence quotes makes it smaller. The templates are ranked
 by that reduction, and a winner is confirmed only if its exact differences in wording are harmless.
+Templates of several sentences, such as whole licenses, are held against longer blocks likewise.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import zstandard
@@ -29,8 +30,16 @@ from lexiloom.llm.license_templates import (
 # A sentence ends at a blank line, or at a full stop that no number follows, as in "v. 2.0".
 _SENTENCE_END = r"\.\s++(?!\d)|\n[ \t\r]*+\n"
 _WORD = re.compile(r"\d+(?:\.\d+)*|(?:(?!v\d)[^\W\d_])+")
+_CLAUSE_NUMBER = re.compile(r"^[^\w\n]*+\d[.)]\s", re.MULTILINE)
+_CUES_PER_TEXT = 2
 _NEGATION_REACH = 3
-_LEVEL = 19
+# This mode stores unmatched bytes as they are, so a quote saves the same whatever surrounds it.
+_MATCHES_ONLY = {
+    "strategy": zstandard.STRATEGY_FAST,
+    "target_length": 1,
+    "min_match": 5,
+    "hash_log": 14,
+}
 _REMEMBERED_BLOCKS = 1 << 14
 _NOTICES = pa.list_(
     pa.struct(
@@ -60,7 +69,8 @@ def scan_licenses(
     that it saves on itself. Case, punctuation and line breaks do not count. It is confirmed if its
     ``missing`` and ``added`` words are within ``tolerance`` of its length, and none is a number, a
     negation or a qualifier such as "lesser". Where confirmed templates overlap, the longest holds.
-    A sentence with winners but none confirmed keeps its closest as an unconfirmed notice.
+    A sentence with winners but none confirmed keeps its closest as an unconfirmed notice, and so
+    does a text for the templates of several sentences, whose clause numbers do not count.
 
     Null and empty texts have neither licenses nor notices. Ties go to the earlier template. Every
     row is judged on its own, without a shuffle, so ids may be null or repeat. Texts of any length
@@ -69,15 +79,28 @@ def scan_licenses(
     templates = tuple(templates)
     if not all(_words(wording) for _, wording in templates):
         raise ValueError("every template needs a word")
+    long = [(name, text) for name, text in templates if re.search(_SENTENCE_END, text.strip())]
+    short = [template for template in templates if template not in long]
 
     @F.arrow_udf(from_arrow_type(_NOTICES))
     def recognise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(templates, min_reduction, tolerance)
-        for sentences in batches:
-            yield pa.array([scanner.notices(row) for row in sentences.to_pylist()], _NOTICES)
+        by_sentence = _Scanner(short, min_reduction, tolerance)
+        by_text = _Scanner([(n, _unnumbered(text)) for n, text in long], min_reduction, tolerance)
 
+        def notices(sentences: list[str], text: str | None) -> list[dict]:
+            quoted = by_text.notices([_unnumbered(text)]) if text else []
+            covered = "\n".join(notice["wording"] for notice in quoted if notice["confirmed"])
+            stated = by_sentence.notices(sentences)
+            return quoted + [notice for notice in stated if notice["wording"] not in covered]
+
+        for candidates in batches:
+            yield pa.array([notices(**row) for row in candidates.to_pylist()], _NOTICES)
+
+    blocks = F.struct(
+        _candidate_sentences(short).alias("sentences"), _candidate_text(long).alias("text")
+    )
     # Spark cannot run a UDF on nested lambdas; the generator keeps them in a step of their own.
-    candidates = docs.withColumn("notices", F.explode(F.array(_candidate_sentences(templates))))
+    candidates = docs.withColumn("notices", F.explode(F.array(blocks)))
     scanned = candidates.withColumn("notices", recognise("notices"))
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct(confirmed["license"])))
@@ -85,18 +108,31 @@ def scan_licenses(
 
 def _candidate_sentences(templates: Templates) -> Column:
     """Return the sentences with a cue. A template that has none brings its longest word as one."""
-    uncued = [text.lower() for _, text in templates if not any(c in text.lower() for c in CUES)]
-    cues = sorted({*CUES, *(max(_WORD.findall(text), key=len) for text in uncued)})
+    uncued = [text for _, text in templates if not any(cue in text.lower() for cue in CUES)]
+    has_cue = partial(_holds_any, {*CUES, *(_longest_words(text)[0] for text in uncued)})
+    text = text_or_empty()
+    sentences = F.filter(F.split(text, _SENTENCE_END), lambda sentence: has_cue(sentence))
+    return F.when(has_cue(text), F.array_distinct(sentences)).otherwise(F.array())
 
-    def has_cue(text: Column) -> Column:
-        def holds_any(lowered: Column) -> Column:
-            return F.exists(F.lit(cues), lambda cue: lowered.contains(cue))
 
-        return F.exists(F.array(F.lower(text)), holds_any)
+def _candidate_text(templates: Templates) -> Column:
+    """Return the whole text if it has one of a template's longest words, and else null."""
+    cues = {word for _, text in templates for word in _longest_words(text)[:_CUES_PER_TEXT]}
+    return F.when(_holds_any(cues, F.col("text")), F.col("text"))
 
-    text = text_or_empty()
-    sentences = F.array_distinct(F.filter(F.split(text, _SENTENCE_END), has_cue))
-    return F.when(has_cue(text), sentences).otherwise(F.array())
+
+def _holds_any(cues: set[str], text: Column) -> Column:
+    wanted = F.lit(sorted(cues)).cast("array<string>")
+    return F.exists(F.array(F.lower(text)), lambda low: F.exists(wanted, lambda c: low.contains(c)))
+
+
+def _longest_words(text: str) -> list[str]:
+    return sorted(dict.fromkeys(_WORD.findall(text.lower())), key=len, reverse=True)
+
+
+def _unnumbered(text: str) -> str:
+    """Take out the numbers of clauses, which other copies of a license mark with bullets."""
+    return _CLAUSE_NUMBER.sub("", text)
 
 
 class _Scanner:
@@ -167,7 +203,8 @@ def _compressor(template: Sequence[str] | None) -> zstandard.ZstdCompressor:
     dictionary = template and zstandard.ZstdCompressionDict(
         _spelled_out(template), dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
-    return zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False)
+    parameters = zstandard.ZstdCompressionParameters(**_MATCHES_ONLY)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def _size(compressor: zstandard.ZstdCompressor, words: Sequence[str]) -> int:

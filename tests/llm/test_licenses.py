@@ -1,9 +1,12 @@
 """License scans on notices inside made-up prose. The notices apply to nothing."""
 
 import random
+import re
+import textwrap
+from functools import partial
 
 from lexiloom.llm import queries
-from lexiloom.llm.license_templates import TEMPLATES
+from lexiloom.llm.license_templates import LICENSE_TEXTS, TEMPLATES
 from lexiloom.llm.licenses import scan_licenses
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
@@ -38,11 +41,19 @@ def test_every_template_is_recognised_alone_and_in_running_text(spark):
     assert [(row.text, row.licenses) for row in found] == cases
 
 
+def test_the_shortest_notice_is_found_whatever_surrounds_it(spark):
+    # Without an "n", no random word spells a negation.
+    filler = partial(prose, random.Random(4), letters="abcdefghijklmopqrstuvwxyz")
+    texts = [f"{filler(n % 30)} under CC BY 4.0 {filler(n % 23)}" for n in range(200)]
+    assert all(row.licenses == ["CC-BY-4.0"] for row in scan(spark, texts))
+
+
 def test_wording_decides_between_look_alikes(spark):
     expected = DECLARED | {
         WRAPPED_HEADER: ["LGPL-3.0"],
         "RELEASED!! UNDER!! THE!! MIT!! LICENCE": ["MIT"],
         "Available under the GPLv2, or under the MIT license": ["GPL-2.0", "MIT"],
+        "Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
         "This is not licensed under the MIT License.": [],
         "Licensed under the Apache License, Version 1.1.": [],
         "Some rights reserved. We reserved a table, with permission, and a driving license.": [],
@@ -62,6 +73,31 @@ def test_own_templates_bring_their_own_cues(spark):
     assert rows[0].licenses == ["house"]
 
 
+def test_whole_licenses_are_recognised_as_comments_with_bullets_and_other_holders(spark):
+    rng, expected = random.Random(3), {}
+    for name, wording in LICENSE_TEXTS.items():
+        adapted = re.sub(r"(?m)^\d\.", "*", wording).replace("the copyright holder", "Kalmira Ltd.")
+        expected[f"{prose(rng, 900)}\n{textwrap.indent(adapted, '// ')}{prose(rng, 900)}"] = name
+    for row in scan(spark, expected):
+        (notice,) = row.notices
+        assert row.licenses == [expected[row.text]] and len(notice.wording.split()) > 100
+
+
+def test_an_altered_license_text_is_reported_with_its_added_words(spark):
+    altered = LICENSE_TEXTS["BSD-2-Clause"].replace("are permitted", "are never permitted")
+    (row,) = scan(spark, [altered])
+    assert row.licenses == []
+    assert [(n.license, n.missing, n.added) for n in row.notices] == [
+        ("BSD-2-Clause", [], ["never"])
+    ]
+
+
+def test_own_templates_may_have_several_sentences(spark):
+    terms = "Members may read this. They may print one copy. Redistribution needs our consent."
+    rows = scan(spark, [f"Hello. {terms} Goodbye.", terms[-33:]], templates=[("club", terms)])
+    assert [row.licenses for row in rows] == [["club"], []]
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(2), 200_000).replace("a ", ". ") + ". All rights reserved"
     rows = [(1, None), (2, ""), (None, long), (3, "license"), (3, "license")]

@@ -20,6 +20,7 @@ def spark():
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

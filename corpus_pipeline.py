@@ -7,6 +7,7 @@ ties, repeated rows, extra columns and empty tables; its operator's docstring sa
 """
 
 import argparse
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,7 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written to the shared folder and read back.
+    """Apply the stages to ``documents``, and return what the last one gives."""
+    *_, (_, sharded) = stage_results(spark, sf_dir)
+    return sharded
+
+
+def stage_results(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """Yield every stage's name and rows, written to the shared folder and read back.
 
     A stage's working files, and the table before it, are removed as soon as it is written.
     """
@@ -71,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if previous:
             previous.discard()
         previous = output
-    return docs
+        yield name, docs
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -82,7 +89,9 @@ def main(argv: list[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     spark = get_session()
     require_new(spark, arguments.output)
-    write_shards(run(spark, arguments.data), arguments.output)
+    for name, docs in stage_results(spark, arguments.data):
+        print(f"{name}: {docs.count()} rows", flush=True)
+    write_shards(docs, arguments.output)
 
 
 if __name__ == "__main__":

@@ -57,9 +57,12 @@ def test_an_empty_corpus_passes_through(spark, benchmark_dir):
     assert corpus_pipeline.run(spark, benchmark_dir).collect() == []
 
 
-def test_stored_documents_end_up_clean_in_all_shards(spark, tiny_dir, output):
+def test_stored_documents_end_up_clean_in_all_shards(spark, tiny_dir, output, capsys):
     corpus_pipeline.main([tiny_dir, output])
     rows = spark.read.parquet(output).collect()
+    report = dict(line.split(": ") for line in capsys.readouterr().out.splitlines())
+    assert list(report) == [name for name, _ in corpus_pipeline.STAGES]
+    assert report["sharding"] == f"{len(rows)} rows"
     items = [text for (text,) in corpus.stored_rows(tiny_dir, "benchmark", "text")]
     assert {row.shard for row in rows} == set(range(40))
     assert not any(item in row.text for item in items for row in rows)

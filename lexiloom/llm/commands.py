@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from lexiloom.execution.folders import require_new
 from lexiloom.execution.literals import literal_table
+from lexiloom.execution.partitions import spread
 from lexiloom.execution.session import get_session
 from lexiloom.execution.snapshots import temporary_snapshots
 from lexiloom.llm.chat import format_conversations
@@ -29,12 +30,12 @@ from lexiloom.sources.tables import write_table
 def _languages(docs: DataFrame, examples: str, max_examples: int = 10_000) -> DataFrame:
     """Add ``lang_pred`` and ``score``, learned from the ``(text, lang)`` table ``examples``."""
     labelled = docs.sparkSession.read.parquet(examples)
-    return identify_language(docs, learn_prototypes(labelled, max_examples=max_examples))
+    return identify_language(spread(docs), learn_prototypes(labelled, max_examples=max_examples))
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """Add a ``fingerprint`` that can be compared with the others of the same run."""
-    return fingerprint_documents(docs)
+    return fingerprint_documents(spread(docs))
 
 
 def _decontaminate(
@@ -42,12 +43,12 @@ def _decontaminate(
 ) -> DataFrame:
     """Drop the documents that hold an item of the ``(item_id, text)`` table ``benchmark``."""
     items = docs.sparkSession.read.parquet(benchmark)
-    return drop_contaminated(docs, items, error_rate=error_rate, min_chars=min_chars)
+    return drop_contaminated(spread(docs), items, error_rate=error_rate, min_chars=min_chars)
 
 
 def _licenses(docs: DataFrame, tolerance: float = 0.15) -> DataFrame:
     """Add the ``licenses`` that each document declares, and its ``notices``."""
-    return scan_licenses(docs, tolerance=tolerance)
+    return scan_licenses(spread(docs), tolerance=tolerance)
 
 
 def _chat(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:

@@ -22,7 +22,7 @@ from lexiloom.execution.running import with_total_before
 from lexiloom.execution.snapshots import Snapshot, materialize
 from lexiloom.functions.columns import total
 from lexiloom.llm.arrays import Folded, bounds_of, ranges, slices, text_slices
-from lexiloom.llm.documents import document_key, keyed_rows, unpack_rows
+from lexiloom.llm.documents import document_key, in_place, keyed_rows, unpack_rows
 
 _FIELDS = ("distance", "item_id", "start", "length")
 _MATCHES = f"array<struct<{', '.join(f'{name}: bigint' for name in _FIELDS)}>>"
@@ -90,6 +90,7 @@ def _search(block: DataFrame, error_rate: float, min_chars: int) -> Column:
     items = block.toArrow()
     index = _PieceIndex(items["item_id"].to_pylist(), items["text"], error_rate, min_chars)
 
+    @in_place
     @F.arrow_udf(_MATCHES)
     def matches(texts: pa.Array) -> pa.Array:
         found = [set() for _ in range(len(texts))]

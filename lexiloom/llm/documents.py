@@ -1,5 +1,7 @@
 """The corpus tables, and how a decision about a document finds its way back to its rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\S+")).cast("long")
 
 
+def in_place(udf: Callable[..., Column]) -> Callable[..., Column]:
+    """Make a costly UDF run once per row, at the step of the plan where it is written.
+
+    Spark otherwise copies it into every filter on its result, and pushes that copy below a
+    repartition, into the few tasks that read the file. Filter by other columns before the UDF.
+    """
+    return udf.asNondeterministic()
+
+
 def document_key() -> Column:
     """Identify a document even where ids repeat or are null.
 

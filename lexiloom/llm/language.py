@@ -21,6 +21,7 @@ from lexiloom.execution.literals import literal_table
 from lexiloom.execution.partitions import shuffle_partitions
 from lexiloom.functions.columns import uniform_draw
 from lexiloom.llm.arrays import Folded, dense_ids, owners_of, text_slices
+from lexiloom.llm.documents import in_place
 
 UNDETERMINED = "und"
 # Prototypes are sent to every executor: 32 MB at this many languages and the default width.
@@ -151,8 +152,9 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     so ids may be null or repeat, and nothing is shuffled. Texts of any length are read whole, other
     columns pass through, and an empty table stays empty.
     """
-    verdict = _verdict(prototypes)
-    return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
+    verdict = _verdict(F.when(_has_letter(), F.col("text")), prototypes)
+    judged = docs.withColumn("lang_pred", verdict)
+    return judged.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score")})
 
 
 def keep_known_languages(
@@ -163,16 +165,18 @@ def keep_known_languages(
     By default a score must be three standard deviations above the cosine of unrelated vectors. If
     no language was learned, only the documents without a letter go.
     """
+    lettered = docs.where(_has_letter())
     if not prototypes.languages:
-        return docs.where(_has_letter())
+        return lettered
     if min_score is None:
         min_score = 3 / prototypes.space.dimensions**0.5
-    return docs.where(_has_letter() & (_verdict(prototypes)["score"] >= min_score))
+    return lettered.where(_verdict(F.col("text"), prototypes)["score"] >= min_score)
 
 
-def _verdict(prototypes: Prototypes) -> Column:
+def _verdict(text: Column, prototypes: Prototypes) -> Column:
     names = pa.array([UNDETERMINED, *prototypes.languages])
 
+    @in_place
     @F.arrow_udf("lang_pred string, score double")
     def nearest(texts: pa.Array) -> pa.Array:
         best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
@@ -184,7 +188,7 @@ def _verdict(prototypes: Prototypes) -> Column:
             [names.take(best), pa.array(score.clip(0, 1))], ["lang_pred", "score"]
         )
 
-    return nearest(F.when(_has_letter(), F.col("text")))
+    return nearest(text)
 
 
 def _has_letter() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lexiloom.llm.documents import text_or_empty
+from lexiloom.llm.documents import in_place, text_or_empty
 from lexiloom.llm.license_templates import (
     CUES,
     FILLERS,
@@ -82,6 +82,7 @@ def scan_licenses(
     long = [(name, text) for name, text in templates if re.search(_SENTENCE_END, text.strip())]
     short = [template for template in templates if template not in long]
 
+    @in_place
     @F.arrow_udf(from_arrow_type(_NOTICES))
     def recognise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         by_sentence = _Scanner(short, min_reduction, tolerance)

@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 from lexiloom.execution.snapshots import materialize
 from lexiloom.llm import queries
 from lexiloom.llm.chat import format_conversations
+from lexiloom.llm.decontamination import drop_contaminated, find_contamination
 from lexiloom.llm.documents import read_corpus_table
+from lexiloom.llm.language import identify_language, keep_known_languages, learn_prototypes
+from lexiloom.llm.licenses import scan_licenses
 from lexiloom.llm.line_dedup import remove_repeated_lines
 from lexiloom.llm.sharding import assign_shards
 from lexiloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.plans import assert_scalable, plan_of, watching_writes
 from tests.test_execution import largest_task_share
 
+FILTERS = {
+    "known": lambda docs, _: keep_known_languages(docs, learn_prototypes(docs)),
+    "scored": lambda docs, _: identify_language(docs, learn_prototypes(docs)).where("score > 0.5"),
+    "clean": drop_contaminated,
+    "leaking": lambda docs, items: find_contamination(docs, items).where("size(matches) > 0"),
+    "unlicensed": lambda docs, _: scan_licenses(docs).where("size(licenses) = 0"),
+}
+
 
 def all_plans(build):
     frames = []
@@ -42,6 +53,13 @@ def test_scans_judge_each_text_once_and_in_place(spark, tiny_dir, query):
     assert plan.count("ArrowEvalPython") == 1 and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("keep", FILTERS.values(), ids=FILTERS)
+def test_filters_run_once_in_the_tasks_that_the_texts_were_dealt_to(spark, tiny_dir, keep):
+    docs, items = (read_corpus_table(spark, tiny_dir, name) for name in ("documents", "benchmark"))
+    after, before = plan_of(keep(docs.repartition(5), items)).split("RoundRobinPartitioning(5)")
+    assert after.count("ArrowEvalPython") == 1 and "ArrowEvalPython" not in before
+
+
 def test_dropping_near_duplicates_shuffles_each_side_once(spark, tiny_dir, as_if_large):
     plan = all_plans(lambda: drop_near_duplicates(read_corpus_table(spark, tiny_dir)))[-1]
     assert len(re.findall(r"hashpartitioning\((cast\()?doc#", plan)) == 2

@@ -3,8 +3,9 @@
 Of the hashes of every few consecutive lines, each window's minimum is selected as a fingerprint, so
 two copies of a long enough run are certain to select the same one. The positions of a fingerprint
 are joined, and the match is extended to the left and to the right. That is done for all positions
-at once, by grouping on what each extension adds, so positions are never paired. It is all
-DataFrame functions; only the last join moves text.
+at once, by grouping on what each extension adds, so positions are never paired. A run that has too
+few lines for a window, but many words, is its own fingerprint. It is all DataFrame functions; only
+the last join moves text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,16 @@ from lexiloom.execution.snapshots import Snapshot
 from lexiloom.llm.documents import document_key, keyed_rows, text_or_empty, unpack_rows
 
 _BLANKS = " \t\r\x0b\f"
+_WORD_BYTES = 10
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Delete every run of at least ``min_run`` lines that also starts at an earlier place.
+def remove_repeated_lines(
+    docs: DataFrame, min_run: int = 3, gram_lines: int = 2, min_words: int = 8
+) -> DataFrame:
+    """Delete every run of lines that also starts at an earlier place and is too long for chance.
+
+    That is a run of at least ``min_run`` lines, or of at least ``min_words`` words in however few
+    lines. A line counts no less than a word per ten bytes, as some scripts have no spaces.
 
     Earlier means in a document with a smaller id, or further up in the same document; runs are
     judged on the input. ``gram_lines`` lines make a fingerprint, which affects only the cost. Lines
@@ -31,29 +38,39 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram_lines: int = 2
     alike; other texts under one id are ordered by their hashes. Texts of any length are read whole,
     other columns pass through, and an empty table stays empty.
     """
-    if not 1 <= gram_lines <= min_run:
-        raise ValueError("gram_lines must be from 1 to min_run")
-    selected = Snapshot(_winnow(docs, min_run, gram_lines))
-    repeated = selected.frame.groupBy("fingerprint").count().where("count > 1").drop("count")
-    matches = lookup(selected.frame, repeated, "fingerprint", "left_semi")
+    if not 1 <= gram_lines <= min_run or min_words < 1:
+        raise ValueError("gram_lines must be from 1 to min_run, and min_words positive")
+    # Positions are joined by the partition they came from, so a common line fills no single task.
+    positions = _winnow(docs, min_run, gram_lines, min_words)
+    selected = Snapshot(positions.withColumn("lane", F.spark_partition_id()))
+    uses = selected.frame.groupBy("fingerprint").agg(
+        F.count("*").alias("count"), F.collect_set("lane").alias("lanes")
+    )
+    repeated = uses.where("count > 1").select("fingerprint", F.explode("lanes").alias("lane"))
+    matches = selected.frame.join(repeated.hint("merge"), ["fingerprint", "lane"], "left_semi")
     runs = selected.replace(_extend(matches, min_run))
 
     match = ["fingerprint", "extension"]
     place = F.struct("doc", "first")
     earliest = runs.frame.groupBy(*match).agg(F.min(place).alias("earliest"))
     later = lookup(runs.frame, earliest, match).where(place > F.col("earliest"))
-    cuts = F.sort_array(F.collect_set(F.struct("first", "last"))).alias("cuts")
+    cuts = _unnested(F.collect_set(F.struct("first", "last"))).alias("cuts")
     deletions = runs.replace(later.groupBy("doc").agg(cuts)).frame
     return _delete(Lookup(keyed_rows(docs), deletions, "doc", grows=True).join(deletions, "left"))
 
 
-def _winnow(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
-    """Return ``(doc, fingerprint, around)``: the window minima, with the lines in their reach."""
+def _winnow(docs: DataFrame, min_run: int, gram_lines: int, min_words: int) -> DataFrame:
+    """Return ``(doc, fingerprint, around)``: the window minima, with the lines in their reach.
+
+    Runs of under ``min_run`` lines that have ``min_words`` are added, each with just its own lines.
+    """
     window = min_run - gram_lines + 1
     lines, grams = F.col("lines"), F.col("grams")
 
     def numbered(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("no"), F.xxhash64(F.btrim(line, F.lit(_BLANKS))).alias("hash"))
+        spaced = F.size(F.split(line, r"\s+", min_words))
+        words = F.greatest(spaced, F.floor(F.octet_length(line) / _WORD_BYTES))
+        return F.struct(number.alias("no"), F.xxhash64(line).alias("hash"), words.alias("words"))
 
     def starts(length: int) -> Column:
         return F.sequence(F.lit(1), F.size(lines) - length + 1)
@@ -67,39 +84,67 @@ def _winnow(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
         around = F.slice(lines, left, at + min_run - left)
         return F.struct(F.element_at(grams, at).alias("fingerprint"), around.alias("around"))
 
-    hashed = F.transform(F.split(text_or_empty(), "\n"), numbered)
+    bare = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    hashed = F.transform(bare, numbered)
     filled = F.filter(hashed, lambda line: line["hash"] != F.xxhash64(F.lit("")))
-    # The generator keeps the filter below from splitting and hashing every text a second time.
+    # The generator keeps the steps below from splitting and hashing every text a second time.
     split = docs.select(document_key().alias("doc"), F.explode(F.array(filled)).alias("lines"))
     gram_hashes = F.transform(
         starts(gram_lines), lambda at: F.xxhash64(F.slice(lines, at, gram_lines)["hash"])
     )
     minima = F.array_distinct(F.transform(starts(min_run), minimum_from))
-    return (
-        split.where(F.size(lines) >= min_run)
-        .withColumn("grams", gram_hashes)
-        .select("doc", F.inline(F.transform(minima, selection)))
-    )
+    has_window = F.size(lines) >= min_run
+    winnowed = F.when(has_window, F.transform(minima, selection)).otherwise(F.array())
+    wordy = [_wordy_runs(lines, length, min_words) for length in range(1, min_run)]
+    with_grams = split.withColumn("grams", F.when(has_window, gram_hashes))
+    return with_grams.select("doc", F.inline(F.concat(winnowed, *wordy)))
+
+
+def _wordy_runs(lines: Column, length: int, min_words: int) -> Column:
+    """Return ``(fingerprint, around)`` for the runs of ``length`` lines that have ``min_words``."""
+
+    def enough(start: Column) -> Column:
+        words = (F.element_at(lines, start + step)["words"] for step in range(length))
+        return sum(words) >= min_words
+
+    def selection(start: Column) -> Column:
+        run = F.slice(lines, start, length)
+        fingerprint = F.xxhash64(F.lit(length), run["hash"])
+        return F.struct(fingerprint.alias("fingerprint"), run.alias("around"))
+
+    starts = F.filter(F.sequence(F.lit(1), F.size(lines) - length + 1), enough)
+    return F.when(F.size(lines) >= length, F.transform(starts, selection)).otherwise(F.array())
 
 
 def _extend(matches: DataFrame, min_run: int) -> DataFrame:
     """Extend each match to ``min_run`` lines, in every split between left and right.
 
-    The extensions that two places share overlap, and add up to the whole run that they share.
+    The extensions that two places share overlap, and add up to the whole run that they share. A
+    match of fewer lines was selected for its words, and stays as it is.
     """
+    length = F.least(F.size("around"), F.lit(min_run))
 
     def extension(start: Column) -> Column:
-        run = F.slice("around", start, min_run)
+        run = F.slice("around", start, length)
         return F.struct(
             F.xxhash64(F.lit(min_run), run["hash"]).alias("extension"),
             run[0]["no"].alias("first"),
-            run[min_run - 1]["no"].alias("last"),
+            F.element_at(run, -1)["no"].alias("last"),
         )
 
-    starts = F.sequence(F.lit(1), F.size("around") - min_run + 1)
+    starts = F.sequence(F.lit(1), F.size("around") - length + 1)
     return matches.select("doc", "fingerprint", F.inline(F.transform(starts, extension)))
 
 
+def _unnested(cuts: Column) -> Column:
+    """Sort the cuts' starts and ends apart: they cover the same lines, but none holds another."""
+    return F.zip_with(
+        F.sort_array(cuts["first"]),
+        F.sort_array(cuts["last"]),
+        lambda first, last: F.struct(first.alias("first"), last.alias("last")),
+    )
+
+
 def _delete(marked: DataFrame) -> DataFrame:
     """Merge each row's sorted ``cuts`` where they touch, and keep the lines between them."""
     cuts, lines, removed = F.col("cuts"), F.col("lines"), F.col("removed")

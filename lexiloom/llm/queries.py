@@ -69,11 +69,16 @@ DEDUPLICATED_LINES_SQL = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS no
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), runs AS (
-    SELECT doc_id, no AS first, lead(no, 2) OVER below AS last,
-           [bare, lead(bare, 1) OVER below, lead(bare, 2) OVER below] AS run
+), ahead AS (
+    SELECT doc_id, list(no) OVER below AS nos, list(bare) OVER below AS bares,
+           list(greatest(len(regexp_extract_all(bare, '[^ \t-\r]+')), strlen(bare) // 10))
+               OVER below AS words
     FROM (SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare FROM lines)
-    WHERE bare <> '' WINDOW below AS (PARTITION BY doc_id ORDER BY no)
+    WHERE bare <> ''
+    WINDOW below AS (PARTITION BY doc_id ORDER BY no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, nos[1] AS first, nos[n] AS last, bares[1:n] AS run
+    FROM ahead, range(1, 4) AS lengths(n) WHERE n = 3 OR list_sum(words[1:n]) >= 8
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(first, last + 1)) AS no, true AS gone
     FROM (SELECT * FROM runs WHERE last IS NOT NULL
@@ -88,7 +93,7 @@ GROUP BY doc_id
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the runs of three or more lines that came before?"""
+    """What is left of each document without repeated runs of at least 3 lines or 8 words?"""
     cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 

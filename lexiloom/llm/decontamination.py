@@ -7,6 +7,8 @@ then the whole item. No match within the budget is missed.
 """
 
 import math
+import re
+import warnings
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import chain, islice, pairwise
@@ -30,6 +32,12 @@ _WORD_BITS = 64
 # The first check takes characters as equal if they are equal modulo this, which can only pass more.
 _CHARACTER_CLASSES = 127
 _HITS_AT_ONCE = 1 << 13
+# Spaces do not tell the length of East and South-East Asian text: two characters count as a word.
+_DENSE = r"\u0e00-\u109f\u1780-\u17ff\u3005-\u9fff\uac00-\ufaff\uff66-\uffdc\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_DENSE}]{{1,2}}|\d{{1,4}}|[^ \d{_DENSE}]+")
+# Unrelated texts hold anything shorter, such as "yes", "New York" or "1 2 3".
+_TELLING_WORDS = 3
+_TELLING_BYTES = 10
 
 
 def find_contamination(
@@ -47,22 +55,31 @@ def find_contamination(
     first place with that distance. Items are sent to the executors in blocks of ``block_chars``,
     and each block costs one scan of the corpus.
 
-    Null items, and those under ``min_chars``, which chance would match, are not searched for. A
-    null or empty text has no matches. Ids may be null or repeat; a repeated item counts once. With
-    no items nothing matches, and no documents give no rows. Other columns pass through. Texts of
-    any length are searched whole; verifying an item costs the square of its length.
+    An item under ``min_chars`` must match without an edit. It is skipped only if chance would match
+    it, that is, if it also has under three words or ten bytes; a warning says how many were. Two
+    characters count as a word in scripts such as Chinese, and so do four digits.
+
+    Null items are ignored, and a null or empty text has no matches. Ids may be null or repeat; a
+    repeated item counts once. With no items nothing matches, and no documents give no rows. Other
+    columns pass through. Texts of any length are searched whole; verifying an item costs the square
+    of its length.
     """
     if not 0 <= error_rate < 0.5 or min_chars < 1:
         raise ValueError("error_rate must be at least 0 and below 0.5, and min_chars positive")
     blocks = _item_blocks(items, block_chars)
     if len(blocks) == 1:
-        return docs.withColumn("matches", _search(blocks[0], error_rate, min_chars))
-
-    def scan(block: DataFrame) -> DataFrame:
-        matches = F.explode(_search(block, error_rate, min_chars)).alias("match")
-        return materialize(docs.select(document_key().alias("doc"), matches))
-
-    found = reduce(DataFrame.union, map(scan, blocks)).groupBy("doc")
+        matches, skipped = _search(blocks[0], error_rate, min_chars)
+        _report_skipped(skipped)
+        return docs.withColumn("matches", matches)
+
+    def scan(block: DataFrame) -> tuple[DataFrame, int]:
+        matches, skipped = _search(block, error_rate, min_chars)
+        match = F.explode(matches).alias("match")
+        return materialize(docs.select(document_key().alias("doc"), match)), skipped
+
+    scans, skipped = zip(*map(scan, blocks))
+    _report_skipped(sum(skipped))
+    found = reduce(DataFrame.union, scans).groupBy("doc")
     gathered = found.agg(F.sort_array(F.collect_set("match")).alias("matches"))
     joined = lookup(keyed_rows(docs), gathered, "doc", "left")
     return unpack_rows(joined, matches=F.coalesce("matches", F.array()))
@@ -86,7 +103,13 @@ def _item_blocks(items: DataFrame, block_chars: int) -> list[DataFrame]:
     return [numbered.where(F.col("block") == n).select("item_id", "text") for n in range(count)]
 
 
-def _search(block: DataFrame, error_rate: float, min_chars: int) -> Column:
+def _report_skipped(count: int) -> None:
+    if count:
+        warnings.warn(f"skipped {count} item(s) too short to tell from chance", stacklevel=3)
+
+
+def _search(block: DataFrame, error_rate: float, min_chars: int) -> tuple[Column, int]:
+    """Return each text's matches among a block of items, and how many items were skipped."""
     items = block.toArrow()
     index = _PieceIndex(items["item_id"].to_pylist(), items["text"], error_rate, min_chars)
 
@@ -100,7 +123,7 @@ def _search(block: DataFrame, error_rate: float, min_chars: int) -> Column:
         in_order = [sorted(row, key=lambda m: (m[0], m[1] is not None, *m[1:])) for row in found]
         return pa.array(in_order, pa.list_(pa.struct({name: pa.int64() for name in _FIELDS})))
 
-    return matches("text")
+    return matches("text"), index.skipped
 
 
 class _PieceIndex:
@@ -114,10 +137,11 @@ class _PieceIndex:
         folded = Folded(texts, str.isalnum)
         wordings = (_as_text(folded.codes[a:b]).strip(" ") for a, b in pairwise(folded.bounds))
         self._items = [
-            (item_id, wording, int(error_rate * len(wording)))
+            (item_id, wording, int(error_rate * len(wording)) if len(wording) >= min_chars else 0)
             for item_id, wording in zip(ids, wordings)
-            if len(wording) >= min_chars
+            if len(wording) >= min_chars or _is_telling(wording)
         ]
+        self.skipped = len(ids) - len(self._items)
         uses, groups = {}, []
         for item, (_, wording, budget) in enumerate(self._items):
             cuts = [len(wording) * piece // (budget + 1) for piece in range(budget + 2)]
@@ -201,6 +225,10 @@ class _PieceIndex:
         return reduce(np.minimum, distances) <= budgets
 
 
+def _is_telling(wording: str) -> bool:
+    return len(_WORD.findall(wording)) >= _TELLING_WORDS and len(wording.encode()) >= _TELLING_BYTES
+
+
 def _myers(columns: Iterable, length, ones: int) -> Iterator:
     """Yield, per text character, the least edit distance of a pattern to a substring ending there.
 

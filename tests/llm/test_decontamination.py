@@ -89,6 +89,18 @@ def test_only_clean_rows_stay_with_all_their_columns(spark, block_chars):
     assert set(corpus.bag(kept.select("doc_id", "text", "matches"))) == set(rows[1:])
 
 
+@pytest.mark.parametrize("block_chars", [10**6, 25])
+def test_short_items_match_exactly_and_skipped_ones_are_counted(spark, block_chars):
+    # Made-up questions and answers; document 3 misspells one on purpose.
+    items = [(1, "哪条河流经古城？"), (2, "Who built Élmora?"), (3, "yes"), (4, "1, 2, 3")]
+    rows = [(1, "请问哪条河流经古城呢"), (2, "So WHO built Élmora"), (3, "Who built Élmira?")]
+    docs = documents(spark, [*rows, (4, "yes: 1, 2, 3")])
+    with pytest.warns(UserWarning, match="skipped 2 item"):
+        found = find_contamination(docs, documents(spark, items, ITEMS), block_chars=block_chars)
+    expected = {1: [(0, 1, 2, 7)], 2: [(0, 2, 3, 16)], 3: [], 4: []}
+    assert {row.doc_id: row.matches for row in found.collect()} == expected
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, QUESTION)]), documents(spark, [(1, QUESTION)], ITEMS)
     assert find_contamination(docs, items.limit(0)).first().matches == []

@@ -4,8 +4,8 @@ A template is a whole license text, one sentence, or the telling part of one. A
 several.
 """
 
-# Words of which every notice holds at least one.
-CUES = ("licen", "reserved", "permission", "public domain", "cc by", "cc-by", "cc0", "gpl")
+# Words of which every notice holds at least one. A space is any white space or punctuation.
+CUES = ("licen", "reserved", "permission", "public domain", "cc by", "cc0", "gpl")
 
 # Spellings that mean the same, and words that a notice may add or leave out freely.
 SPELLINGS = {

@@ -31,6 +31,7 @@ from lexiloom.llm.license_templates import (
 _SENTENCE_END = r"\.\s++(?!\d)|\n[ \t\r]*+\n"
 _WORD = re.compile(r"\d+(?:\.\d+)*|(?:(?!v\d)[^\W\d_])+")
 _CLAUSE_NUMBER = re.compile(r"^[^\w\n]*+\d[.)]\s", re.MULTILINE)
+_WORD_GAP = r"[^\p{L}\p{N}]++"
 _CUES_PER_TEXT = 2
 _NEGATION_REACH = 3
 # This mode stores unmatched bytes as they are, so a quote saves the same whatever surrounds it.
@@ -109,7 +110,7 @@ def scan_licenses(
 
 def _candidate_sentences(templates: Templates) -> Column:
     """Return the sentences with a cue. A template that has none brings its longest word as one."""
-    uncued = [text for _, text in templates if not any(cue in text.lower() for cue in CUES)]
+    uncued = [text for _, text in templates if not any(cue in _folded(text) for cue in CUES)]
     has_cue = partial(_holds_any, {*CUES, *(_longest_words(text)[0] for text in uncued)})
     text = text_or_empty()
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda sentence: has_cue(sentence))
@@ -123,8 +124,21 @@ def _candidate_text(templates: Templates) -> Column:
 
 
 def _holds_any(cues: set[str], text: Column) -> Column:
-    wanted = F.lit(sorted(cues)).cast("array<string>")
-    return F.exists(F.array(F.lower(text)), lambda low: F.exists(wanted, lambda c: low.contains(c)))
+    """Tell whether a text has a cue, reading each run of white space and punctuation as a space."""
+    words = F.lit(sorted(cue for cue in cues if " " not in cue)).cast("array<string>")
+    phrases = sorted(cue.split() for cue in cues if " " in cue)
+
+    def holds(low: Column) -> Column:
+        found = F.exists(words, lambda word: low.contains(word))
+        for phrase in phrases:
+            found |= low.contains(phrase[0]) & low.rlike(_WORD_GAP.join(map(re.escape, phrase)))
+        return found
+
+    return F.exists(F.array(F.lower(text)), holds)
+
+
+def _folded(text: str) -> str:
+    return re.sub(r"[\W_]+", " ", text.lower())
 
 
 def _longest_words(text: str) -> list[str]:

@@ -61,6 +61,16 @@ def test_wording_decides_between_look_alikes(spark):
     assert {row.text: row.licenses for row in scan(spark, expected)} == expected
 
 
+def test_a_notice_may_be_wrapped_inside_its_only_cue(spark):
+    notices = {
+        "This is free and unencumbered software released into the public{}domain.": ["Unlicense"],
+        "Available under CC{}BY-NC 4.0.": ["CC-BY-NC-4.0"],
+    }
+    gaps = [" ", "-", "\n", "\r\n", "  ", "\t", "\u00a0", "\u2011", "_", "\n# ", "\n * "]
+    expected = {text.format(gap): names for text, names in notices.items() for gap in gaps}
+    assert {row.text: row.licenses for row in scan(spark, expected)} == expected
+
+
 def test_a_near_miss_is_reported_with_its_differences(spark):
     (row,) = scan(spark, ["It is subject to the terms of the Mozilla Public License, v. 1.1."])
     (notice,) = row.notices

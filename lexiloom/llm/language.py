@@ -105,14 +105,15 @@ def learn_prototypes(
     """Bundle the profiles of ``(text, lang)`` rows into one prototype per language.
 
     Rows with a null ``lang`` or without a letter teach nothing. Every distinct text of a language
-    weighs the same, however long or often copied. A language with more than ``max_examples`` rows
-    is learned from about that many, drawn by a hash of the text; ``None`` uses all.
+    weighs the same, however long or often copied. A language with more than ``max_examples`` such
+    texts is learned from about that many, drawn by a hash of the text; ``None`` uses all.
     """
     examples = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = examples.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    hashes = examples.where(_has_letter()).select("lang", F.xxhash64("text")).distinct()
+    sizes = hashes.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    shares = [(lang, (max_examples or rows) / rows) for lang, rows in sizes]
+    shares = [(lang, (max_examples or texts) / texts) for lang, texts in sizes]
     shares = literal_table(labelled.sparkSession, shares, "lang string, share double")
     drawn = (
         examples.join(F.broadcast(shares), "lang")

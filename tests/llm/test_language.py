@@ -60,6 +60,14 @@ def test_copies_and_partitioning_do_not_change_what_is_learned(spark, examples,
     assert np.array_equal(language.learn_prototypes(crowded).vectors, prototypes.vectors)
 
 
+def test_copies_and_letterless_texts_do_not_shrink_the_sample(spark, examples, prototypes):
+    crowd = examples[:1] * 3000 + [(n, str(n), "bb") for n in range(3000)]
+    crowded = documents(spark, examples + crowd, LABELLED)
+    learned = language.learn_prototypes(crowded, max_examples=30)
+    assert learned.languages == prototypes.languages
+    assert np.array_equal(learned.vectors, prototypes.vectors)
+
+
 def test_a_bound_on_examples_gives_similar_prototypes(spark, examples, prototypes):
     sampled = language.learn_prototypes(documents(spark, examples, LABELLED), max_examples=10)
     cosines = (sampled.vectors * prototypes.vectors).sum(axis=1)

@@ -8,7 +8,7 @@ import re
 from dataclasses import astuple, dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiloom.execution.joins import Lookup
@@ -18,6 +18,7 @@ from lexiloom.llm.documents import text_or_empty
 
 _BACKSLASH = "\\"
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
+_ROLES = "struct<before: string, after: string>"
 _SPANS = "array<struct<start: int, length: int>>"
 
 
@@ -69,7 +70,8 @@ def format_conversations(
     ``loss_spans`` has the ``start`` (from 0) and ``length``, in code points, of each text of the
     ``trained_role``. A conversation is one row, with ``part`` 0, unless it is too long for one
     value: it then continues in further parts of about ``part_chars`` characters and at most
-    ``part_turns`` turns. No turn is cut or dropped.
+    ``part_turns`` turns. No turn is cut or dropped, and a message may run on from one part into the
+    next, so the parts in order add up to the same text whatever their size.
 
     Null texts and roles are empty. Turns sort by number, null last, then by role and text; repeated
     rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are
@@ -83,10 +85,13 @@ def format_conversations(
     )
     entries = _with_parts(turns.select("conv_id", entry.alias("entry")), part_chars, part_turns)
     keys = [column for column in ("conv_id", "part") if column in entries.columns]
-    collected = entries.groupBy(*keys).agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+    collected = entries.groupBy(*keys).agg(
+        F.sort_array(F.collect_list("entry")).alias("turns"),
+        (F.max("neighbours") if "part" in keys else F.lit(None).cast(_ROLES)).alias("neighbours"),
+    )
     messages = collected.withColumn("messages", _merge_roles(F.col("turns")))
-    pieces = messages.withColumn("pieces", _pieces(F.col("messages"), template, trained_role))
-    return pieces.select(
+    pieces = _pieces(F.col("messages"), F.col("neighbours"), template, trained_role)
+    return messages.withColumn("pieces", pieces).select(
         "conv_id",
         "part" if "part" in keys else F.lit(0).cast("long").alias("part"),
         F.array_join("pieces.text", "").alias("text"),
@@ -95,12 +100,18 @@ def format_conversations(
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """Read formatted text back into its ``(role, text)`` turns, as they were before merging."""
+    """Read formatted text back into its ``(role, text)`` turns, as they were before merging.
+
+    If a part opens inside a message, those turns have a null role: theirs is that of the last turn
+    of the part before.
+    """
 
     def turns_of(message: Column) -> Column:
+        headed = ~message.startswith(template.separator)
         header = F.substring_index(message, template.body, 1)
-        role = template.unescape(F.substr(header, F.lit(len(template.start) + 1)))
-        body = F.substring_index(message, template.body, -1)
+        role = F.when(headed, template.unescape(F.substr(header, F.lit(len(template.start) + 1))))
+        resumed = F.substr(message, F.lit(len(template.separator) + 1))
+        body = F.when(headed, F.substring_index(message, template.body, -1)).otherwise(resumed)
         return F.transform(
             F.split(body, re.escape(template.separator)),
             lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text")),
@@ -121,7 +132,10 @@ def masked_texts(
 
 
 def _with_parts(entries: DataFrame, part_chars: int, part_turns: int) -> DataFrame:
-    """Add ``part`` if any conversation needs several, without gathering one in a single task."""
+    """Add ``part`` if any conversation needs several, without gathering one in a single task.
+
+    Each of those parts gets one more row, without an ``entry``, that holds its ``neighbours``.
+    """
     load = F.greatest(F.length("entry.text"), F.lit(-(-part_chars // part_turns)))
     keyed = entries.withColumn("key", F.struct("conv_id"))
     loads = keyed.groupBy("key").agg(F.sum(load).alias("load"))
@@ -132,7 +146,20 @@ def _with_parts(entries: DataFrame, part_chars: int, part_turns: int) -> DataFra
     long, short = (by_length.join(overlong.frame, how) for how in ("left_semi", "left_anti"))
     placed = with_total_before(long, "part", load, ["entry"], within=["conv_id"])
     parted = placed.withColumn("part", F.floor(F.col("part") / part_chars))
-    return short.withColumn("part", F.lit(0)).unionByName(parted)
+    every = short.withColumn("part", F.lit(0)).unionByName(parted)
+    return every.unionByName(_neighbours(parted), allowMissingColumns=True)
+
+
+def _neighbours(parted: DataFrame) -> DataFrame:
+    """Return ``(conv_id, part, neighbours)``: the roles just ``before`` and ``after`` each part."""
+    place = F.col("entry").dropFields("text")
+    ends = parted.groupBy("conv_id", "part").agg(
+        F.min(place)["role"].alias("first"), F.max(place)["role"].alias("last")
+    )
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    before, after = F.lag("last").over(in_order), F.lead("first").over(in_order)
+    roles = F.struct(before.alias("before"), after.alias("after"))
+    return ends.select("conv_id", "part", roles.alias("neighbours"))
 
 
 def _merge_roles(turns: Column) -> Column:
@@ -152,23 +179,28 @@ def _merge_roles(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _pieces(messages: Column, template: ChatTemplate, trained_role: str) -> Column:
+def _pieces(
+    messages: Column, neighbours: Column, template: ChatTemplate, trained_role: str
+) -> Column:
     """Spell messages out as ``(text, trained)`` pieces, markers included."""
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
-    def spell(message: Column) -> Column:
+    def spell(message: Column, at: Column) -> Column:
         role, texts = message["role"], message["texts"]
         header = F.concat(F.lit(template.start), template.escape(role), F.lit(template.body))
+        resumed = (at == 0) & (role == neighbours["before"])
+        unfinished = (at == F.size(messages) - 1) & (role == neighbours["after"])
         turns = F.transform(
             texts,
             lambda text, index: F.array(
-                piece(F.when(index == 0, header).otherwise(template.separator)),
+                piece(F.when((index > 0) | resumed, template.separator).otherwise(header)),
                 piece(template.escape(text), role == trained_role),
             ),
         )
-        return F.array_append(F.flatten(turns), piece(F.lit(template.end)))
+        end = F.when(unfinished, "").otherwise(template.end)
+        return F.array_append(F.flatten(turns), piece(end))
 
     return F.flatten(F.transform(messages, spell))
 

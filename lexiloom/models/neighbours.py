@@ -4,23 +4,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiloom.execution.snapshots import releasing_shuffles
 from lexiloom.functions.matrices import to_matrix, to_vectors, unit_rows
 from lexiloom.functions.vectors import is_nonzero
 from lexiloom.models.search import SearchSettings, search
 from lexiloom.models.word_index import build_index
 
+# A word's vector is shuffled once per cell that it enters. So cells grow with the vocabulary, as
+# far as a task can hold them, instead of becoming more.
+_CELLS = 64
+_LEAST_CELL_WORDS = 128
+_MOST_CELL_WORDS = 8192
+
 
 def nearest_words(
     vectors: DataFrame,
     settings: SearchSettings = SearchSettings(k=10, beam=3),
-    leaf_size: int = 128,
+    leaf_size: int | None = None,
 ) -> DataFrame:
     """Return ``(word, rank, neighbour, cosine)`` for every word with a non-zero vector.
 
     Cosines are exact. The neighbours are approximate, to the recall that ``settings`` ask for.
+    ``leaf_size`` is the number of words per cell of the index; by default it suits the vocabulary.
     """
-    index = build_index(_unit_vectors(vectors), leaf_size)
-    found = search(index, settings)
+    if leaf_size is None:
+        leaf_size = min(max(vectors.count() // _CELLS, _LEAST_CELL_WORDS), _MOST_CELL_WORDS)
+    with releasing_shuffles(vectors.sparkSession):
+        found = search(build_index(_unit_vectors(vectors), leaf_size), settings)
     return found.selectExpr("word", "rank", "target AS neighbour", "score AS cosine")
 
 

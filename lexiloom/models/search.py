@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiloom.catalog import SEED
 from lexiloom.execution.snapshots import Snapshot, materialize
 from lexiloom.functions.columns import total
 from lexiloom.models.word_index import (
@@ -26,6 +27,11 @@ from lexiloom.models.word_index import (
 _AUDITED_WORDS = 400
 _AUDIT_BLOCK_WORDS = 2048
 _ROUNDING = 1e-9
+# Every block of visitors gets its own copy of a cell, so blocks are large and are scored in strips.
+_BLOCK_ROWS = 16_384
+_STRIP_ROWS = 128
+# At most about this many copies of each word's vector are on disk at once, however wide the beam.
+_VISITS_PER_WAVE = 8
 
 
 @dataclass(frozen=True)
@@ -51,7 +57,8 @@ def search(index: WordIndex, settings: SearchSettings) -> DataFrame:
     itself = seekers.withColumn("target", F.col("word"))
 
     def nearest(visits: DataFrame, targets: DataFrame) -> DataFrame:
-        return best_targets(visits, index.vectors, targets, by_closeness, settings.k, itself)
+        scoring = (by_closeness, settings.k, itself, SEED, _BLOCK_ROWS, _STRIP_ROWS)
+        return best_targets(visits, index.vectors, targets, *scoring)
 
     beam, truth = settings.beam, None
     visited = descend(index, seekers, by_closeness, beam)
@@ -59,15 +66,19 @@ def search(index: WordIndex, settings: SearchSettings) -> DataFrame:
     while beam < index.leaf_count:
         truth = truth or _lowest_scores(nearest(*_full_scan(index, seekers)), settings.k)
         waiting = seekers
-        if _hits(found.frame, truth.frame) >= settings.min_recall * truth.metrics["wanted"]:
+        if _hits(found.frame, truth.frame) >= _hits_needed(truth, settings.min_recall):
             if found.rows == index.word_count * settings.k:
                 break
             waiting = seekers.join(found.frame.where(F.col("rank") == settings.k), SEEKER, "anti")
         beam *= 2
         wider = descend(index, waiting, by_closeness, beam)
-        unseen = materialize(wider.join(visited, VISIT, "anti"))
-        rivals = found.frame.drop("rank").unionByName(nearest(unseen, index.leaves))
-        found, visited = found.replace(top_targets(rivals, settings.k)), visited.union(unseen)
+        unseen = Snapshot(wider.join(visited, VISIT, "anti"))
+        waves = math.ceil(unseen.rows / (index.word_count * _VISITS_PER_WAVE))
+        for wave in range(waves):
+            visits = unseen.frame.where(F.pmod(F.xxhash64("cell"), F.lit(waves)) == wave)
+            rivals = found.frame.drop("rank").unionByName(nearest(visits, index.leaves))
+            found = found.replace(top_targets(rivals, settings.k))
+        visited = visited.union(unseen.frame)
     return found.frame.select("word", "rank", "target", "score")
 
 
@@ -86,6 +97,12 @@ def _lowest_scores(scored: DataFrame, k: int) -> Snapshot:
     return Snapshot(bars, wanted=total("n"))
 
 
+def _hits_needed(truth: Snapshot, recall: float) -> float:
+    """The audit sees only a sample, so it has to beat the recall by two standard errors."""
+    wanted = truth.metrics["wanted"]
+    return min(wanted * recall + 2 * math.sqrt(wanted * abs(recall * (1 - recall))), wanted)
+
+
 def _hits(found: DataFrame, truth: DataFrame) -> int:
     audited = found.join(F.broadcast(truth), "word")
     return audited.where(F.col("score") >= F.col("lowest") - _ROUNDING).count()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lexiloom.execution.literals import literal_table
-from lexiloom.models import search
+from lexiloom.models import neighbours, search
 from lexiloom.models.clusters import cluster_words
 from lexiloom.models.neighbours import nearest_words
 from lexiloom.models.projection import explained_variance, reduce_vectors
@@ -20,6 +20,7 @@ from lexiloom.sources.lines import scan_lines
 from lexiloom.sources.tables import table_path
 from lexiloom.sources.word_vectors import ingest_word_vectors
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
+from tests.costs import leaving_shuffles_under, measuring
 
 
 def vector_table(spark, vectors):
@@ -185,6 +186,16 @@ def test_the_beam_widens_over_new_cells_until_noise_reaches_the_recall(spark, mo
     assert len(walks) > 1 and len(set().union(*walks)) == sum(map(len, walks))
 
 
+def test_a_wide_search_copies_each_vector_only_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_CELLS", 8, raising=False)
+    noise = np.random.default_rng(1).normal(size=(4000, 100))
+    vectors = {f"w{i}": vector for i, vector in enumerate(noise)}
+    with leaving_shuffles_under(spark, noise.nbytes), measuring(spark) as cost:
+        rows = nearest_words(vector_table(spark, vectors)).collect()
+    assert checked_recall(rows, vectors, 10) >= 0.9
+    assert cost.shuffled < 25 * noise.nbytes
+
+
 def test_fewer_words_than_neighbours(spark):
     vectors = {"a": [1, 0], "b": [2, 0], "c": [0, 1], "zero": [0, 0]}
     vectors = {word: np.array(vector) for word, vector in vectors.items()}

@@ -1,15 +1,31 @@
 """Core numbers: how densely each word is embedded among the others."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom.catalog import END_IDS, PAIR
-from lexiloom.execution.joins import Lookup, lookup, lookup_ends
-from lexiloom.execution.snapshots import Snapshot, materialize
-from lexiloom.functions.columns import as_rows
+from lexiloom.execution.joins import Lookup, lookup, lookup_ends, may_broadcast
+from lexiloom.execution.snapshots import Snapshot, materialize, releasing_shuffles
+from lexiloom.functions.columns import as_rows, total
 from lexiloom.graph.components import connected_components
 
+# The k-th number of ``support``, up to the word's bound, counts its partners whose bound is at
+# least k. ``fell_from`` is the bound under which its partners still count a word that just fell.
+_STATE = "id bigint, partners bigint, bound int, fell_from int, support array<bigint>"
+_FALL_BYTES = 32
+_CHANGE_BYTES = 96
+
 _PASSES_PER_CASCADE = 6
+# Looking for chains costs about as much as this many passes.
+_CASCADE_COST = 20
+# Chains are worth looking for only while no more than this share of the words falls per pass.
+_TRICKLE = 0.01
 
 
 def core_numbers(pairs: DataFrame) -> DataFrame:
@@ -18,8 +34,9 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     The core number is the largest k for which the word lies in a set of words that each have k
     partners in the set. Starting from the partner counts, every word repeatedly takes the h-index
     of its partners' values, which falls to the core number (Lü, Zhou, Zhang and Stanley, 2016).
-    All values of k settle at once, where peeling would take them one after another. A pass asks
-    only the partners of words that just fell, and every few passes whole chains fall together.
+    All values of k settle at once, where peeling would take them one after another. Every word keeps
+    a tally of its partners' values, so a pass shuffles only the links of the words that just fell.
+    When few words fall, whole chains fall together; that is tried less often if it gains little.
     """
     ordered = pairs.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR)
     links = materialize(ordered.where("source_name != destination_name").distinct())
@@ -32,60 +49,111 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     )
     arcs = materialize(lookup_ends(links, words.drop("count"), "name").select(both_ways))
 
-    def advance(state: Snapshot, ceilings: DataFrame) -> Snapshot:
-        lowered = state.frame.join(ceilings, "id", "left").selectExpr(
-            "id", "least(bound, ceiling) AS bound", "if(ceiling < bound, bound, NULL) AS fell_from"
-        )
-        return state.replace(lowered, highest_fall=F.max("fell_from"))
-
-    start = words.selectExpr("id", "count AS bound", "count AS fell_from")
-    state, passes = Snapshot(start, highest_fall=F.max("fell_from")), 0
-    while state.metrics["highest_fall"]:
-        passes += 1
-        ceilings = _h_index(_ask_around_falls(arcs, state.frame))
-        if passes % _PASSES_PER_CASCADE == 0:
-            doomed = _cascade(arcs, state.frame, state.metrics["highest_fall"])
-            ceilings = ceilings.union(doomed).groupBy("id").agg(F.min("ceiling").alias("ceiling"))
-        state = advance(state, ceilings)
+    # A set in which each word has k partners holds more than k * k arcs.
+    highest = math.isqrt(arcs.count()) + 1
+    start = words.selectExpr("id", "count AS partners", f"int(least(count, {highest})) AS bound")
+    start = start.selectExpr(
+        "*",
+        f"if(bound < {highest}, {highest}, NULL) AS fell_from",
+        "array_repeat(partners, bound) AS support",
+    )
+    along_arcs = Lookup(arcs, start, "id", grows=True)
+    state, passes, next_cascade = Snapshot(start, **_progress()), 0, _PASSES_PER_CASCADE
+    with releasing_shuffles(pairs.sparkSession):
+        while fallen := state.metrics["fallen"]:
+            if passes >= next_cascade and fallen <= _TRICKLE * state.rows:
+                state = state.replace(_cascade(arcs, state), **_progress())
+                paid_off = state.metrics["fallen"] >= _CASCADE_COST * fallen
+                next_cascade = passes + _PASSES_PER_CASCADE if paid_off else 3 * passes
+            state = state.replace(_pass(arcs, along_arcs, state), **_progress())
+            passes += 1
     return words.join(state.frame, "id").selectExpr(
-        "name AS word", "count AS partners", "int(bound) AS core_number"
+        "name AS word", "partners", "bound AS core_number"
     )
 
 
-def _ask_around_falls(arcs: DataFrame, state: DataFrame) -> DataFrame:
-    """Return ``(id, bound)``: all partners' bounds, for the words of which a partner has fallen."""
-    fallen = state.where("fell_from IS NOT NULL").selectExpr("id AS partner")
-    stale = materialize(lookup(arcs, fallen, "partner", "left_semi").select("id").distinct())
-    asking = lookup(arcs, stale, "id", "left_semi")
-    return Lookup(asking, state, "partner", arcs).join(state.selectExpr("id AS partner", "bound"))
+def _progress() -> dict[str, Column]:
+    fell = F.isnotnull("fell_from")
+    return {
+        "fallen": F.count_if(fell),
+        "told": total("partners", fell),
+        "highest_fall": F.max("fell_from"),
+        "lowest_landing": F.min(F.when(fell, F.col("bound"))),
+    }
 
 
-def _cascade(arcs: DataFrame, state: DataFrame, highest_fall: int) -> DataFrame:
-    """Return ``(id, ceiling)`` for the words that would fall one after another, along a chain.
+def _pass(arcs: DataFrame, along_arcs: Lookup, state: Snapshot) -> DataFrame:
+    """Tell the partners of the fallen words, and lower every bound to what is still supported.
 
-    A word with bound k needs k partners whose bounds are as high. If it has none to spare, it falls
-    with any of them. So in a connected set of such words with one bound, all fall if one is short.
+    A graph of m links has under 2 * sqrt(m) different bounds, so even a hub gets few changes.
     """
-    ends = lookup_ends(arcs.toDF(*END_IDS), state, "id")
-    supports = F.col("destination_bound") >= F.col("source_bound")
-    backing = ends.where(F.col("source_bound") <= highest_fall).groupBy("source_id", "source_bound")
-    counted = backing.agg(F.count_if(supports)).toDF("node_id", "bound", "support")
-    tight = materialize(counted.where("bound > 1 AND support <= bound"))
-    level = ends.where("source_bound = destination_bound").select(*END_IDS)
-    chains = materialize(connected_components(tight, level).join(tight, "node_id"))
-    broken = chains.where("support < bound").select("component_id").distinct()
-    doomed = lookup(chains, broken, "component_id", "left_semi")
-    return doomed.selectExpr("node_id AS id", "bound - 1 AS ceiling")
-
-
-def _h_index(answers: DataFrame) -> DataFrame:
-    """Find, per word, the largest h such that h of its partners have a bound of at least h.
-
-    The window runs over a histogram. A graph of m links has at most 2 * sqrt(m) distinct bounds,
-    so even a hub's histogram is small.
+
+    def lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            before = batch["bound"].to_numpy()
+            starts = np.cumsum(before) - before
+            owners = pc.list_parent_indices(batch["changes"]).to_numpy()
+            levels, amounts = (part.to_numpy() for part in batch["changes"].flatten().flatten())
+            # A word's changes add up to 0, so their running sum does not reach into the next word.
+            places = starts[owners] + np.minimum(levels, before[owners])
+            jumps = np.bincount(places, amounts, before.sum() + 1).astype(np.int64)
+            support = batch["support"].flatten().to_numpy() + np.cumsum(jumps)[:-1]
+            enough = support > np.arange(len(support)) - starts.repeat(before)
+            bound = np.add.reduceat(enough, starts, dtype=np.int32)
+            offsets = np.append(0, np.cumsum(bound)).astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "id": batch["id"],
+                    "partners": batch["partners"],
+                    "bound": bound,
+                    "fell_from": pa.array(before, mask=bound == before),
+                    "support": pa.ListArray.from_arrays(offsets, support[enough]),
+                }
+            )
+
+    fallen = state.frame.where("fell_from IS NOT NULL").select("id", "bound", "fell_from")
+    few_fell = may_broadcast(fallen, state.metrics["fallen"] * _FALL_BYTES)
+    news = arcs.join(F.broadcast(fallen), "id") if few_fell else along_arcs.join(fallen)
+    lost_between = as_rows(
+        [{"level": F.col("bound"), "amount": -1}, {"level": F.col("fell_from"), "amount": 1}]
+    )
+    changes = (
+        news.select(F.col("partner").alias("id"), lost_between)
+        .groupBy("id", "level")
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("level", "amount")).alias("changes"))
+    )
+    few_told = may_broadcast(changes, state.metrics["told"] * _CHANGE_BYTES)
+    changes = F.broadcast(changes) if few_told else changes.hint("merge")
+    return state.frame.join(changes, "id", "left").mapInArrow(lower, _STATE)
+
+
+def _cascade(arcs: DataFrame, state: Snapshot) -> DataFrame:
+    """Lower at once the words that would fall one after another, along a chain.
+
+    A word with bound k needs k partners whose bounds are as high. If it has none to spare, it falls
+    with any of them. So in a connected set of such words with one bound, all fall if one does.
     """
-    histogram = answers.groupBy("id", "bound").count()
-    from_the_top = Window.partitionBy("id").orderBy(F.desc("bound"))
-    at_least = F.sum("count").over(from_the_top.rowsBetween(Window.unboundedPreceding, 0))
-    reached = histogram.select("id", F.least("bound", at_least).alias("bound"))
-    return reached.groupBy("id").agg(F.max("bound").alias("ceiling"))
+    unsettled = F.col("level").between(
+        state.metrics["lowest_landing"] + 1, state.metrics["highest_fall"]
+    )
+    tight = materialize(
+        state.frame.where("fell_from IS NOT NULL OR element_at(support, -1) = bound")
+        .selectExpr("id", "coalesce(fell_from, bound) AS level", "fell_from IS NOT NULL AS fell")
+        .where(unsettled)
+    )
+    links = arcs.where("id < partner").toDF(*END_IDS)
+    level = lookup_ends(links, tight, "id").where("source_level = destination_level")
+    nodes = tight.withColumnRenamed("id", "node_id")
+    components = connected_components(nodes, materialize(level.select(*END_IDS)))
+    chains = materialize(components.join(nodes, "node_id"))
+    broken = chains.where("fell").select("component_id").distinct()
+    doomed = lookup(chains.where("NOT fell"), broken, "component_id", "left_semi")
+    return state.frame.join(doomed.selectExpr("node_id AS id", "level"), "id", "left").selectExpr(
+        "id",
+        "partners",
+        "coalesce(level - 1, bound) AS bound",
+        "coalesce(level, fell_from) AS fell_from",
+        "if(level IS NULL, support, slice(support, 1, level - 1)) AS support",
+    )

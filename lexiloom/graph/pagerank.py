@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.catalog import END_IDS
 from lexiloom.execution.joins import Lookup, lookup, lookup_ends
-from lexiloom.execution.snapshots import Snapshot, materialize
+from lexiloom.execution.snapshots import Snapshot, materialize, releasing_shuffles
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
@@ -38,6 +38,11 @@ def pagerank(
     with an unlisted end are ignored. ``tolerance`` bounds each node's residual relative to its
     score, so small scores are as accurate as large ones.
     """
+    with releasing_shuffles(nodes.sparkSession):
+        return _converge(nodes, edges, damping, tolerance)
+
+
+def _converge(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     ids = nodes.select(F.col("node_id").alias("id"))
     arcs = materialize(_transitions(ids, edges, damping))
     progress = {

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from lexiloom.catalog import END_IDS, ISA_CODE, PAIR
 from lexiloom.execution.joins import expand, lookup, lookup_ends
+from lexiloom.execution.partitions import bounded_tasks
 from lexiloom.execution.snapshots import Snapshot, materialize
 from lexiloom.functions.columns import holds
 from lexiloom.operators.triples import Selection, semantic_edges
 
 # Longer than any path without a repeated node. Jumps inside a cycle stop growing here.
 _ENDLESS = 2**60
+# What a path takes in a task's hash table.
+_PATH_BYTES = 96
 
 
 def isa_links(edges: DataFrame) -> DataFrame:
@@ -61,31 +64,39 @@ def closure(links: DataFrame) -> DataFrame:
     """Return ``(node_id, ancestor_id, hops)`` for every ancestor at any distance.
 
     Once all pairs within ``reach`` hops are known, a shortest path of up to twice that length is
-    a path of exactly ``reach`` hops followed by a known one. A pass writes only the new pairs.
+    a path of exactly ``reach`` hops followed by a known one. A pass writes only the new pairs,
+    and takes as many tasks as the paths that it expects call for.
     """
-    layer = Snapshot(links.toDF("node_id", "ancestor_id").withColumn("hops", F.lit(1)))
+    direct = links.toDF("node_id", "ancestor_id").withColumn("hops", F.lit(1))
+    layer = Snapshot(direct, nodes=F.approx_count_distinct("node_id"))
+    nodes, pairs = layer.metrics["nodes"] or 1, layer.rows
     layers, reach, at_reach = [layer.frame], 1, layer.rows
     while at_reach:
-        known = reduce(DataFrame.union, layers)
-        frontier = layer.frame.where(F.col("hops") == reach).drop("hops").toDF("node_id", "via_id")
-        longer = expand(frontier, known.withColumnRenamed("node_id", "via_id"), "via_id").select(
-            "node_id", "ancestor_id", (F.col("hops") + reach).alias("hops")
-        )
-        rivals = lookup(known, frontier.select("node_id").distinct(), "node_id", "left_semi")
-        shortest = (
-            longer.where("node_id != ancestor_id")
-            .unionByName(rivals)
-            .groupBy("node_id", "ancestor_id")
-            .agg(F.min("hops").alias("hops"))
-        )
-        fresh = shortest.where(F.col("hops") > reach)
-        reach *= 2
-        layer = Snapshot(fresh, at_reach=F.count_if(F.col("hops") == reach))
+        with bounded_tasks(links, (pairs + at_reach * pairs // nodes) * _PATH_BYTES):
+            fresh = _beyond(reach, layer.frame, reduce(DataFrame.union, layers))
+            reach *= 2
+            layer = Snapshot(fresh, at_reach=F.count_if(F.col("hops") == reach))
         layers.append(layer.frame)
-        at_reach = layer.metrics["at_reach"]
+        pairs, at_reach = pairs + layer.rows, layer.metrics["at_reach"]
     return reduce(DataFrame.union, layers)
 
 
+def _beyond(reach: int, newest: DataFrame, known: DataFrame) -> DataFrame:
+    """Find the pairs that are more than ``reach`` hops apart, and at most twice as many."""
+    frontier = newest.where(F.col("hops") == reach).drop("hops").toDF("node_id", "via_id")
+    longer = expand(frontier, known.withColumnRenamed("node_id", "via_id"), "via_id").select(
+        "node_id", "ancestor_id", (F.col("hops") + reach).alias("hops")
+    )
+    rivals = lookup(known, frontier.select("node_id").distinct(), "node_id", "left_semi")
+    shortest = (
+        longer.where("node_id != ancestor_id")
+        .unionByName(rivals)
+        .groupBy("node_id", "ancestor_id")
+        .agg(F.min("hops").alias("hops"))
+    )
+    return shortest.where(F.col("hops") > reach)
+
+
 def nearest_roots(links: DataFrame) -> DataFrame:
     """Place every linked node under its nearest root, as ``(node_id, root_id, depth)``.
 

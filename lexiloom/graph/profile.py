@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lexiloom.catalog import END_IDS, SEMANTIC_CODES
 from lexiloom.execution.joins import lookup, lookup_ends
+from lexiloom.execution.partitions import bounded_tasks
 from lexiloom.execution.snapshots import materialize
 from lexiloom.functions.columns import as_rows, holds, total
 from lexiloom.operators.ranking import top_per_group
@@ -16,6 +17,9 @@ from lexiloom.operators.triples import (
     semantic_edges,
 )
 
+# What an edge takes in the two hash tables that a task of the integrity report holds at once.
+_EDGE_BYTES = 192
+
 
 def type_signatures(graph: Graph) -> DataFrame:
     """Count the edges of every relation code by the node types of their two ends."""
@@ -39,6 +43,7 @@ def integrity_report(nodes: DataFrame, edges: DataFrame, relation_types: DataFra
 
     Edge rows collapse into edges, links and finally per-node counts, where they meet the node
     table in an aggregation. Each table is read once, and no edge row is joined to a node.
+    The report is computed at once, in tasks whose number follows the number of edges.
     """
     per_edge = edges.groupBy(
         "edge_id", *END_IDS, "type_code", F.isnull("weight").alias("no_weight")
@@ -88,7 +93,9 @@ def integrity_report(nodes: DataFrame, edges: DataFrame, relation_types: DataFra
         F.struct(F.lit(name).alias("check_name"), found.alias("violations"), of.alias("checked"))
         for name, (found, of) in checks.items()
     ]
-    return per_node.agg(F.array(*report).alias("report")).select(F.inline("report"))
+    counted = per_node.agg(F.array(*report).alias("report")).select(F.inline("report"))
+    with bounded_tasks(edges, edges.count() * _EDGE_BYTES):
+        return materialize(counted)
 
 
 def node_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:

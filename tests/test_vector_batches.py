@@ -29,3 +29,8 @@ def long_lines(spark, tmp_path, monkeypatch):
 def test_screening_parses_small_batches(spark, long_lines, output):
     rows = screen_word_vectors(spark, long_lines, output, width=1).rows.collect()
     assert len(rows) == 2000 and max(row.vector[0] for row in rows) < 2e6
+
+
+def test_ingestion_parses_small_batches(spark, long_lines):
+    rows = word_vectors.ingest_word_vectors(spark.read.parquet(long_lines), width=1).collect()
+    assert len(rows) == 2000 and max(row.vector[0] for row in rows) < 2e6

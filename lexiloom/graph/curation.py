contradicting_edges: drop undisputed edges before naming them

Symptom: On 0.05 GB of input the query wrote and read 317 MB of shuffle to return 4,528 rows.
Evidence: All 2 million asserting or denying edges went through five shuffles, the last two with names attached (65 and 95 MB), and were tested for a clash only at the end.
Fix: Keep, by node id and name hash, only the edges whose ends and relation are also denied and whose claim has both sorts of edge. The exact count by name then runs on those alone. No table that grows with the graph is newly broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 437 -> 426 s, shuffle 3.34 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.74 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 545 -> 206 MB; at 6 GB of input CPU 1581 -> 976 s, shuffle 20.30 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 10.40 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 671 -> 344 MB; with hot keys, at 1 GB of input CPU 429 -> 426 s, shuffle 3.00 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.73 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 512 -> 203 MB.

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloom import catalog
-from lexiloom.catalog import END_IDS, ISA_CODE, PAIR
-from lexiloom.execution.joins import expand
+from lexiloom.catalog import END_IDS, ENDS, ISA_CODE, PAIR
+from lexiloom.execution.joins import Keys, Lookup, expand
 from lexiloom.execution.snapshots import materialize
 from lexiloom.functions.columns import as_rows, holds
 from lexiloom.operators.triples import (
@@ -70,12 +70,14 @@ def contradicting_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Find the name pairs for which a semantic relation is both asserted and denied.
 
     ``same_nodes`` is false when the clash only arises because different nodes share a name.
+    Edges that cannot be part of a clash are left out before they are counted or named.
     """
     asserts, denies = F.col("weight") > catalog.ATTESTED_WEIGHT, F.col("weight") < 0
     opinions = filter_edges_by_type(edges).where(asserts | denies)
+    named_nodes = nodes.where(F.col("node_name") != "")
+    suspects = _suspects(named_nodes, opinions.select("edge_id", *_LINK, "weight"), denies)
     per_link = (
-        opinions.select("edge_id", *_LINK, "weight")
-        .distinct()
+        suspects.distinct()
         .groupBy(*_LINK)
         .agg(
             F.count_if(asserts).alias("asserting"),
@@ -86,7 +88,7 @@ def contradicting_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     clash = (F.col("asserting") > 0) & (F.col("denying") > 0)
     return (
-        resolve_endpoints(per_link, nodes.where(F.col("node_name") != ""), sample=opinions)
+        resolve_endpoints(per_link, named_nodes, sample=suspects)
         .groupBy(*PAIR, "type_code")
         .agg(
             F.sum("asserting").alias("asserting"),
@@ -99,6 +101,51 @@ def contradicting_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _suspects(nodes: DataFrame, opinions: DataFrame, denies: Column) -> DataFrame:
+    """Store the edges whose claim, a relation between two names, is both asserted and denied.
+
+    No name is shuffled: a shared one is known by its hash, any other by its node's id. Hashes that
+    collide can only keep an edge too many, so the caller must still compare the names.
+    """
+    homonyms = materialize(_homonyms(nodes))
+    denials = materialize(opinions.where(denies).select(*_LINK))
+    kept = opinions
+    for end in ENDS:
+        doubted = _doubted_ends(denials, homonyms, end)
+        kept = materialize(_shuffled_lookup(kept, doubted, [f"{end}_id", "type_code"]))
+    names = [F.coalesce(f"{end}_hash", f"{end}_id") for end in ENDS]
+    claims = kept.select(*opinions.columns, F.xxhash64(*names, "type_code").alias("claim"))
+    both_sorts = (F.bool_or(denies) & F.bool_or(~denies)).alias("disputed")
+    disputed = materialize(claims.groupBy("claim").agg(both_sorts).where("disputed"))
+    return materialize(_shuffled_lookup(claims, disputed, "claim", "left_semi").drop("claim"))
+
+
+def _homonyms(nodes: DataFrame) -> DataFrame:
+    """List the ``node_id`` and ``name_hash`` of the nodes that share that hash with another."""
+    hashed = nodes.select("node_id", F.xxhash64("node_name").alias("name_hash"))
+    shared = materialize(hashed.groupBy("name_hash").count().where("count > 1"))
+    return _shuffled_lookup(hashed, shared, "name_hash", "left_semi")
+
+
+def _doubted_ends(denials: DataFrame, homonyms: DataFrame, end: str) -> DataFrame:
+    """List, per relation, the nodes whose name stands at that ``end`` of a denial.
+
+    Homonyms come with the hash of their name, other nodes with null.
+    """
+    node, name = f"{end}_id", f"{end}_hash"
+    bearers = homonyms.select(F.col("node_id").alias(node), F.col("name_hash").alias(name))
+    denied = _shuffled_lookup(denials.select(node, "type_code"), bearers, node, "left")
+    sole_bearer = F.when(F.isnull(name), F.col(node)).alias(node)
+    names = materialize(denied.select(sole_bearer, name, "type_code").distinct())
+    shared = _shuffled_lookup(bearers, names.drop(node), name)
+    return names.where(F.isnull(name)).unionByName(shared)
+
+
+def _shuffled_lookup(facts: DataFrame, other: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Look up a table that grows with the graph, and so is never broadcast."""
+    return Lookup(facts, other, on, grows=True).join(other, how)
+
+
 def inherited_relations(
     edges: DataFrame,
     codes: Sequence[int] = catalog.INHERITED_CODES,

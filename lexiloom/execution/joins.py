graph_integrity_report: shuffle the edge rows once

Symptom: On 0.05 GB of input the query wrote and read 176 MB of shuffle to return nine rows.
Evidence: 3.4 million rows were shuffled by edge (72 MB) and again by link (59 MB), and neither step removed even 1% of them. The counts per node took 44 MB more.
Fix: Shuffle once by source and mark the first row of each edge and link in one window, which also gathers each source's counts in one task. Hub sources keep the two aggregations, so that they do not overfill a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 371 -> 342 s, shuffle 2.02 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.60 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 134 -> 92 MB; at 6 GB of input CPU 1606 -> 1100 s, shuffle 13.49 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 3.59 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 235 -> 134 MB; with hot keys, at 1 GB of input CPU 364 -> 325 s, shuffle 1.79 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.93 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -198,6 +198,17 @@ def expand(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     return never_broadcast(left).join(never_broadcast(right), keys + slices).drop(*slices)
 
 
+def is_crowded(frame: DataFrame, key: str, rows: int) -> Column:
+    """Mark the heaviest keys, at most ``MAX_HOT_KEYS``, that have over about ``rows`` rows each.
+
+    Null counts as a key, and the mark is never null.
+    """
+    sampled = frame.select(F.xxhash64(key).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    heavy = sampled.groupBy("key").count().where(F.col("count") > rows * SAMPLE_FRACTION)
+    heaviest = heavy.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)
+    return F.xxhash64(key).isin([row.key for row in heaviest])
+
+
 class _HotKeys:
     """The heaviest keys of a table, at most ``MAX_HOT_KEYS``, and how many slices each gets."""
 

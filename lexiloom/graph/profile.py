@@ -1,10 +1,10 @@
 """Describe the graph: its faults, its hubs and what its relations connect."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiloom.catalog import END_IDS, SEMANTIC_CODES
-from lexiloom.execution.joins import lookup, lookup_ends
+from lexiloom.execution.joins import is_crowded, lookup, lookup_ends
 from lexiloom.execution.partitions import bounded_tasks
 from lexiloom.execution.snapshots import materialize
 from lexiloom.functions.columns import as_rows, holds, total
@@ -17,8 +17,11 @@ from lexiloom.operators.triples import (
     semantic_edges,
 )
 
-# What an edge takes in the two hash tables that a task of the integrity report holds at once.
+# What an edge takes in the two tables that a task of the integrity report holds at once.
 _EDGE_BYTES = 192
+# A source with more edge rows than this, a seventh of such a task, is not left to a single one.
+_HUB_ROWS = 50_000
+_LINK = [*END_IDS, "type_code"]
 
 
 def type_signatures(graph: Graph) -> DataFrame:
@@ -41,23 +44,11 @@ def type_signatures(graph: Graph) -> DataFrame:
 def integrity_report(nodes: DataFrame, edges: DataFrame, relation_types: DataFrame) -> DataFrame:
     """Count nine structural faults as ``(check_name, violations, checked)``.
 
-    Edge rows collapse into edges, links and finally per-node counts, where they meet the node
-    table in an aggregation. Each table is read once, and no edge row is joined to a node.
+    Edge rows are tallied as edges and links, and collapse into per-node counts, where they meet
+    the node table in an aggregation. No edge row is joined to a node.
     The report is computed at once, in tasks whose number follows the number of edges.
     """
-    per_edge = edges.groupBy(
-        "edge_id", *END_IDS, "type_code", F.isnull("weight").alias("no_weight")
-    )
-    per_link = (
-        per_edge.agg(F.count("*").alias("rows"))
-        .groupBy(*END_IDS, "type_code")
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.count("*").alias("edges"),
-            F.count_if("no_weight").alias("unweighted"),
-        )
-    )
-    ends = resolve_relation_names(per_link, relation_types, "left").select(
+    ends = resolve_relation_names(_link_tallies(edges), relation_types, "left", edges).select(
         "*", F.posexplode(F.array(*END_IDS)).alias("end", "node_id")
     )
     listed = nodes.select("node_id", holds(F.col("node_name") != "").alias("has_name"))
@@ -70,7 +61,7 @@ def integrity_report(nodes: DataFrame, edges: DataFrame, relation_types: DataFra
             total("edges", leaves).alias("leaving"),
             total("edges", enters).alias("entering"),
             total("rows", leaves).alias("rows"),
-            F.count_if(leaves).alias("links"),
+            total("links", leaves).alias("links"),
             total("unweighted", leaves).alias("unweighted"),
             total("edges", leaves & F.isnull("relation_name")).alias("undeclared"),
             total("edges", leaves & F.expr("source_id = destination_id")).alias("loops"),
@@ -98,6 +89,43 @@ def integrity_report(nodes: DataFrame, edges: DataFrame, relation_types: DataFra
         return materialize(counted)
 
 
+def _link_tallies(edges: DataFrame) -> DataFrame:
+    """Return rows that add up, per link, to its ``rows``, ``edges``, ``unweighted`` and ``links``.
+
+    One shuffle by source and one sort put the copies of an edge and the edges of a link side by
+    side, and the first of each counts. The rows of a hub would overfill a task that way, so they
+    are aggregated by edge and then by link instead.
+    """
+    rows = edges.select("edge_id", *_LINK, F.isnull("weight").alias("no_weight"))
+    from_hub = is_crowded(edges, "source_id", _HUB_ROWS)
+    in_link = Window.partitionBy(*_LINK).orderBy("edge_id", "no_weight")
+    ordinary = (
+        rows.where(~from_hub)
+        .repartition("source_id")
+        .withColumns({"place": F.row_number().over(in_link), "first_copy": F.rank().over(in_link)})
+        .selectExpr(
+            *_LINK,
+            "1 AS rows",
+            "int(place = first_copy) AS edges",
+            "int(place = first_copy AND no_weight) AS unweighted",
+            "int(place = 1) AS links",
+        )
+    )
+    of_hubs = (
+        rows.where(from_hub)
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("rows"))
+        .groupBy(*_LINK)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.count("*").alias("edges"),
+            F.count_if("no_weight").alias("unweighted"),
+            F.lit(1).alias("links"),
+        )
+    )
+    return ordinary.unionByName(of_hubs)
+
+
 def node_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Profile every node's attested semantic edges, each edge id counted once."""
     source, destination = map(F.col, END_IDS)

@@ -1,8 +1,13 @@
 """The integrity report's tasks stay small as the graph grows."""
 
+import pytest
+
 from lexiloom.execution import partitions
 from lexiloom.execution.literals import literal_table
+from lexiloom.graph import profile
 from lexiloom.graph.profile import integrity_report
+from lexiloom.sources.tables import SCHEMAS
+from tests.comparison import assert_rows
 from tests.costs import measuring
 
 
@@ -22,3 +27,67 @@ def test_more_edges_make_more_tasks(spark, setting, monkeypatch):
     assert len(rows) == 9
     assert [row for row in rows if row.violations] == [("missing_destination", 1, 20_000)]
     assert cost.task_rows < 6000
+
+
+@pytest.fixture
+def isa_only(spark):
+    return literal_table(spark, [(6, "r_isa")], "type_code bigint, relation_name string")
+
+
+def test_edge_rows_are_shuffled_once(spark, isa_only):
+    nodes = spark.range(500).selectExpr("id AS node_id", "'word' AS node_name")
+    edges = spark.range(200_000, numPartitions=4).selectExpr(
+        "id + 1 AS edge_id",
+        "pmod(xxhash64(id), 500) AS source_id",
+        "pmod(xxhash64(-id), 500) AS destination_id",
+        "pmod(xxhash64(id, 1), 50) AS type_code",
+        "1D AS weight",
+    )
+    with measuring(spark) as once:
+        edges.repartition("source_id").write.format("noop").mode("append").save()
+    with measuring(spark) as cost:
+        integrity_report(nodes, edges, isa_only).collect()
+    assert cost.shuffled < 1.4 * once.shuffled
+
+
+@pytest.mark.parametrize("hub_rows", [0, 3, 100], ids=["all hubs", "one hub", "no hub"])
+def test_null_and_repeated_rows(spark, isa_only, as_if_large, monkeypatch, hub_rows):
+    monkeypatch.setattr(profile, "_HUB_ROWS", hub_rows, raising=False)
+    names = [(1, "a"), (1, None), (2, ""), (3, None), (4, "alone"), (None, "no id")]
+    one_link = [(1, 1, 2, 6, 5), (1, 1, 2, 6, 5), (1, 1, 2, 6, 7), (1, 1, 2, 6, None)]
+    one_link += [(None, 1, 2, 6, 5), (None, 1, 2, 6, 5)]
+    others = [(1, 3, 3, 9, 5), (2, 98, 99, 6, None), (2, 98, 99, 6, None), (3, 2, 99, 6, 5)]
+    nodes = literal_table(spark, names, "node_id bigint, node_name string")
+    edges = literal_table(spark, one_link + others + [(None,) * 5] * 2, SCHEMAS["graph_edges"])
+    expected = [
+        ("repeated_edge_rows", 5, 12),
+        ("missing_source", 1, 7),
+        ("missing_destination", 2, 7),
+        ("undeclared_relation", 2, 7),
+        ("null_edge_weight", 3, 7),
+        ("self_loop", 1, 7),
+        ("parallel_edges", 2, 7),
+        ("unnamed_node", 2, 5),
+        ("unlinked_node", 1, 5),
+    ]
+    assert_rows(integrity_report(nodes, edges, isa_only), expected)
+    nothing = integrity_report(nodes.limit(0), edges.limit(0), isa_only)
+    assert_rows(nothing, [(name, 0, 0) for name, _, _ in expected])
+
+
+@pytest.mark.parametrize(
+    "edge, destination",
+    [("id", "id"), ("id", "0L"), ("0L", "0L")],
+    ids=["one source", "one link", "one edge"],
+)
+def test_a_hub_is_not_left_to_one_task(spark, setting, monkeypatch, edge, destination):
+    monkeypatch.setattr(profile, "_HUB_ROWS", 1000)
+    edges = spark.range(20_000).selectExpr(
+        f"{edge} AS edge_id",
+        "id DIV 20000 AS source_id",
+        f"{destination} AS destination_id",
+        "6L AS type_code",
+        "1D AS weight",
+    )
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert max(profile._link_tallies(edges).rdd.glom().map(len).collect()) < 5000
